@@ -40,8 +40,8 @@ def parse_decimal(text: Column) -> Column:
 
 
 def to_money(col: Column) -> Column:
-    """Round half-up to two decimals and store as DECIMAL(18,2)."""
-    return F.round(col, 2).cast(MONEY)
+    """Round half-up to two decimals as DECIMAL(18,2); NULL if it does not fit."""
+    return F.round(col, 2).try_cast(MONEY)
 
 
 def money(col: Column) -> Column:
