@@ -2,12 +2,19 @@
 
 import pytest
 
-from ledgerflow.plans import reference_sql, reports
+from ledgerflow.plans import ingest, jobs, reference_sql, reports
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
 SQL = reference_sql()
-REPORT_QUERIES = sorted(n for n in SQL if hasattr(reports, n))
+MODULES = (reports, ingest, jobs)
+
+
+def _query(name):
+    return next(getattr(m, name) for m in MODULES if hasattr(m, name))
+
+
+REPORT_QUERIES = sorted(n for n in SQL if any(hasattr(m, n) for m in MODULES))
 
 
 @pytest.fixture(scope="module")
@@ -17,5 +24,13 @@ def con():
 
 @pytest.mark.parametrize("name", REPORT_QUERIES)
 def test_report_matches_reference_sql(spark, con, name):
-    df = getattr(reports, name)(spark, data_dir())
+    df = _query(name)(spark, data_dir())
     assert_same(df, con, SQL[name])
+
+
+@pytest.mark.parametrize("name", ["entry_validation", "ledger_integrity_audit",
+                                  "transaction_deletion", "financial_summary",
+                                  "category_budget_status", "transaction_listing"])
+def test_odd_tables_match_reference_sql(spark, name):
+    root = data_dir("odd")
+    assert_same(_query(name)(spark, root), duck(root), SQL[name])
