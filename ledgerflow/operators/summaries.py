@@ -194,7 +194,10 @@ def daily_spend_features(tx: DataFrame) -> DataFrame:
             .agg(sum_money("amount").alias("daily_total"),
                  F.count(F.lit(1)).alias("transaction_count"),
                  mean_of(F.sum("amount"), F.count(F.lit(1))).cast("double").alias("avg_amount"),
-                 F.coalesce(F.stddev_samp(amt), F.lit(0.0)).alias("amount_std")))
+                 # Identical amounts have exactly zero spread; merged partial
+                 # aggregates would otherwise leave rounding noise.
+                 F.when(F.min("amount") == F.max("amount"), F.lit(0.0))
+                 .otherwise(F.coalesce(F.stddev_samp(amt), F.lit(0.0))).alias("amount_std")))
 
 
 def _share(tx: DataFrame, kind) -> DataFrame:
