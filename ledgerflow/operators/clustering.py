@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.summaries import daily_spend_features
+from ledgerflow.session import ship_package
 
 FEATURES = ["daily_total", "transaction_count", "avg_amount", "amount_std"]
 Z = [f"z_{c}" for c in FEATURES]
@@ -38,31 +39,49 @@ def daily_feature_zscores(daily: DataFrame) -> DataFrame:
     return j.select("user_id", "day", *z)
 
 
-def _lloyd_once(points: np.ndarray, distinct: np.ndarray, k: int, rng: np.random.RandomState,
-                max_iter: int) -> tuple[np.ndarray, np.ndarray]:
+def _greedy_seeds(distinct: np.ndarray, k: int, rng: np.random.RandomState) -> np.ndarray:
+    """Greedy k-means++: each new centre is the best of a few D^2-sampled candidates."""
+    trials = 2 + int(np.log(k))
     centers = [distinct[rng.randint(len(distinct))]]
+    closest = ((distinct - centers[0]) ** 2).sum(axis=1)
     while len(centers) < k:
-        d2 = np.min(((distinct[:, None, :] - np.array(centers)[None]) ** 2).sum(-1), axis=1)
-        centers.append(distinct[rng.choice(len(distinct), p=d2 / d2.sum())])
-    centers = np.array(centers)
+        total = closest.sum()
+        if total <= 0:
+            break
+        picks = rng.choice(len(distinct), size=trials, p=closest / total)
+        cand = ((distinct[None, :, :] - distinct[picks][:, None, :]) ** 2).sum(-1)
+        pots = np.minimum(closest[None, :], cand)
+        best = int(pots.sum(axis=1).argmin())
+        centers.append(distinct[picks[best]])
+        closest = pots[best]
+    return np.array(centers)
+
+
+def _lloyd_once(points: np.ndarray, distinct: np.ndarray, k: int, rng: np.random.RandomState,
+                max_iter: int) -> tuple[np.ndarray, np.ndarray]:
+    centers = _greedy_seeds(distinct, k, rng)
     labels = None
     for _ in range(max_iter):
         d = ((points[:, None, :] - centers[None]) ** 2).sum(-1)
         new = d.argmin(axis=1)
         if labels is not None and np.array_equal(new, labels):
             break
-        labels = new
-        used = np.unique(labels)
-        centers = np.array([points[labels == c].mean(axis=0) for c in used])
-        labels = np.searchsorted(used, labels)
+        counts = np.bincount(new, minlength=len(centers))
+        used = np.flatnonzero(counts)
+        remap = np.full(len(centers), -1)
+        remap[used] = np.arange(len(used))
+        labels = remap[new]
+        sums = np.stack([np.bincount(labels, weights=points[:, j], minlength=len(used))
+                         for j in range(points.shape[1])], axis=1)
+        centers = sums / counts[used][:, None]
     return labels, centers
 
 
-def lloyd(points: np.ndarray, k: int = K, seed: int = SEED, n_init: int = 10,
+def lloyd(points: np.ndarray, k: int = K, seed: int = SEED, n_init: int = 1,
           max_iter: int = 300) -> np.ndarray:
     """k-means on a small array.
 
-    ``n_init`` k-means++ starts drawn from one seeded generator; each runs
+    ``n_init`` greedy k-means++ starts drawn from one seeded generator; each runs
     Lloyd steps until the assignment stops changing (empty clusters are
     dropped, so every centroid is the mean of its points and every point is
     nearest its own centroid).  The start with the smallest within-cluster
@@ -93,6 +112,7 @@ def assign_user_clusters(z: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
     """(user_id, day, cluster_id) for users with at least ``min_days`` days."""
     days = z.groupBy("user_id").agg(F.count(F.lit(1)).alias("_days"))
     eligible = z.join(days.where(F.col("_days") >= min_days).select("user_id"), "user_id")
+    ship_package(z.sparkSession)
     return eligible.groupBy("user_id").applyInPandas(
         _cluster_user_days, "user_id long, day date, cluster_id int")
 

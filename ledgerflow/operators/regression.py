@@ -17,6 +17,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ledgerflow.functions.calendar import day_of_week
+from ledgerflow.session import ship_package
 
 MIN_ROWS = 10
 X = ["month", "day_of_week", "hour_of_day"]
@@ -52,6 +53,7 @@ def category_amount_models(tx: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame
               F.array(*[F.covar_pop(X[i], X[j]) for i, j in _PAIRS]).alias("cov"),
               F.array(*[F.covar_pop(x, "y") for x in X]).alias("cxy"))
          .where(F.col("rows") >= min_rows))
+    ship_package(tx.sparkSession)
     s = m.withColumn("_b", _solve("cov", "cxy"))
     slopes = [F.col("_b.slope_month"), F.col("_b.slope_day_of_week"), F.col("_b.slope_hour")]
     intercept = F.col("avg_amount") - sum((b * F.col(f"mean_{x}") for b, x in zip(slopes, X)),

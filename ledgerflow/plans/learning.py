@@ -36,14 +36,22 @@ def label_codes(spark: SparkSession, root: str, users=None) -> DataFrame:
     return features.label_codes(_training(spark, root, users))
 
 
+def _materialised_training(spark, root, users):
+    # The training set feeds the vocabulary, the document count and the weights;
+    # writing it once keeps each of them from re-reading and re-checking the ledger.
+    return _training(spark, root, users).checkpoint()
+
+
 def note_tfidf(spark: SparkSession, root: str, users=None) -> DataFrame:
-    tr = _training(spark, root, users)
-    return features.tfidf_weights(tr, features.fit_vocabulary(tr)).select("id", "term", "weight")
+    tr = _materialised_training(spark, root, users)
+    vocab = features.fit_vocabulary(tr).checkpoint()
+    return features.tfidf_weights(tr, vocab).select("id", "term", "weight")
 
 
 def feature_vectors(spark: SparkSession, root: str, users=None) -> DataFrame:
-    tr = _training(spark, root, users)
-    return features.feature_vectors(tr, features.fit_vocabulary(tr), features.label_codes(tr))
+    tr = _materialised_training(spark, root, users)
+    vocab = features.fit_vocabulary(tr).checkpoint()
+    return features.feature_vectors(tr, vocab, features.label_codes(tr))
 
 
 def _fitted_inputs(spark, root, users):

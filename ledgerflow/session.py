@@ -63,3 +63,32 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``ledgerflow`` importable by Python workers (once per context).
+
+    Operators that run Python on executors call this first.  The package is
+    zipped and added with ``addPyFile``, as ``--py-files`` would; the zip is
+    written under the shared root when that is a local path, else to a
+    temporary file that Spark itself distributes.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_ledgerflow_shipped", False):
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    root = shared_root(spark)
+    local = root.removeprefix("file:") if root.startswith(("file:", "/")) else None
+    folder = os.path.join(local, "ledgerflow-code") if local else tempfile.mkdtemp()
+    os.makedirs(folder, exist_ok=True)
+    target = os.path.join(folder, f"ledgerflow-{uuid.uuid4().hex}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(package):
+            for name in files:
+                if name.endswith((".py", ".txt", ".sql")):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
+    sc.addPyFile(target)
+    sc._ledgerflow_shipped = True
