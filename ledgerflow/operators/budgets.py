@@ -13,48 +13,53 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.calendar import month_start, ts
-from ledgerflow.functions.money import ratio_pct, sum_money, zero_money
+from ledgerflow.functions.money import money, ratio_pct, sum_money, zero_money
 from ledgerflow.operators.common import is_expense, is_income
 from ledgerflow.operators.policy import attach_allocation, attach_category_policy
 from ledgerflow.operators.rankings import top_categories
-from ledgerflow.operators.summaries import (_history_from_months, average_monthly_income,
-                                            category_spend_stats, financial_summary,
-                                            month_over_month, month_to_date_from_groups,
-                                            monthly_rollup, rolling_spend_trend)
+from ledgerflow.operators.summaries import (average_monthly_income, category_spend_stats,
+                                            financial_summary, month_over_month,
+                                            month_to_date_from_groups, monthly_rollup,
+                                            rolling_spend_trend)
 
 DEC1 = "decimal(2,1)"
 
 
-def _this_month(rollup: DataFrame, as_of) -> DataFrame:
-    return rollup.where(F.col("month") >= ts(month_start(as_of)))
+def category_stats_from_rollup(rollup: DataFrame, as_of) -> DataFrame:
+    """Per (user, expense category): this month's figures, all-time monthly
+    history (exact decimal means) and the user's income this month.
 
-
-def month_to_date_from_rollup(rollup: DataFrame, as_of) -> DataFrame:
-    groups = (_this_month(rollup, as_of).groupBy("user_id", "type", "category")
-              .agg(sum_money("amount").alias("current_spent"),
-                   F.sum("count").alias("count"),
-                   F.max("highest_amount").alias("highest_amount")))
-    return month_to_date_from_groups(groups)
-
-
-def history_from_rollup(rollup: DataFrame) -> DataFrame:
-    monthly = rollup.where(is_expense() & F.col("month").isNotNull())
-    return _history_from_months(monthly.select("user_id", "category", "amount", "count"))
+    One aggregate over the rollup gives every category-level figure; the
+    user's income is a window over that small per-category table, so the
+    ledger is aggregated once.
+    """
+    cur = F.col("month") >= ts(month_start(as_of))
+    dated = F.col("month").isNotNull()
+    g = (rollup.groupBy("user_id", "type", "category")
+         .agg(sum_money(F.when(cur, F.col("amount"))).alias("current_spent"),
+              F.sum(F.when(cur, F.col("count"))).alias("count"),
+              F.max(F.when(cur, F.col("highest_amount"))).alias("highest_amount"),
+              sum_money(F.when(dated, F.col("amount"))).alias("_spend_sum"),
+              F.sum(F.when(dated, F.col("count"))).alias("_count_sum"),
+              F.max(F.when(dated, F.col("amount"))).alias("max_monthly_spend"),
+              F.count(F.when(dated, F.lit(1))).alias("months")))
+    user = Window.partitionBy("user_id")
+    income = F.sum(F.when(is_income(), F.col("current_spent"))).over(user)
+    g = g.withColumn("total_income", F.coalesce(money(income), zero_money()))
+    exp = g.where(is_expense()).drop("type")
+    months = F.col("months").cast("int")
+    return (exp
+            .withColumn("avg_spend_exact", F.when(months > 0, F.try_divide(F.col("_spend_sum"),
+                                                                             months)))
+            .withColumn("avg_transactions_exact", F.when(months > 0, F.try_divide(
+                F.col("_count_sum").cast("decimal(20,0)"), months))))
 
 
 def status_from_rollup(rollup: DataFrame, allocation_policy: DataFrame,
                        category_policy: DataFrame, as_of) -> DataFrame:
     """Category budget status with the exact helper columns the rules need."""
-    cats = rollup.where(is_expense()).select("user_id", "category").distinct()
-    mtd = month_to_date_from_rollup(rollup, as_of).drop("total_income")
-    income = (_this_month(rollup, as_of).where(is_income()).groupBy("user_id")
-              .agg(sum_money("amount").alias("total_income")))
-    hist = history_from_rollup(rollup)
-    j = (cats.join(mtd, ["user_id", "category"], "left")
-         .join(income, "user_id", "left")
-         .join(hist.select("user_id", "category", "avg_spend_exact", "avg_transactions_exact",
-                           "max_monthly_spend", "months"), ["user_id", "category"], "left"))
-    j = attach_category_policy(j, category_policy, hist)
+    j = category_stats_from_rollup(rollup, as_of)
+    j = attach_category_policy(j, category_policy)
     j = attach_allocation(j, allocation_policy, "B", "allocation_b")
     zero = F.lit(0)
     j = j.select(
@@ -62,7 +67,7 @@ def status_from_rollup(rollup: DataFrame, allocation_policy: DataFrame,
         F.coalesce("current_spent", zero_money()).alias("current_spent"),
         F.coalesce("count", zero).cast("bigint").alias("count"),
         F.coalesce("highest_amount", zero_money()).alias("highest_amount"),
-        F.coalesce("total_income", zero_money()).alias("total_income"),
+        "total_income",
         F.coalesce("avg_spend_exact", zero).alias("avg_spend_exact"),
         F.coalesce("avg_transactions_exact", zero).alias("avg_transactions_exact"),
         F.coalesce("max_monthly_spend", zero_money()).alias("_max_month"),
@@ -133,16 +138,20 @@ def category_advice_tips(tx: DataFrame, allocation_policy: DataFrame,
             .select("user_id", "category", (F.col("pos") + 1).cast("int").alias("seq"), "tip"))
 
 
-def trend_from_status(status: DataFrame) -> DataFrame:
+def _trend_columns():
     spent, avg = F.col("current_spent"), F.col("avg_spend_exact")
-    s = status.where(avg > 0)
     pct = ratio_pct(spent - avg, avg)
     code = (F.when(pct > 50, "up_strong").when(pct > 20, "up")
             .when((pct < -20) & (spent < F.col("limit_exact") * F.lit(0.3).cast(DEC1)),
                   "down_strong")
             .when(pct < -20, "down"))
-    return s.select("user_id", "category", pct.cast("double").alias("pct_diff"),
-                    code.alias("code"))
+    return pct.cast("double"), code
+
+
+def trend_from_status(status: DataFrame) -> DataFrame:
+    pct, code = _trend_columns()
+    return status.where(F.col("avg_spend_exact") > 0).select(
+        "user_id", "category", pct.alias("pct_diff"), code.alias("code"))
 
 
 def category_trend(tx: DataFrame, allocation_policy: DataFrame, category_policy: DataFrame,
@@ -152,15 +161,20 @@ def category_trend(tx: DataFrame, allocation_policy: DataFrame, category_policy:
                                                 category_policy, as_of))
 
 
-def gauge_from_status(status: DataFrame) -> DataFrame:
+def _gauge_columns(status: DataFrame) -> DataFrame:
     inc = F.col("total_income")
     pct = F.when(inc != 0, F.round(ratio_pct(F.col("current_spent"), inc), 1)).otherwise(0)
     s = status.withColumn("_pct", pct)
     level = (F.when(F.col("_pct") >= 90, "critical").when(F.col("_pct") >= 75, "warning")
              .when(F.col("_pct") >= 50, "notice").otherwise("good"))
-    return s.select("user_id", "category", F.col("_pct").cast("double").alias("pct_of_income"),
-                    F.least(F.col("_pct"), F.lit(100)).cast("double").alias("bar_pct"),
-                    level.alias("level"))
+    return (s.withColumn("pct_of_income", F.col("_pct").cast("double"))
+            .withColumn("bar_pct", F.least(F.col("_pct"), F.lit(100)).cast("double"))
+            .withColumn("level", level).drop("_pct"))
+
+
+def gauge_from_status(status: DataFrame) -> DataFrame:
+    return _gauge_columns(status).select("user_id", "category", "pct_of_income", "bar_pct",
+                                         "level")
 
 
 def income_usage_gauge(tx: DataFrame, allocation_policy: DataFrame,
@@ -175,20 +189,18 @@ def category_advice_report(tx: DataFrame, allocation_policy: DataFrame,
     """Status, trend, gauge and tips of every user expense category in one row."""
     s = advice_tips_from_status(status_from_rollup(monthly_rollup(tx), allocation_policy,
                                                    category_policy, as_of))
-    trend = trend_from_status(s).select("user_id", "category", F.col("code").alias("trend_code"))
-    gauge = gauge_from_status(s).select("user_id", "category", "pct_of_income", "level")
-    return (s.join(trend, ["user_id", "category"], "left")
-            .join(gauge, ["user_id", "category"], "left")
-            .select("user_id", "category", "current_spent", "monthly_budget", "pct_used",
+    _, code = _trend_columns()
+    s = _gauge_columns(s).withColumn(
+        "trend_code", F.when(F.col("avg_spend_exact") > 0, code))
+    return s.select("user_id", "category", "current_spent", "monthly_budget", "pct_used",
                     "status", "trend_code", "pct_of_income", "level",
-                    F.col("tip_list").alias("tips")))
+                    F.col("tip_list").alias("tips"))
 
 
 def category_policy_lookup(tx: DataFrame, category_policy: DataFrame) -> DataFrame:
     """Limit, percentages and tips for each distinct (user, expense category)."""
-    rollup = monthly_rollup(tx)
-    cats = rollup.where(is_expense()).select("user_id", "category").distinct()
-    out = attach_category_policy(cats, category_policy, history_from_rollup(rollup))
+    cats = category_stats_from_rollup(monthly_rollup(tx), "1970-01-01")
+    out = attach_category_policy(cats, category_policy)
     return out.select("user_id", "category", "is_default", "limit_amount", "warning_pct",
                       "critical_pct", "tips", "critical_tips")
 
