@@ -12,14 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.calendar import month_start, ts
+from ledgerflow.functions.calendar import add_months, month_start, ts
 from ledgerflow.functions.money import money, ratio_pct, sum_money, zero_money
 from ledgerflow.operators.common import is_expense, is_income
 from ledgerflow.operators.policy import attach_allocation, attach_category_policy
 from ledgerflow.operators.rankings import top_categories
 from ledgerflow.operators.summaries import (average_monthly_income, category_spend_stats,
-                                            financial_summary, month_over_month,
-                                            month_to_date_from_groups, monthly_rollup,
+                                            financial_summary, monthly_rollup,
                                             rolling_spend_trend)
 
 DEC1 = "decimal(2,1)"
@@ -221,12 +220,28 @@ def category_thresholds_calc(tx: DataFrame, allocation_policy: DataFrame, as_of)
     )
 
 
-def _month_totals(tx: DataFrame, as_of) -> DataFrame:
-    cur = tx.where(F.col("date") >= ts(month_start(as_of)))
-    return (cur.groupBy("user_id")
-            .agg(F.coalesce(sum_money(F.when(is_income(), F.col("amount"))), zero_money())
+def month_figures(tx: DataFrame, as_of) -> DataFrame:
+    """Per (user, type, category): this month's sum, count and largest amount and
+    last month's sum — one aggregate that the monthly alerts all share.
+
+    Every user with ledger rows has at least one row (NULL sums when idle).
+    """
+    first = ts(month_start(as_of))
+    prev_start = ts(add_months(month_start(as_of), -1))
+    cur = F.col("date") >= first
+    prev = (F.col("date") >= prev_start) & (F.col("date") < first)
+    return (tx.groupBy("user_id", "type", "category")
+            .agg(sum_money(F.when(cur, F.col("amount"))).alias("current"),
+                 F.count(F.when(cur, F.lit(1))).alias("count"),
+                 F.max(F.when(cur, F.col("amount"))).alias("highest_amount"),
+                 sum_money(F.when(prev, F.col("amount"))).alias("previous")))
+
+
+def _month_totals(figures: DataFrame) -> DataFrame:
+    return (figures.groupBy("user_id")
+            .agg(F.coalesce(sum_money(F.when(is_income(), F.col("current"))), zero_money())
                  .alias("income"),
-                 F.coalesce(sum_money(F.when(is_expense(), F.col("amount"))), zero_money())
+                 F.coalesce(sum_money(F.when(is_expense(), F.col("current"))), zero_money())
                  .alias("expenses")))
 
 
@@ -242,20 +257,21 @@ def _savings_grade(t: DataFrame) -> DataFrame:
                                    severity.alias("severity"), rec.alias("recommendation"))
 
 
-def savings_alerts(tx: DataFrame, as_of) -> DataFrame:
+def savings_alerts(tx: DataFrame, as_of, figures: DataFrame | None = None) -> DataFrame:
     """This month's savings rate graded, with a recommendation set (income > 0 only)."""
-    return _savings_grade(_month_totals(tx, as_of))
+    figures = month_figures(tx, as_of) if figures is None else figures
+    return _savings_grade(_month_totals(figures))
 
 
-def allocation_alerts(tx: DataFrame, allocation_policy: DataFrame, as_of) -> DataFrame:
+def allocation_alerts(tx: DataFrame, allocation_policy: DataFrame, as_of,
+                      figures: DataFrame | None = None) -> DataFrame:
     """This month's spend per category against income x allocation A."""
-    cur = tx.where(F.col("date") >= ts(month_start(as_of)))
-    groups = (cur.groupBy("user_id", "type", "category")
-              .agg(sum_money("amount").alias("current_spent"),
-                   F.count(F.lit(1)).alias("count"), F.max("amount").alias("highest_amount")))
-    mtd = month_to_date_from_groups(groups)
+    figures = month_figures(tx, as_of) if figures is None else figures
+    income = F.sum(F.when(is_income(), F.col("current"))).over(Window.partitionBy("user_id"))
+    mtd = (figures.withColumn("total_income", F.coalesce(money(income), zero_money()))
+           .where(is_expense() & F.col("current").isNotNull()))
     j = attach_allocation(mtd, allocation_policy, "A", "allocation_a")
-    amount = F.col("current_spent")
+    amount = F.col("current")
     budget = F.col("total_income") * F.col("allocation_a")
     pct = ratio_pct(amount - budget, budget)
     over = amount > budget
@@ -268,6 +284,19 @@ def allocation_alerts(tx: DataFrame, allocation_policy: DataFrame, as_of) -> Dat
                     severity.alias("severity"))
 
 
+def changes_from_figures(figures: DataFrame) -> DataFrame:
+    """Month-over-month change per expense category with spending this month."""
+    t = (figures.where(is_expense() & F.col("current").isNotNull())
+         .withColumn("previous", F.coalesce("previous", zero_money())))
+    pct = ratio_pct(F.col("current") - F.col("previous"), F.col("previous"))
+    has_prev = F.col("previous") > 0
+    return t.select(
+        "user_id", "category", "current", "previous",
+        F.when(has_prev, pct.cast("double")).alias("pct_change"),
+        F.when(has_prev, F.when(pct > 30, "spend_up").when(pct < -20, "spend_down"))
+        .alias("code"))
+
+
 _SEVERITY_ORDER = {"urgent": 1, "no_income": 2, "warning": 3, "positive": 4,
                    "recommendation": 5, "info": 6}
 
@@ -275,14 +304,16 @@ _SEVERITY_ORDER = {"urgent": 1, "no_income": 2, "warning": 3, "positive": 4,
 def budget_advice_report(tx: DataFrame, allocation_policy: DataFrame, as_of) -> DataFrame:
     """Ordered monthly advice rows per user, then a recommendation set.
 
-    Savings, category budget and month-over-month rows are appended into one
-    long table and numbered per user; each user has at most a few rows per
-    category, so the numbering window is small.
+    Savings, category budget and month-over-month rows all come from one
+    aggregate of the ledger (:func:`month_figures`); they are appended into
+    one long table and numbered per user.  Each user has at most a few rows
+    per category, so the numbering window is small.
     """
-    users = tx.select("user_id").distinct()
-    sav = savings_alerts(tx, as_of)
-    alloc = allocation_alerts(tx, allocation_policy, as_of)
-    mom = month_over_month(tx, as_of)
+    figures = month_figures(tx, as_of)
+    users = figures.select("user_id").distinct()
+    sav = savings_alerts(tx, as_of, figures)
+    alloc = allocation_alerts(tx, allocation_policy, as_of, figures)
+    mom = changes_from_figures(figures)
     null_s = F.lit(None).cast("string")
     rows = (
         sav.where(F.col("severity").isNotNull()).select(

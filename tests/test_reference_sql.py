@@ -30,7 +30,9 @@ def test_report_matches_reference_sql(spark, con, name):
 
 @pytest.mark.parametrize("name", ["entry_validation", "ledger_integrity_audit",
                                   "transaction_deletion", "financial_summary",
-                                  "category_budget_status", "transaction_listing"])
+                                  "category_budget_status", "transaction_listing",
+                                  "budget_advice_report", "merchant_patterns",
+                                  "time_slot_patterns", "running_totals", "top_transactions"])
 def test_odd_tables_match_reference_sql(spark, name):
     root = data_dir("odd")
     assert_same(_query(name)(spark, root), duck(root), SQL[name])
