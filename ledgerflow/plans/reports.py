@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import budgets, filters, insights, rankings, summaries
+from ledgerflow.operators import budgets, filters, insights, mutations, rankings, summaries
 from ledgerflow.operators.policy import category_allocation as _category_allocation
 from ledgerflow.sources.tables import read_table, restrict_users
 
@@ -225,3 +225,7 @@ def spending_insights_report(spark, root):
     return insights.spending_insights_report(_ledger(spark, root))
 
 
+
+
+def duplicate_transactions(spark, root):
+    return mutations.duplicate_transactions(_ledger(spark, root))
