@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from ledgerflow.operators import clustering, features, models, regression
-from ledgerflow.session import shared_root
+from ledgerflow.session import materialize, shared_root
 from ledgerflow.sources.tables import read_table
 
 
@@ -39,26 +39,32 @@ def label_codes(spark: SparkSession, root: str, users=None) -> DataFrame:
 def _materialised_training(spark, root, users):
     # The training set feeds the vocabulary, the document count and the weights;
     # writing it once keeps each of them from re-reading and re-checking the ledger.
-    return _training(spark, root, users).checkpoint()
+    return materialize(_training(spark, root, users), "training-set")
+
+
+def _terms_and_vocabulary(tr: DataFrame):
+    # Notes are tokenised once; the vocabulary and the weights both read the terms.
+    terms = materialize(features.note_terms(tr), "note-terms")
+    return terms, materialize(features.fit_vocabulary(tr, terms=terms), "vocabulary")
 
 
 def note_tfidf(spark: SparkSession, root: str, users=None) -> DataFrame:
     tr = _materialised_training(spark, root, users)
-    vocab = features.fit_vocabulary(tr).checkpoint()
-    return features.tfidf_weights(tr, vocab).select("id", "term", "weight")
+    terms, vocab = _terms_and_vocabulary(tr)
+    return features.tfidf_weights(tr, vocab, terms).select("id", "term", "weight")
 
 
 def feature_vectors(spark: SparkSession, root: str, users=None) -> DataFrame:
     tr = _materialised_training(spark, root, users)
-    vocab = features.fit_vocabulary(tr).checkpoint()
-    return features.feature_vectors(tr, vocab, features.label_codes(tr))
+    terms, vocab = _terms_and_vocabulary(tr)
+    return features.feature_vectors(tr, vocab, features.label_codes(tr), terms)
 
 
 def _fitted_inputs(spark, root, users):
     tr = _training(spark, root, users).checkpoint()
     codes = features.label_codes(tr).checkpoint()
-    vocab = features.fit_vocabulary(tr).checkpoint()
-    vectors = features.feature_vectors(tr, vocab, codes).checkpoint()
+    terms, vocab = _terms_and_vocabulary(tr)
+    vectors = features.feature_vectors(tr, vocab, codes, terms).checkpoint()
     return tr, codes, vocab, vectors
 
 

@@ -92,3 +92,15 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package)))
     sc.addPyFile(target)
     sc._ledgerflow_shipped = True
+
+
+def materialize(df, name: str):
+    """Write ``df`` once to a fresh folder under the shared root and read it back.
+
+    Used where a result feeds several later steps: it is computed exactly
+    once, and its lineage is cut, so a lost executor only costs the read.
+    """
+    spark = df.sparkSession
+    path = f"{new_run_dir(spark, name)}/data"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

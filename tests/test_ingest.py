@@ -94,6 +94,7 @@ def test_import_replaces_only_with_a_valid_file(spark):
 
 
 def test_entry_rules(spark):
+    # Made-up form submissions for the test, one per rule.
     rows = [
         (1, 1, dt.datetime(2024, 3, 1, 9, 0, 0, 123), "Income", "₹1,200", "Bonus", None, None, None),
         (2, 1, dt.datetime(2024, 3, 1, 9, 0, 1), "Expense", "99.5", "Food", None, None, None),
