@@ -39,14 +39,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return df
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """At least one partition per core before heavy per-row work.
 
     A small table read from one file arrives as one or two partitions; an
     input that already has enough partitions is returned unchanged, so this
-    costs nothing at scale.
+    costs nothing at scale.  ``source`` is the plain table scan ``df`` comes
+    from: its partition count needs only a file listing, whereas asking a
+    derived plan would run its subqueries.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if (source if source is not None else df).rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
