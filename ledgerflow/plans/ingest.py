@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import ingest
+from ledgerflow.session import materialize, new_run_dir
+from ledgerflow.sources.csv_uploads import parse_uploads
 from ledgerflow.sources.tables import read_table
 
 AS_OF = dt.date(2024, 8, 31)
@@ -17,7 +19,13 @@ def _uploads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def csv_read_rows(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.csv_read_rows(_uploads(spark, root))
+    """Raw records of valid files; refused files and their reasons are written
+    to ``refused_files`` in a fresh folder under the shared root."""
+    uploads = _uploads(spark, root)
+    parsed = materialize(parse_uploads(uploads), "csv-records")
+    ingest.refused_files(uploads, parsed).write.parquet(
+        f"{new_run_dir(spark, 'csv_read_rows')}/refused_files")
+    return ingest.csv_read_rows(uploads, parsed)
 
 
 def csv_preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
