@@ -301,15 +301,17 @@ _SEVERITY_ORDER = {"urgent": 1, "no_income": 2, "warning": 3, "positive": 4,
                    "recommendation": 5, "info": 6}
 
 
-def budget_advice_report(tx: DataFrame, allocation_policy: DataFrame, as_of) -> DataFrame:
+def budget_advice_report(tx: DataFrame, allocation_policy: DataFrame, as_of,
+                         figures: DataFrame | None = None) -> DataFrame:
     """Ordered monthly advice rows per user, then a recommendation set.
 
     Savings, category budget and month-over-month rows all come from one
-    aggregate of the ledger (:func:`month_figures`); they are appended into
+    aggregate of the ledger (:func:`month_figures`; pass it materialised so
+    that the ledger is read once); they are appended into
     one long table and numbered per user.  Each user has at most a few rows
     per category, so the numbering window is small.
     """
-    figures = month_figures(tx, as_of)
+    figures = month_figures(tx, as_of) if figures is None else figures
     users = figures.select("user_id").distinct()
     sav = savings_alerts(tx, as_of, figures)
     alloc = allocation_alerts(tx, allocation_policy, as_of, figures)

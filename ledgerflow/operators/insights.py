@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import mean_of, sum_money
 from ledgerflow.operators.common import is_expense
-from ledgerflow.operators.summaries import (expense_share, expense_share_exact,
+from ledgerflow.operators.summaries import (category_totals, concentration_flags,
+                                            expense_share, expense_share_exact,
                                             financial_summary, income_share, savings_tier,
-                                            user_totals, concentration_flags)
+                                            user_totals)
 
 # Merchant keyword groups, tried in this order; the first group with a
 # keyword inside the lower-cased note wins, otherwise the type is 'other'.
@@ -79,15 +80,19 @@ def time_slot(hour: Column) -> Column:
             .when((hour >= 18) & (hour < 22), "evening").otherwise("night"))
 
 
-def time_slot_patterns(tx: DataFrame) -> DataFrame:
+def time_slot_patterns(tx: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Expense spend per part of day, graded against the user's mean transaction."""
     exp = tx.where(is_expense())
     slots = (exp.where(F.col("date").isNotNull())
              .groupBy("user_id", time_slot(F.hour("date")).alias("time_slot"))
              .agg(sum_money("amount").alias("total_spent"),
                   F.count(F.lit(1)).alias("transaction_count")))
-    user = exp.groupBy("user_id").agg(sum_money("amount").alias("_u_sum"),
-                                     F.count(F.lit(1)).alias("_u_n"))
+    if totals is None:
+        user = exp.groupBy("user_id").agg(sum_money("amount").alias("_u_sum"),
+                                         F.count(F.lit(1)).alias("_u_n"))
+    else:
+        user = totals.where(is_expense()).groupBy("user_id").agg(
+            sum_money("total").alias("_u_sum"), F.sum("count").alias("_u_n"))
     j = slots.join(user, "user_id")
     # slot mean vs user mean, cross-multiplied: S/n > 1.2 U/m  <=>  10 S m > 12 U n
     lhs = F.col("total_spent") * F.col("_u_n").cast("decimal(20,0)") * 10
@@ -99,9 +104,9 @@ def time_slot_patterns(tx: DataFrame) -> DataFrame:
                     "total_spent", "transaction_count", code.alias("code"))
 
 
-def insight_recommendations(tx: DataFrame) -> DataFrame:
+def insight_recommendations(tx: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Prioritised actions from the savings rate and dominant expense categories."""
-    t = user_totals(tx).where(F.col("total_income") > 0)
+    t = user_totals(tx, totals).where(F.col("total_income") > 0)
     net = F.col("total_income") - F.col("total_expenses")
     inc = F.col("total_income")
     sav = t.select("user_id",
@@ -110,7 +115,7 @@ def insight_recommendations(tx: DataFrame) -> DataFrame:
                    .alias("code"),
                    F.lit(None).cast("string").alias("category"), F.lit(0).alias("_kind")
                    ).where(F.col("code").isNotNull())
-    shares = expense_share_exact(tx)
+    shares = expense_share_exact(tx, totals)
     cat = (shares.where(F.bround(F.col("_pct"), 1) > 30)
            .select("user_id", F.lit("high").alias("priority"),
                    F.lit("reduce_category").alias("code"), "category", F.lit(1).alias("_kind")))
@@ -128,26 +133,32 @@ def _section(df: DataFrame, no: int, name: str, code, item, value, order) -> Dat
                      value.cast("double").alias("value"))
 
 
-def spending_insights_report(tx: DataFrame) -> DataFrame:
-    """Seven-section long report per user; empty sections are omitted."""
+def spending_insights_report(tx: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """Seven-section long report per user; empty sections are omitted.
+
+    Every section but the time of day comes from ``totals``
+    (:func:`category_totals`); pass it materialised to read the ledger once
+    for those six sections.
+    """
     null = F.lit(None)
-    summary = financial_summary(tx)
+    totals = category_totals(tx) if totals is None else totals
+    summary = financial_summary(tx, totals)
     slot_rank = F.coalesce(*[F.when(F.col("time_slot") == s, F.lit(i))
                              for i, s in enumerate(TIME_SLOTS)])
     parts = [
         _section(summary, 1, "summary", F.lit("savings_rate"), null, F.col("savings_rate"),
                  [F.col("user_id")]),
-        _section(income_share(tx), 2, "income", F.lit("income_share"), F.col("category"),
+        _section(income_share(tx, totals), 2, "income", F.lit("income_share"), F.col("category"),
                  F.col("percentage"), [F.col("category")]),
-        _section(expense_share(tx), 3, "expense", F.lit("expense_share"), F.col("category"),
+        _section(expense_share(tx, totals), 3, "expense", F.lit("expense_share"), F.col("category"),
                  F.col("percentage"), [F.col("category")]),
-        _section(savings_tier(tx), 4, "savings", F.col("tier"), null, F.col("savings_rate"),
+        _section(savings_tier(tx, totals), 4, "savings", F.col("tier"), null, F.col("savings_rate"),
                  [F.col("user_id")]),
-        _section(time_slot_patterns(tx), 5, "temporal", F.col("code"), F.col("time_slot"),
+        _section(time_slot_patterns(tx, totals), 5, "temporal", F.col("code"), F.col("time_slot"),
                  F.col("avg_amount"), [slot_rank]),
-        _section(concentration_flags(tx), 6, "category", F.lit("concentrated"),
+        _section(concentration_flags(tx, totals), 6, "category", F.lit("concentrated"),
                  F.col("category"), F.col("percentage"), [F.col("category")]),
-        _section(insight_recommendations(tx), 7, "recommendations", F.col("code"),
+        _section(insight_recommendations(tx, totals), 7, "recommendations", F.col("code"),
                  F.col("category"), null, [F.col("seq")]),
     ]
     return reduce(DataFrame.unionByName, parts)

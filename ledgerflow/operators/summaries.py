@@ -23,16 +23,28 @@ def totals_by_type(tx: DataFrame) -> DataFrame:
     return tx.groupBy("user_id", "type").agg(sum_money("amount").alias("total"))
 
 
-def user_totals(tx: DataFrame) -> DataFrame:
+def category_totals(tx: DataFrame) -> DataFrame:
+    """All-time (user, type, category) sum and count: the base of the all-time reports.
+
+    It is far smaller than the ledger; reports that need several all-time
+    figures derive all of them from this one aggregate.
+    """
+    return (tx.groupBy("user_id", "type", "category")
+            .agg(sum_money("amount").alias("total"), F.count(F.lit(1)).alias("count")))
+
+
+def user_totals(tx: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """All-time income and expense sums per user (0 when a type is absent)."""
-    return (tx.groupBy("user_id")
-            .agg(F.coalesce(sum_money(income_amount()), zero_money()).alias("total_income"),
-                 F.coalesce(sum_money(expense_amount()), zero_money()).alias("total_expenses")))
+    t = category_totals(tx) if totals is None else totals
+    return (t.groupBy("user_id")
+            .agg(F.coalesce(sum_money(income_amount("total")), zero_money()).alias("total_income"),
+                 F.coalesce(sum_money(expense_amount("total")), zero_money())
+                 .alias("total_expenses")))
 
 
-def financial_summary(tx: DataFrame) -> DataFrame:
+def financial_summary(tx: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Income, expenses, net savings and savings rate per user, all rows counted."""
-    t = user_totals(tx)
+    t = user_totals(tx, totals)
     return t.select(
         "user_id", "total_income", "total_expenses",
         money(F.col("total_income") - F.col("total_expenses")).alias("net_savings"),
@@ -200,32 +212,32 @@ def daily_spend_features(tx: DataFrame) -> DataFrame:
                  .otherwise(F.coalesce(F.stddev_samp(amt), F.lit(0.0))).alias("amount_std")))
 
 
-def _share(tx: DataFrame, kind) -> DataFrame:
-    groups = (tx.where(kind).groupBy("user_id", "category")
-              .agg(sum_money("amount").alias("total"), F.count(F.lit(1)).alias("count")))
+def _share(tx: DataFrame, kind, totals: DataFrame | None = None) -> DataFrame:
+    t = category_totals(tx) if totals is None else totals
+    groups = t.where(kind).select("user_id", "category", "total", "count")
     # The window runs over the aggregated groups (categories per user), not rows.
     user_total = money(F.sum("total").over(Window.partitionBy("user_id")))
     return groups.withColumn("_user_total", user_total)
 
 
-def income_share(tx: DataFrame) -> DataFrame:
+def income_share(tx: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Income per category with its share of the user's income, to one decimal."""
-    g = _share(tx, is_income()).where(F.col("_user_total") > 0)
+    g = _share(tx, is_income(), totals).where(F.col("_user_total") > 0)
     return g.select("user_id", "category", "total", "count",
                     F.bround(ratio_pct(F.col("total"), F.col("_user_total")), 1)
                     .cast("double").alias("percentage"))
 
 
-def expense_share_exact(tx: DataFrame) -> DataFrame:
+def expense_share_exact(tx: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Expense groups with the unrounded exact share (``_pct``) kept."""
-    g = _share(tx, is_expense())
+    g = _share(tx, is_expense(), totals)
     return g.withColumn("_pct", F.when(F.col("_user_total") != 0,
                                        ratio_pct(F.col("total"), F.col("_user_total"))))
 
 
-def expense_share(tx: DataFrame) -> DataFrame:
+def expense_share(tx: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Expenses per category with its share of the user's expenses, to one decimal."""
-    g = expense_share_exact(tx)
+    g = expense_share_exact(tx, totals)
     return g.select("user_id", "category", "total", "count",
                     F.bround(F.col("_pct"), 1).cast("double").alias("percentage"))
 
@@ -250,9 +262,9 @@ def month_over_month(tx: DataFrame, as_of) -> DataFrame:
     )
 
 
-def savings_tier(tx: DataFrame) -> DataFrame:
+def savings_tier(tx: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Four-tier grade of the all-time savings rate (users with income only)."""
-    t = user_totals(tx).where(F.col("total_income") > 0)
+    t = user_totals(tx, totals).where(F.col("total_income") > 0)
     rate = ratio_pct(F.col("total_income") - F.col("total_expenses"), F.col("total_income"))
     return t.select(
         "user_id", rate.cast("double").alias("savings_rate"),
@@ -261,9 +273,9 @@ def savings_tier(tx: DataFrame) -> DataFrame:
     )
 
 
-def concentration_flags(tx: DataFrame) -> DataFrame:
+def concentration_flags(tx: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Expense categories above 30% of the user's all-time expenses (unrounded)."""
-    g = expense_share_exact(tx).where(F.col("_user_total") > 0)
+    g = expense_share_exact(tx, totals).where(F.col("_user_total") > 0)
     return (g.where(F.col("_pct") > 30)
             .select("user_id", "category", F.col("_pct").cast("double").alias("percentage")))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import budgets, filters, insights, mutations, rankings, summaries
 from ledgerflow.operators.policy import category_allocation as _category_allocation
+from ledgerflow.session import materialize
 from ledgerflow.sources.tables import read_table, restrict_users
 
 AS_OF = dt.date(2024, 8, 31)
@@ -169,8 +170,10 @@ def category_advice_report(spark, root, as_of=AS_OF):
 
 
 def budget_advice_report(spark, root, as_of=AS_OF):
-    return budgets.budget_advice_report(_ledger(spark, root),
-                                        read_table(spark, root, "allocation_policy"), as_of)
+    tx = _ledger(spark, root)
+    figures = materialize(budgets.month_figures(tx, as_of), "month-figures")
+    return budgets.budget_advice_report(tx, read_table(spark, root, "allocation_policy"), as_of,
+                                        figures)
 
 
 def transaction_listing(spark, root, type=ALL, category=ALL, period=ALL, as_of=AS_OF):
@@ -222,7 +225,9 @@ def insight_recommendations(spark, root):
 
 
 def spending_insights_report(spark, root):
-    return insights.spending_insights_report(_ledger(spark, root))
+    tx = _ledger(spark, root)
+    totals = materialize(summaries.category_totals(tx), "category-totals")
+    return insights.spending_insights_report(tx, totals)
 
 
 
