@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.calendar import (add_months, day_of_week, in_period, month_start,
-                                           ts, year_month)
+from ledgerflow.functions.calendar import add_months, in_period, month_start, ts, year_month
 from ledgerflow.functions.money import (mean_of, money, ratio_pct, savings_rate,
                                         sum_money, zero_money)
 from ledgerflow.operators.common import expense_amount, income_amount, is_expense, is_income
@@ -139,13 +138,6 @@ def average_monthly_income(tx: DataFrame) -> DataFrame:
                     .alias("income_months")))
 
 
-def month_income(tx: DataFrame, as_of) -> DataFrame:
-    """Each user's Income sum this month (users with ledger rows; 0 if none)."""
-    cur = F.when(is_income() & in_period("this_month", as_of), F.col("amount"))
-    return (tx.groupBy("user_id")
-            .agg(F.coalesce(sum_money(cur), zero_money()).alias("total_income")))
-
-
 def month_to_date_stats(tx: DataFrame, as_of) -> DataFrame:
     """This month's spend, count and largest amount per expense category, with income.
 
@@ -278,12 +270,3 @@ def concentration_flags(tx: DataFrame, totals: DataFrame | None = None) -> DataF
     g = expense_share_exact(tx, totals).where(F.col("_user_total") > 0)
     return (g.where(F.col("_pct") > 30)
             .select("user_id", "category", F.col("_pct").cast("double").alias("percentage")))
-
-
-def calendar_parts(tx: DataFrame) -> DataFrame:
-    """Adds month, weekday (0 = Sunday) and hour columns from ``date``."""
-    d = F.col("date")
-    return (tx.withColumn("month", F.month(d))
-            .withColumn("day_of_week", day_of_week(d))
-            .withColumn("hour_of_day", F.hour(d)))
-

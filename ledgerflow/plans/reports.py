@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerflow.operators import budgets, filters, insights, mutations, rankings, summaries
 from ledgerflow.operators.policy import category_allocation as _category_allocation
