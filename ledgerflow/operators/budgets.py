@@ -54,9 +54,24 @@ def category_stats_from_rollup(rollup: DataFrame, as_of) -> DataFrame:
                 F.col("_count_sum").cast("decimal(20,0)"), months))))
 
 
+def _above_mean(x, k_num: int, k_den: int, total, months):
+    """``x > (k_num / k_den) x total / months`` exactly; the mean is 0 without months."""
+    return F.when(months > 0, x * months * k_den > total * k_num).otherwise(x > 0)
+
+
+def _below_mean(x, k_num: int, k_den: int, total, months):
+    """``x < (k_num / k_den) x total / months`` exactly; the mean is 0 without months."""
+    return F.when(months > 0, x * months * k_den < total * k_num).otherwise(x < 0)
+
+
 def status_from_rollup(rollup: DataFrame, allocation_policy: DataFrame,
                        category_policy: DataFrame, as_of) -> DataFrame:
-    """Category budget status with the exact helper columns the rules need."""
+    """Category budget status with the exact helper columns the rules need.
+
+    The budget is carried as ``budget_num / budget_den`` (income x allocation
+    B over 1, or the policy limit), so usage thresholds compare
+    ``100 x spent x den >= pct x num`` without any rounding.
+    """
     j = category_stats_from_rollup(rollup, as_of)
     j = attach_category_policy(j, category_policy)
     j = attach_allocation(j, allocation_policy, "B", "allocation_b")
@@ -67,29 +82,39 @@ def status_from_rollup(rollup: DataFrame, allocation_policy: DataFrame,
         F.coalesce("count", zero).cast("bigint").alias("count"),
         F.coalesce("highest_amount", zero_money()).alias("highest_amount"),
         "total_income",
+        F.coalesce("_spend_sum", zero_money()).alias("_spend_sum"),
+        F.coalesce("_count_sum", zero).cast("bigint").alias("_count_sum"),
+        F.coalesce("months", zero).cast("bigint").alias("months"),
         F.coalesce("avg_spend_exact", zero).alias("avg_spend_exact"),
         F.coalesce("avg_transactions_exact", zero).alias("avg_transactions_exact"),
         F.coalesce("max_monthly_spend", zero_money()).alias("_max_month"),
-        "limit_exact", "limit_amount", "warning_pct", "critical_pct", "tips", "critical_tips",
-        "allocation_b",
+        "limit_num", "limit_den", "limit_amount", "warning_pct", "critical_pct", "tips",
+        "critical_tips", "allocation_b",
     )
-    budget = F.when(F.col("total_income") > 0, F.col("total_income") * F.col("allocation_b")) \
-        .otherwise(F.col("limit_exact"))
-    j = j.withColumn("budget_exact", budget)
-    pct = F.when(F.col("budget_exact") > 0,
-                 ratio_pct(F.col("current_spent"), F.col("budget_exact"))).otherwise(zero)
-    j = j.withColumn("pct_exact", pct)
-    status = (F.when(F.col("pct_exact") >= F.col("critical_pct"), "critical")
-              .when(F.col("pct_exact") >= F.col("warning_pct"), "warning")
-              .when(F.col("pct_exact") >= 50, "notice").otherwise("good"))
+    from_income = F.col("total_income") > 0
+    # income (18,2) x allocation (5,3) and the limit (22,4) share decimal(24,5) exactly
+    j = (j.withColumn("budget_num", F.when(from_income, F.col("total_income") * F.col("allocation_b"))
+                      .otherwise(F.col("limit_num")).cast("decimal(24,5)"))
+         .withColumn("budget_den", F.when(from_income, F.lit(1)).otherwise(F.col("limit_den"))
+                     .cast("int")))
+    num, den, spent = F.col("budget_num"), F.col("budget_den"), F.col("current_spent")
+    scaled = spent * den * 100
+    pct = F.when(num > 0, scaled.cast("double") / num.cast("double")).otherwise(F.lit(0.0))
+
+    def reaches(p):
+        return F.when(num > 0, scaled >= num * p).otherwise(F.lit(0) >= p)
+
+    status = (F.when(reaches(F.col("critical_pct")), "critical")
+              .when(reaches(F.col("warning_pct")), "warning")
+              .when(reaches(F.lit(50)), "notice").otherwise("good"))
     return j.select(
         "*",
         F.col("avg_spend_exact").cast("double").alias("avg_spend"),
         F.bround(F.col("avg_transactions_exact"), 1).cast("double")
         .alias("avg_transactions_rounded"),
         F.col("_max_month").cast("double").alias("max_monthly_spend"),
-        F.col("budget_exact").cast("double").alias("monthly_budget"),
-        F.col("pct_exact").cast("double").alias("pct_used"),
+        (num.cast("double") / den).alias("monthly_budget"),
+        pct.alias("pct_used"),
         status.alias("status"),
     ).drop("_max_month")
 
@@ -111,20 +136,23 @@ def _extra(cond, code: str):
 
 
 def advice_tips_from_status(status: DataFrame) -> DataFrame:
-    """Per status row, the ordered tip list chosen by its status (``tip_list``)."""
-    spent, avg = F.col("current_spent"), F.col("avg_spend_exact")
-    cnt, avg_tx = F.col("count"), F.col("avg_transactions_exact")
-    half = F.lit(0.5).cast(DEC1)
+    """Per status row, the ordered tip list chosen by its status (``tip_list``).
+
+    Comparisons with the historical means are cross-multiplied by the number
+    of months, so a value equal to a mean multiple is never counted as above it.
+    """
+    spent, cnt, hi = F.col("current_spent"), F.col("count"), F.col("highest_amount")
+    total, tx_total, months = F.col("_spend_sum"), F.col("_count_sum"), F.col("months")
     tips = (F.when(F.col("status") == "critical", F.concat(
                 F.col("critical_tips"),
-                _extra(cnt > avg_tx * F.lit(1.5).cast(DEC1), "frequent_transactions"),
-                _extra(F.col("highest_amount") > F.col("budget_exact") * half,
-                       "large_transaction")))
+                _extra(_above_mean(cnt, 3, 2, tx_total, months), "frequent_transactions"),
+                _extra(hi * F.col("budget_den") * 2 > F.col("budget_num"), "large_transaction")))
             .when(F.col("status") == "warning", F.concat(
-                F.col("tips"), _extra(spent > avg, "above_history")))
+                F.col("tips"), _extra(_above_mean(spent, 1, 1, total, months), "above_history")))
             .when(F.col("status") == "notice", F.concat(
-                F.slice(F.col("tips"), 1, 1), _extra(cnt < avg_tx * half, "room_left")))
-            .otherwise(_extra(spent < avg * half, "below_history")))
+                F.slice(F.col("tips"), 1, 1),
+                _extra(_below_mean(cnt, 1, 2, tx_total, months), "room_left")))
+            .otherwise(_extra(_below_mean(spent, 1, 2, total, months), "below_history")))
     return status.withColumn("tip_list", tips)
 
 
@@ -138,12 +166,13 @@ def category_advice_tips(tx: DataFrame, allocation_policy: DataFrame,
 
 
 def _trend_columns():
-    spent, avg = F.col("current_spent"), F.col("avg_spend_exact")
-    pct = ratio_pct(spent - avg, avg)
-    code = (F.when(pct > 50, "up_strong").when(pct > 20, "up")
-            .when((pct < -20) & (spent < F.col("limit_exact") * F.lit(0.3).cast(DEC1)),
-                  "down_strong")
-            .when(pct < -20, "down"))
+    spent, total, months = F.col("current_spent"), F.col("_spend_sum"), F.col("months")
+    scaled = spent * months
+    pct = ratio_pct(scaled - total, total)
+    low = spent * F.col("limit_den") * 10 < F.col("limit_num") * 3
+    code = (F.when(scaled * 2 > total * 3, "up_strong").when(scaled * 5 > total * 6, "up")
+            .when((scaled * 5 < total * 4) & low, "down_strong")
+            .when(scaled * 5 < total * 4, "down"))
     return pct.cast("double"), code
 
 
