@@ -35,7 +35,8 @@ def test_top_k_limits_before_the_shuffle(spark):
     assert re.search(r"row_number\(\), 3, Final", text)
 
 
-@pytest.mark.parametrize("name", ["category_advice_report", "category_budget_status"])
+@pytest.mark.parametrize("name", ["category_advice_report", "category_budget_status",
+                                  "period_transactions"])
 def test_composite_reports_scan_the_ledger_once(spark, name):
     text = plan(getattr(reports, name)(spark, data_dir()))
     assert ledger_scans(text) == 1, text[:3000]
