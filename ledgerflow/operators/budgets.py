@@ -12,14 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.calendar import add_months, month_start, ts
+from ledgerflow.functions.calendar import add_months, in_period, month_start, ts
 from ledgerflow.functions.money import money, ratio_pct, sum_money, zero_money
 from ledgerflow.operators.common import is_expense, is_income
 from ledgerflow.operators.policy import attach_allocation, attach_category_policy
-from ledgerflow.operators.rankings import top_categories
 from ledgerflow.operators.summaries import (average_monthly_income, category_spend_stats,
-                                            financial_summary, monthly_rollup,
-                                            rolling_spend_trend)
+                                            financial_summary, monthly_rollup)
 
 DEC1 = "decimal(2,1)"
 
@@ -379,15 +377,42 @@ def budget_advice_report(tx: DataFrame, allocation_policy: DataFrame, as_of,
                        "severity", "code", "category", "value")
 
 
-def budget_overview(tx: DataFrame, as_of) -> DataFrame:
-    """All-time totals, top three expense categories, 30-day trend and a savings check."""
-    summary = financial_summary(tx)
-    top = (top_categories(tx, 3).groupBy("user_id")
+def overview_figures(tx: DataFrame, as_of) -> DataFrame:
+    """Per (user, type, category): all-time total and count, and the sums of the
+    last 30 days and the 30 before — everything the overview needs, in one pass."""
+    last = F.when(in_period("last_30_days", as_of), F.col("amount"))
+    before = F.when(in_period("previous_30_days", as_of), F.col("amount"))
+    return (tx.groupBy("user_id", "type", "category")
+            .agg(sum_money("amount").alias("total"), F.count(F.lit(1)).alias("count"),
+                 sum_money(last).alias("_last30"), sum_money(before).alias("_prev30")))
+
+
+def budget_overview(tx: DataFrame, as_of, figures: DataFrame | None = None) -> DataFrame:
+    """All-time totals, top three expense categories, 30-day trend and a savings check.
+
+    Built from :func:`overview_figures` (pass it materialised to read the
+    ledger once).
+    """
+    figures = overview_figures(tx, as_of) if figures is None else figures
+    summary = financial_summary(tx, figures)
+    exp = figures.where(is_expense())
+    w = Window.partitionBy("user_id").orderBy(F.col("total").desc(), F.col("category").asc())
+    ranked = exp.select("user_id", "category", F.row_number().over(w).alias("rank")) \
+        .where(F.col("rank") <= 3)
+    top = (ranked.groupBy("user_id")
            .agg(F.sort_array(F.collect_list(F.struct("rank", "category"))).alias("_top"))
            .select("user_id", F.transform("_top", lambda x: x["category"])
                    .alias("top_categories")))
-    trend = rolling_spend_trend(tx, as_of).select("user_id", F.col("code").alias("trend_code"),
-                                                 "pct_change")
+    spend = exp.groupBy("user_id").agg(
+        F.coalesce(sum_money("_last30"), zero_money()).alias("current"),
+        F.coalesce(sum_money("_prev30"), zero_money()).alias("previous"))
+    comparable = (F.col("current") > 0) & (F.col("previous") > 0)
+    pct = ratio_pct(F.col("current") - F.col("previous"), F.col("previous"))
+    trend = spend.select(
+        "user_id",
+        F.when(comparable, F.when(pct > 10, "up").when(pct < -10, "down").otherwise("flat"))
+        .alias("trend_code"),
+        F.when(comparable, pct.cast("double")).alias("pct_change"))
     inc = F.col("total_income")
     net = F.col("total_income") - F.col("total_expenses")
     check = F.when(inc > 0, F.when(net * 5 < inc, "below_target").otherwise("on_target"))
@@ -396,5 +421,3 @@ def budget_overview(tx: DataFrame, as_of) -> DataFrame:
                     F.coalesce("top_categories", F.array().cast("array<string>"))
                     .alias("top_categories"),
                     "trend_code", "pct_change", check.alias("savings_check")))
-
-

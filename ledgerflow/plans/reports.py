@@ -145,7 +145,9 @@ def allocation_alerts(spark, root, as_of=AS_OF):
 
 
 def budget_overview(spark, root, as_of=AS_OF):
-    return budgets.budget_overview(_ledger(spark, root), as_of)
+    tx = _ledger(spark, root)
+    figures = materialize(budgets.overview_figures(tx, as_of), "overview-figures")
+    return budgets.budget_overview(tx, as_of, figures)
 
 
 def category_budget_status(spark, root, as_of=AS_OF):

@@ -42,7 +42,7 @@ def test_composite_reports_scan_the_ledger_once(spark, name):
     assert ledger_scans(text) == 1, text[:3000]
 
 
-@pytest.mark.parametrize("name, most", [("budget_advice_report", 0),
+@pytest.mark.parametrize("name, most", [("budget_advice_report", 0), ("budget_overview", 0),
                                         ("spending_insights_report", 1)])
 def test_reports_built_on_a_shared_aggregate(spark, name, most):
     # The shared aggregate is written once; the report reads it, plus at most
