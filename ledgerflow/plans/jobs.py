@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import ingest, mutations
 from ledgerflow.operators.budgets import category_thresholds_calc
-from ledgerflow.operators.rankings import breakdown_with_top, list_transactions
 from ledgerflow.operators.filters import filter_transactions
+from ledgerflow.operators.rankings import breakdown_with_top, listing_order
+from ledgerflow.operators.sequencing import newest_first_levels, number_rows
 from ledgerflow.session import new_run_dir
 from ledgerflow.sources.csv_uploads import parse_uploads
 from ledgerflow.sources.tables import read_table
@@ -163,8 +164,7 @@ def dashboard_documents(ledger: DataFrame, users: DataFrame, type="all", categor
     numbered first (skew-safe) and nested in that order.
     """
     passing = filter_transactions(ledger, type, category, period, as_of)
-    listed = list_transactions(passing.select(*ledger.columns)).join(
-        passing.select("id", "subcategory", "mode"), "id")
+    listed = number_rows(passing, ["user_id"], listing_order(), newest_first_levels(), "position")
     tx_item = F.struct("position", F.struct("id", "type", "category", "subcategory", "note",
                                             "amount", "mode", "date").alias("t"))
     txs = (listed.groupBy("user_id").agg(F.sort_array(F.collect_list(tx_item)).alias("_t"))
@@ -192,7 +192,12 @@ def dashboard_documents(ledger: DataFrame, users: DataFrame, type="all", categor
 
 def run_dashboard_export(ledger: DataFrame, users: DataFrame, out_dir: str, **filters
                          ) -> DataFrame:
-    docs = dashboard_documents(ledger, users, **filters)
+    """Write one JSON document per user to ``out_dir/dashboard``.
+
+    The documents are built once (kept as Parquet with their exact types)
+    and the JSON is written from that copy, which is also returned.
+    """
+    docs = _save(dashboard_documents(ledger, users, **filters), f"{out_dir}/documents")
     docs.write.mode("errorifexists").json(f"{out_dir}/dashboard")
     return docs
 
