@@ -115,3 +115,20 @@ def test_dashboard_export_writes_one_document_per_user(spark, workdir):
     one = docs.where("size(transactions) > 1").first()
     dates = [t.date for t in one.transactions if t.date is not None]
     assert dates == sorted(dates, reverse=True)
+
+
+def test_duplicates_match_nulls_as_equal(spark):
+    when = dt.datetime(2024, 1, 1, 9)
+    # Made-up rows for the test: ids 1-3 are one transaction stored three times
+    # (NULL note and subcategory), ids 4 and 5 differ only in amount, ids 6 and 7
+    # repeat an undated row.
+    rows = [(1, 1, "Expense", "Food", None, None, Decimal("5.00"), "manual", when),
+            (2, 1, "Expense", "Food", None, None, Decimal("5.00"), "manual", when),
+            (3, 1, "Expense", "Food", None, None, Decimal("5.00"), "manual", when),
+            (4, 1, "Expense", "Food", None, "x", Decimal("5.00"), "manual", when),
+            (5, 1, "Expense", "Food", None, "x", Decimal("6.00"), "manual", when),
+            (6, 2, "Income", "Salary", "", "pay", Decimal("9.00"), None, None),
+            (7, 2, "Income", "Salary", "", "pay", Decimal("9.00"), None, None)]
+    tx = spark.createDataFrame(rows, schema.LEDGER)
+    got = {r.id: (r.first_id, r.copies) for r in mutations.duplicate_transactions(tx).collect()}
+    assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 6: (6, 2), 7: (6, 2)}
