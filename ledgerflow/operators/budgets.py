@@ -16,8 +16,8 @@ from ledgerflow.functions.calendar import add_months, in_period, month_start, ts
 from ledgerflow.functions.money import money, ratio_pct, sum_money, zero_money
 from ledgerflow.operators.common import is_expense, is_income
 from ledgerflow.operators.policy import attach_allocation, attach_category_policy
-from ledgerflow.operators.summaries import (average_monthly_income, category_spend_stats,
-                                            financial_summary, monthly_rollup)
+from ledgerflow.operators.summaries import (category_spend_stats, financial_summary,
+                                            monthly_income_means, monthly_rollup)
 
 DEC1 = "decimal(2,1)"
 
@@ -234,7 +234,8 @@ def category_policy_lookup(tx: DataFrame, category_policy: DataFrame) -> DataFra
 def category_thresholds_calc(tx: DataFrame, allocation_policy: DataFrame, as_of) -> DataFrame:
     """Base (income x allocation A) and dynamic (mean + 1.5 sd) thresholds."""
     stats = category_spend_stats(tx, as_of)
-    income = average_monthly_income(tx).select("user_id", "avg_income")
+    income = monthly_income_means(tx).select("user_id",
+                                             F.col("_avg").cast("double").alias("avg_income"))
     j = attach_allocation(stats.join(income, "user_id", "left"), allocation_policy, "A",
                           "allocation_a")
     return j.select(

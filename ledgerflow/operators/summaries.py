@@ -122,14 +122,19 @@ def category_spend_stats(tx: DataFrame, as_of) -> DataFrame:
                  F.max("spend").alias("max_spend")))
 
 
-def average_monthly_income(tx: DataFrame) -> DataFrame:
-    """Mean monthly income over months with income; 0 for users without any."""
+def monthly_income_means(tx: DataFrame) -> DataFrame:
+    """Users with dated income: exact mean monthly income (``_avg``) and month count."""
     monthly = (tx.where(is_income() & F.col("date").isNotNull())
                .groupBy("user_id", year_month(F.col("date")).alias("ym"))
                .agg(sum_money("amount").alias("income")))
-    per_user = (monthly.groupBy("user_id")
-                .agg(mean_of(F.sum("income"), F.count(F.lit(1))).alias("_avg"),
-                     F.count(F.lit(1)).alias("income_months")))
+    return (monthly.groupBy("user_id")
+            .agg(mean_of(F.sum("income"), F.count(F.lit(1))).alias("_avg"),
+                 F.count(F.lit(1)).alias("income_months")))
+
+
+def average_monthly_income(tx: DataFrame) -> DataFrame:
+    """Mean monthly income over months with income; 0 for users without any."""
+    per_user = monthly_income_means(tx)
     users = tx.select("user_id").distinct()
     return (users.join(per_user, "user_id", "left")
             .select("user_id",
