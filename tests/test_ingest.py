@@ -191,3 +191,32 @@ def test_csv_rules_match_brute_force(spark, scale):
                for r in ingest_plans.csv_rejects(spark, root).collect()}
     assert got_rej == want_rej
     assert got_clean == want_clean
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_import_report_matches_brute_force(spark, scale):
+    root = data_dir(scale)
+    clean, rejects = _expected(root, dt.date(2024, 8, 31))
+    want = {}
+    for f in pq.read_table(f"{root}/csv_uploads.parquet").to_pylist():
+        recs = _records(f["content"] or "")
+        if not recs or not {"type", "category", "amount"} <= set(recs[0]):
+            want[f["file_id"]] = ("missing_columns", 0, 0, 0, None, None)
+            continue
+        ok = [v for (fid, _), v in clean.items() if fid == f["file_id"]]
+        bad = [k for k in rejects if k[0] == f["file_id"]]
+        if len(recs) == 1:
+            status = "empty_file"
+        elif not ok:
+            status = "no_valid_rows"
+        else:
+            status = "imported"
+        inc = sum((v[4] for v in ok if v[0] == "Income"), Decimal("0.00"))
+        exp = sum((v[4] for v in ok if v[0] == "Expense"), Decimal("0.00"))
+        want[f["file_id"]] = (status, len(ok), len(bad), sum(1 for v in ok if v[5] is None),
+                              inc if status == "imported" else None,
+                              exp if status == "imported" else None)
+    got = {r.file_id: (r.status, r.imported_count, r.rejected_count, r.undated_count,
+                       r.total_income, r.total_expenses)
+           for r in ingest_plans.csv_import_report(spark, root).collect()}
+    assert got == want
