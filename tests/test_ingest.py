@@ -220,3 +220,20 @@ def test_import_report_matches_brute_force(spark, scale):
                        r.total_income, r.total_expenses)
            for r in ingest_plans.csv_import_report(spark, root).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_preview_matches_brute_force(spark, scale):
+    root = data_dir(scale)
+    want = {}
+    for f in pq.read_table(f"{root}/csv_uploads.parquet").to_pylist():
+        recs = _records(f["content"] or "")
+        header, data = (recs[0], recs[1:]) if recs else ([], [])
+        for i, rec in enumerate(data[:5], start=1):
+            want[(f["file_id"], i)] = tuple(_get(header, rec, n) for n in
+                                            ("type", "category", "amount", "description",
+                                             "date")) + (len(data),)
+    got = {(r.file_id, r.row_num): (r.type, r.category, r.amount, r.description, r.date,
+                                    r.total_rows)
+           for r in ingest_plans.csv_preview(spark, root).collect()}
+    assert got == want
