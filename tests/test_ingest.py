@@ -237,3 +237,19 @@ def test_preview_matches_brute_force(spark, scale):
                                     r.total_rows)
            for r in ingest_plans.csv_preview(spark, root).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_read_rows_match_brute_force(spark, scale):
+    root = data_dir(scale)
+    names = ("type", "category", "amount", "description", "date", "note", "subcategory")
+    want = {}
+    for f in pq.read_table(f"{root}/csv_uploads.parquet").to_pylist():
+        recs = _records(f["content"] or "")
+        if not recs or not {"type", "category", "amount"} <= set(recs[0]):
+            continue
+        for i, rec in enumerate(recs[1:], start=1):
+            want[(f["file_id"], i)] = (f["user_id"],) + tuple(_get(recs[0], rec, n) for n in names)
+    got = {(r.file_id, r.row_num): (r.user_id,) + tuple(r[n] for n in names)
+           for r in ingest_plans.csv_read_rows(spark, root).collect()}
+    assert got == want
