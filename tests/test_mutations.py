@@ -6,6 +6,7 @@ from collections import defaultdict
 from decimal import Decimal
 
 import pyarrow.parquet as pq
+import pytest
 
 from ledgerflow import schema
 from ledgerflow.operators import ingest, mutations
@@ -132,3 +133,25 @@ def test_duplicates_match_nulls_as_equal(spark):
     tx = spark.createDataFrame(rows, schema.LEDGER)
     got = {r.id: (r.first_id, r.copies) for r in mutations.duplicate_transactions(tx).collect()}
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 6: (6, 2), 7: (6, 2)}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_registration_matches_sequential_brute_force(spark, scale):
+    root = data_dir(scale)
+    users = pq.read_table(f"{root}/app_users.parquet").to_pylist()
+    names = {u["username"] for u in users}
+    emails = {u["email"] for u in users}
+    want = {}
+    for s in sorted(pq.read_table(f"{root}/signups.parquet").to_pylist(), key=lambda r: r["seq"]):
+        if not s["username"] or not s["email"]:
+            want[s["seq"]] = "missing_field"
+        elif s["username"] in names or s["email"] in emails:
+            want[s["seq"]] = "taken"
+        else:
+            want[s["seq"]] = "created"
+            names.add(s["username"])
+            emails.add(s["email"])
+    _, out = mutations.register_users(read_table(spark, root, "app_users"),
+                                      read_table(spark, root, "signups"))
+    got = {r.seq: r.outcome for r in out.collect()}
+    assert got == want
