@@ -4,6 +4,7 @@ import csv
 import datetime as dt
 import io
 import re
+from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
@@ -12,6 +13,8 @@ import pytest
 from ledgerflow import schema
 from ledgerflow.operators import ingest, mutations
 from ledgerflow.plans import ingest as ingest_plans
+from ledgerflow.plans import jobs
+from ledgerflow.sources.tables import read_table
 from tests.conftest import data_dir
 
 AS_OF = dt.date(2024, 3, 15)
@@ -253,3 +256,31 @@ def test_read_rows_match_brute_force(spark, scale):
     got = {(r.file_id, r.row_num): (r.user_id,) + tuple(r[n] for n in names)
            for r in ingest_plans.csv_read_rows(spark, root).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_import_replace_matches_brute_force(spark, workdir, scale):
+    root = data_dir(scale)
+    as_of = dt.date(2024, 8, 31)
+    clean, _ = _expected(root, as_of)
+    files = pq.read_table(f"{root}/csv_uploads.parquet").to_pylist()
+    latest = {}
+    for f in sorted(files, key=lambda f: (f["uploaded_at"], f["file_id"])):
+        if any(fid == f["file_id"] for fid, _ in clean):
+            latest[f["user_id"]] = f["file_id"]
+    want = Counter()
+    for r in pq.read_table(f"{root}/ledger.parquet").to_pylist():
+        if r["user_id"] not in latest:
+            want[(r["user_id"], r["type"], r["category"], r["subcategory"], r["note"],
+                  r["amount"], r["mode"], r["date"], None, None)] += 1
+    owner = {f["file_id"]: f["user_id"] for f in files}
+    for (fid, row), (kind, cat, sub, note, amount, date) in clean.items():
+        if latest.get(owner[fid]) == fid:
+            want[(owner[fid], kind, cat, sub, note, amount, "manual", date, fid, row)] += 1
+    out = jobs.run_csv_import(read_table(spark, root, "csv_uploads"),
+                              read_table(spark, root, "ledger"), workdir, as_of)["ledger"]
+    cols = ["user_id", "type", "category", "subcategory", "note", "amount", "mode", "date",
+            "file_id", "row_num"]
+    got = Counter(tuple(r[c] for c in cols) for r in out.collect())
+    assert got == want
+    assert out.select("id").distinct().count() == out.count()
