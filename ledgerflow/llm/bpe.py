@@ -45,7 +45,7 @@ def inner_pairs(vocabulary: dict[str, int], word_end: str) -> frozenset[tuple[st
 
 
 class FragmentEncoder:
-    """Encodes and decodes texts; lives in one Python worker."""
+    """Encodes texts; lives in one Python worker."""
 
     def __init__(self, source: str):
         self.tokenizer = load_tokenizer(source)
@@ -64,7 +64,6 @@ class FragmentEncoder:
 
         self.splitter = pre_tokenizers.Split(Regex(rules), "removed", invert=True)
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.text_of = {i: t for t, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
         self.ids: dict[str, bytes] = {}
 
     def words(self, text: str) -> list[str]:
@@ -106,6 +105,14 @@ class FragmentEncoder:
             self.learn(missing)
         return b"".join(map(self.ids.__getitem__, words))
 
+
+class Decoder:
+    """Turns packed ids back into text; holds nothing but the tokens' strings."""
+
+    def __init__(self, source: str):
+        vocabulary = load_tokenizer(source).get_vocab(with_added_tokens=True)
+        self.text_of = {i: token for token, i in vocabulary.items()}
+
     def decode(self, ids: bytes) -> str:
         """Tokens joined by spaces, as the library writes them for a file without a decoder."""
         return " ".join(map(self.text_of.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -115,14 +122,14 @@ def packed(ids: list[int]) -> bytes:
     return np.asarray(ids, "<u4").tobytes()
 
 
-#: One encoder per tokenizer, kept while the Python worker lives.
-_encoders: dict[str, FragmentEncoder] = {}
+#: Encoders and decoders by kind and tokenizer, kept while the Python worker lives.
+_kept: dict[tuple[type, str], FragmentEncoder | Decoder] = {}
 
 
-def _encoder(key: str, shared) -> FragmentEncoder:
-    if key not in _encoders:
-        _encoders[key] = FragmentEncoder(shared.value)
-    return _encoders[key]
+def _worker_side(kind: type, key: str, shared):
+    if (kind, key) not in _kept:
+        _kept[kind, key] = kind(shared.value)
+    return _kept[kind, key]
 
 
 class BpeCodec:
@@ -143,7 +150,7 @@ class BpeCodec:
 
         @F.pandas_udf("binary")
         def bpe_encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            encoder = _encoder(key, shared)
+            encoder = _worker_side(FragmentEncoder, key, shared)
             for texts in batches:
                 yield pd.Series([encoder.encode(t) if t else b"" for t in texts], dtype=object)
 
@@ -154,9 +161,9 @@ class BpeCodec:
 
         @F.pandas_udf("string")
         def bpe_decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            encoder = _encoder(key, shared)
+            decoder = _worker_side(Decoder, key, shared)
             for packed_ids in batches:
-                yield pd.Series([encoder.decode(i) if i else "" for i in packed_ids], dtype=object)
+                yield pd.Series([decoder.decode(i) if i else "" for i in packed_ids], dtype=object)
 
         return bpe_decode(ids)
 
