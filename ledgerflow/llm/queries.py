@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bpe, token_counts
+from ledgerflow.llm import bpe, secret_scan, simhash_dedup, source_mix, token_counts
 from ledgerflow.llm.common import read_table, whole_text
 
 CONTEXT_TOKENS = 1024
+SHINGLE_WORDS = 4
+NEAR_BITS = 4
 
 
 def tokenizer_path(name: str) -> str:
@@ -33,3 +35,28 @@ def document_token_ids(spark: SparkSession, root: str) -> DataFrame:
         bpe.token_total("ids").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(codec.decode(F.col("ids")).cast("binary"), 256).alias("decoded_sha256"))
+
+
+def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in at most 4 bits."""
+    found = simhash_dedup.simhash_components(read_table(spark, root, "documents"), SHINGLE_WORDS, NEAR_BITS)
+    return found.select(
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document, and how many of them only few sources hold."""
+    found = secret_scan.scan_secrets(read_table(spark, root, "documents"))
+    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{name}")
+              for kind, name in enumerate(secret_scan.KINDS[:3])]
+    base = F.filter("spans", lambda s: s["kind"] < 3)
+    return found.select(
+        "doc_id", *counts,
+        F.sha2(secret_scan.span_list(base), 256).alias("base_sha256"),
+        secret_scan.span_list(F.col("spans")).alias("spans"),
+        F.size(F.filter("spans", lambda s: ~s["shared"])).cast("long").alias("n_owner_specific"))
+
+
+def document_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Words that a training mix takes of every document to bring sources to their weights."""
+    return source_mix.mix_sources(read_table(spark, root, "documents"))
