@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bpe, secret_scan, simhash_dedup, source_mix, token_counts
-from ledgerflow.llm.common import read_table, whole_text
+from ledgerflow.llm import bpe, quality_fm, secret_scan, simhash_dedup, source_mix, token_counts
+from ledgerflow.llm.common import fold, read_table, whole_text
 
 CONTEXT_TOKENS = 1024
 SHINGLE_WORDS = 4
 NEAR_BITS = 4
+FOLDS = 5
+LEAST_QUALITY = 0.3
 
 
 def tokenizer_path(name: str) -> str:
@@ -60,3 +62,12 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that a training mix takes of every document to bring sources to their weights."""
     return source_mix.mix_sources(read_table(spark, root, "documents"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document by a model that never saw the first fold's labels."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    model = quality_fm.train(docs, labels.where(fold("doc_id", FOLDS) != 0))
+    scored = docs.select("doc_id", (fold("doc_id", FOLDS) == 0).alias("held_out"),
+                         quality_fm.quality_score(docs, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))

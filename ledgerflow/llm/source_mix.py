@@ -91,9 +91,12 @@ def mix_plan(sizes: DataFrame, **options) -> DataFrame:
                                    F.min("place").alias("least")))
     same = F.col("t.source").eqNullSafe(F.col("l.source"))
     # Without a document of the edge slice inside, the cut lies just before its first one.
-    return (targets.alias("t").join(last.alias("l"), same, "left")
+    plan = (targets.alias("t").join(last.alias("l"), same, "left")
             .select("t.source", "source_size", "target", "copies", "chance",
                     F.coalesce("inside", "least").alias("last"), F.col("inside").isNotNull().alias("closed")))
+    # Written, its size is known: while it is small, Spark sends it to the documents
+    # instead of dealing the documents out by source.
+    return materialize(plan, "mix-plan")
 
 
 def ranking(doc_id: Column, size: Column, chance: Column) -> Column:
