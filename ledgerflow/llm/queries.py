@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bpe, quality_fm, secret_scan, simhash_dedup, source_mix, token_counts
+from ledgerflow.llm import (
+    bpe, embedding_dedup, html_text, lm_scoring, quality_fm, secret_scan, simhash_dedup, source_mix, token_counts)
 from ledgerflow.llm.common import fold, read_table, whole_text
 
 CONTEXT_TOKENS = 1024
@@ -15,6 +16,7 @@ SHINGLE_WORDS = 4
 NEAR_BITS = 4
 FOLDS = 5
 LEAST_QUALITY = 0.3
+LEAST_COSINE = 0.95
 
 
 def tokenizer_path(name: str) -> str:
@@ -71,3 +73,20 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     scored = docs.select("doc_id", (fold("doc_id", FOLDS) == 0).alias("held_out"),
                          quality_fm.quality_score(docs, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
+
+
+def page_main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    return html_text.page_texts(read_table(spark, root, "pages"))
+
+
+def embedding_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Links between embeddings at a cosine of 0.95 or more, and one kept of each group."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, root, "embeddings"), LEAST_COSINE)
+
+
+def document_log_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under models of the other documents' words and bytes."""
+    docs, held_out = read_table(spark, root, "documents"), fold("doc_id", FOLDS) == 1
+    scored = lm_scoring.score_texts(docs, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
