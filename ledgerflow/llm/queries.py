@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import (
-    bpe, embedding_dedup, html_text, lm_scoring, quality_fm, secret_scan, simhash_dedup, source_mix, token_counts)
+    bpe, embedding_dedup, html_text, lm_scoring, quality_fm, secret_scan, simhash_dedup, source_mix, token_counts,
+    vector_search)
 from ledgerflow.llm.common import fold, read_table, whole_text
 
 CONTEXT_TOKENS = 1024
@@ -17,6 +18,8 @@ NEAR_BITS = 4
 FOLDS = 5
 LEAST_QUALITY = 0.3
 LEAST_COSINE = 0.95
+NEIGHBOURS = 20
+QUERY_EVERY = 20
 
 
 def tokenizer_path(name: str) -> str:
@@ -90,3 +93,9 @@ def document_log_probabilities(spark: SparkSession, root: str) -> DataFrame:
     docs, held_out = read_table(spark, root, "documents"), fold("doc_id", FOLDS) == 1
     scored = lm_scoring.score_texts(docs, ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return vector_search.nearest_vectors(
+        read_table(spark, root, "embeddings"), F.col("vec_id") % QUERY_EVERY == 0, NEIGHBOURS)
