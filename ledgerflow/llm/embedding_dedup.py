@@ -28,7 +28,7 @@ from ledgerflow.llm.vectors import common_length, matrix, packed_rows, rotation,
 from ledgerflow.session import materialize
 
 BLOCKS = 4
-TILE_ROWS = 4096
+TILE_ROWS = 16384
 #: Rows of a tile that are compared at once, which bounds a task's memory.
 STEP_ROWS = 512
 #: Rounding room of the filters; the exact cosine decides.
@@ -86,6 +86,8 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float, id_col: str
     bounds = block_bounds(width)
     budget = 2 - 2 * least_cosine
     radius = float(np.sqrt(budget / max(len(bounds), 1) + 2 * SLACK))
+    # Single-precision columns travel as such; turned vectors always do, for the filters alone.
+    kind = "f4" if vectors.schema[vector_col].dataType.simpleString() == "array<float>" else "f8"
     ids = vectors.select(F.col(id_col).cast("long").alias("vec_id"))
     able = vectors.where(usable(F.col(vector_col)) & (F.size(vector_col) == width)).select(
         F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"))
@@ -100,12 +102,12 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float, id_col: str
             y = (y / np.linalg.norm(y, axis=1)[:, None]) @ turned
             for block, (begin, _) in enumerate(bounds):
                 yield pd.DataFrame({"vec_id": part["vec_id"], "block": block, "strip": np.floor(y[:, begin] / radius).astype(int),
-                                    "raw": packed_rows(x), "turned": packed_rows(y)})
+                                    "raw": packed_rows(x, kind), "turned": packed_rows(y, "f4")})
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         block, same_tile = int(rows["block"].iloc[0]), rows["first"].iloc[0] == rows["second"].iloc[0]
         names = rows["vec_id"].to_numpy()
-        raw, turned = matrix(rows["raw"], width), matrix(rows["turned"], width)
+        raw, turned = matrix(rows["raw"], width, kind), matrix(rows["turned"], width, "f4")
         tile, upper = rows["tile"].to_numpy(), rows["upper"].to_numpy()
         links, root = np.zeros(len(rows), np.int64), np.arange(len(rows))
         # A strip meets itself and the one above, which meets itself in its own turn.

@@ -22,13 +22,13 @@ def common_length(vectors: DataFrame, vector_col: str) -> int:
     return most.length if most else 0
 
 
-def matrix(packed: pd.Series, width: int) -> np.ndarray:
-    """Rows of packed doubles as one matrix."""
-    return np.frombuffer(b"".join(packed), np.float64).reshape(-1, width)
+def matrix(packed: pd.Series, width: int, kind: str = "f8") -> np.ndarray:
+    """Rows of packed numbers as one matrix of doubles."""
+    return np.frombuffer(b"".join(packed), kind).reshape(-1, width).astype(np.float64)
 
 
-def packed_rows(rows: np.ndarray) -> list[bytes]:
-    return [row.tobytes() for row in np.ascontiguousarray(rows, np.float64)]
+def packed_rows(rows: np.ndarray, kind: str = "f8") -> list[bytes]:
+    return [row.tobytes() for row in np.ascontiguousarray(rows, kind)]
 
 
 def rotation(width: int, seed: int) -> np.ndarray:
