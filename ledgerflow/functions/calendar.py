@@ -34,7 +34,9 @@ def add_months(day: dt.date, months: int) -> dt.date:
 
 
 def ts(day: dt.date | dt.datetime) -> Column:
-    """A TIMESTAMP_NTZ literal (zone-free), midnight for a date."""
+    """A TIMESTAMP_NTZ literal (zone-free), midnight for a date or a date's text."""
+    if not isinstance(day, dt.date):
+        day = as_date(day)
     if isinstance(day, dt.datetime):
         text = day.strftime("%Y-%m-%d %H:%M:%S")
     else:
@@ -42,6 +44,16 @@ def ts(day: dt.date | dt.datetime) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+def whole_minutes(col: Column) -> Column:
+    """A zone-free timestamp without its seconds, whatever the session's time zone."""
+    return F.to_date(col).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(col), F.minute(col))
+
+
+def whole_seconds(col: Column) -> Column:
+    """A zone-free timestamp without fractions, whatever the session's time zone."""
+    return whole_minutes(col) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.second(col))
+
+
 def month_start(as_of) -> dt.date:
     return as_date(as_of).replace(day=1)
 

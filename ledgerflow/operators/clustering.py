@@ -57,15 +57,15 @@ def _greedy_seeds(distinct: np.ndarray, k: int, rng: np.random.RandomState) -> n
     return np.array(centers)
 
 
-def _lloyd_once(points: np.ndarray, distinct: np.ndarray, k: int, rng: np.random.RandomState,
-                max_iter: int) -> tuple[np.ndarray, np.ndarray]:
+def _lloyd_once(points: np.ndarray, distinct: np.ndarray, k: int, rng: np.random.RandomState
+                ) -> tuple[np.ndarray, np.ndarray]:
     centers = _greedy_seeds(distinct, k, rng)
     labels = None
-    for _ in range(max_iter):
+    while True:
         d = ((points[:, None, :] - centers[None]) ** 2).sum(-1)
         new = d.argmin(axis=1)
         if labels is not None and np.array_equal(new, labels):
-            break
+            return labels, centers
         counts = np.bincount(new, minlength=len(centers))
         used = np.flatnonzero(counts)
         remap = np.full(len(centers), -1)
@@ -74,11 +74,9 @@ def _lloyd_once(points: np.ndarray, distinct: np.ndarray, k: int, rng: np.random
         sums = np.stack([np.bincount(labels, weights=points[:, j], minlength=len(used))
                          for j in range(points.shape[1])], axis=1)
         centers = sums / counts[used][:, None]
-    return labels, centers
 
 
-def lloyd(points: np.ndarray, k: int = K, seed: int = SEED, n_init: int = 1,
-          max_iter: int = 300) -> np.ndarray:
+def lloyd(points: np.ndarray, k: int = K, seed: int = SEED, n_init: int = 1) -> np.ndarray:
     """k-means on a small array.
 
     ``n_init`` greedy k-means++ starts drawn from one seeded generator; each runs
@@ -92,7 +90,7 @@ def lloyd(points: np.ndarray, k: int = K, seed: int = SEED, n_init: int = 1,
     k = min(k, len(distinct))
     best, best_sse = None, np.inf
     for _ in range(n_init):
-        labels, centers = _lloyd_once(points, distinct, k, rng, max_iter)
+        labels, centers = _lloyd_once(points, distinct, k, rng)
         sse = ((points - centers[labels]) ** 2).sum()
         if sse < best_sse - 1e-12:
             best, best_sse, best_centers = labels, sse, centers
@@ -162,8 +160,7 @@ def _nearest(centers: list[list[float]]) -> Column:
     return best
 
 
-def pooled_day_clusters(tx: DataFrame, min_days: int = MIN_DAYS, max_iter: int = 100
-                        ) -> tuple[DataFrame, list[list[float]]]:
+def pooled_day_clusters(tx: DataFrame, min_days: int = MIN_DAYS) -> tuple[DataFrame, list[list[float]]]:
     """One k-means over all eligible users' days.  Returns ``(days, centroids)``."""
     daily = daily_spend_features(tx)
     z = daily_feature_zscores(daily)
@@ -172,13 +169,13 @@ def pooled_day_clusters(tx: DataFrame, min_days: int = MIN_DAYS, max_iter: int =
     model = KMeans(k=K, seed=SEED, featuresCol="vec", maxIter=50, tol=0.0).fit(
         pts.select(array_to_vector(F.array(*Z)).alias("vec")))
     centers = [list(map(float, c)) for c in model.clusterCenters()]
-    for _ in range(max_iter):
+    moved = True
+    while moved:  # until no day changes its cluster
         labelled = pts.withColumn("cluster_id", _nearest(centers))
         rows = labelled.groupBy("cluster_id").agg(*[F.avg(z).alias(z) for z in Z]) \
             .orderBy("cluster_id").collect()
         new = [[float(r[z]) for z in Z] for r in rows]
-        if new == centers:
-            break
+        moved = not pts.where(_nearest(centers) != _nearest(new)).isEmpty()
         centers = new
     out = pts.select("user_id", "day", _nearest(centers).cast("int").alias("cluster_id"))
     return out, centers

@@ -52,3 +52,14 @@ def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
     if (source if source is not None else df).rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def in_id_order(df: DataFrame, rows_per_part: int = 50_000, least_parts: int = 8) -> DataFrame:
+    """Rows dealt out and sorted by ``id`` alone.
+
+    Forests draw their samples partition by partition, so the same rows give the
+    same forest only if neither the cores nor the input's files decide where a
+    row lies.  The number of partitions follows from the number of rows.
+    """
+    parts = max(least_parts, -(-df.count() // rows_per_part))
+    return df.repartition(parts, "id").sortWithinPartitions("id")

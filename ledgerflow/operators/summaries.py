@@ -70,7 +70,7 @@ def monthly_rollup(tx: DataFrame) -> DataFrame:
     which is far smaller than the ledger.
     """
     return (tx.groupBy("user_id", "type", "category",
-                       F.date_trunc("month", F.col("date")).alias("month"))
+                       F.trunc("date", "month").cast("timestamp_ntz").alias("month"))
             .agg(sum_money("amount").alias("amount"),
                  F.count(F.lit(1)).alias("count"),
                  F.max("amount").alias("highest_amount")))

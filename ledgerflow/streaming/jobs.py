@@ -123,7 +123,7 @@ def run_budget_status(spark: SparkSession, root: str, out_dir: str, checkpoint:
     """
     rows = stream_table(spark, root, "ledger", files_per_batch)
     agg = (rows.groupBy("user_id", "type", "category",
-                        F.date_trunc("month", F.col("date")).cast("timestamp_ntz").alias("month"))
+                        F.trunc("date", "month").cast("timestamp_ntz").alias("month"))
            .agg(sum_money("amount").alias("amount"), F.count(F.lit(1)).alias("count"),
                 F.max("amount").alias("highest_amount")))
     rollup = VersionedTable(spark, f"{out_dir}/rollup", ROLLUP)

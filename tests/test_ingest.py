@@ -284,3 +284,12 @@ def test_import_replace_matches_brute_force(spark, workdir, scale):
     got = Counter(tuple(r[c] for c in cols) for r in out.collect())
     assert got == want
     assert out.select("id").distinct().count() == out.count()
+
+
+def test_lone_cr_and_long_fields_are_text():
+    """Made-up file: a lone CR inside a field, CRLF and LF ends, and a very long field."""
+    from ledgerflow.sources.csv_uploads import split_records
+
+    long = "n" * 200_000
+    text = f'type,note\r\nExpense,a\rb\nIncome,"c\r\nd"\r\nExpense,{long}\n'
+    assert split_records(text) == [["type", "note"], ["Expense", "a\rb"], ["Income", "c\r\nd"], ["Expense", long]]

@@ -155,3 +155,28 @@ def test_registration_matches_sequential_brute_force(spark, scale):
                                       read_table(spark, root, "signups"))
     got = {r.seq: r.outcome for r in out.collect()}
     assert got == want
+
+
+def test_a_long_chain_of_competing_signups_is_decided(spark):
+    """Made-up signups: each shares a name or an address with the one before."""
+    from ledgerflow.operators.mutations import register_users
+
+    rows = [(i, f"u{i // 2}", f"e{(i + 1) // 2}") for i in range(12)]
+    users = spark.createDataFrame([], "id long, username string, email string")
+    _, outcomes = register_users(users, spark.createDataFrame(rows, "seq long, username string, email string"))
+    found = {r.seq: r.outcome for r in outcomes.collect()}
+    assert found == {i: "taken" if i % 2 else "created" for i in range(12)}
+
+
+def test_zone_free_times_around_a_clock_change(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerflow.functions.calendar import whole_seconds
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        at = F.lit("2024-03-10 02:30:15.25").cast("timestamp_ntz")
+        assert spark.range(1).select(whole_seconds(at).cast("string")).first()[0] == "2024-03-10 02:30:15"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
