@@ -20,8 +20,8 @@ _WS = "[\\t\\n\\x0b\\f\\r\\x1c-\\x1f \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2
 # an optional exponent.  Words such as nan or inf do not match.
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Wide enough for any 18-digit amount written with an exponent.
-_PARSE_TYPE = "decimal(38,10)"
+# A number above zero: no minus sign, and a digit other than 0 before any exponent.
+_POSITIVE = r"^[+]?[0-9.]*[1-9]"
 
 
 def trim_text(col: Column) -> Column:
@@ -34,14 +34,23 @@ def strip_currency(col: Column) -> Column:
     return trim_text(F.translate(col, ",₹", ""))
 
 
-def parse_decimal(text: Column) -> Column:
-    """The text as an exact decimal if it is a finite decimal number, else NULL."""
-    return F.when(text.rlike(_NUMBER), text.try_cast(_PARSE_TYPE))
+def parse_money(text: Column) -> Column:
+    """The text as money if it is a finite decimal number that fits, else NULL.
 
+    The cast rounds half-up once, from all digits of the text.
+    """
+    return F.when(text.rlike(_NUMBER), text.try_cast(MONEY))
 
-def to_money(col: Column) -> Column:
-    """Round half-up to two decimals as DECIMAL(18,2); NULL if it does not fit."""
-    return F.round(col, 2).try_cast(MONEY)
+
+def parse_number(text: Column) -> Column:
+    """The text as a double if it is a finite decimal number, else NULL."""
+    number = F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
+
+
+def is_positive(text: Column) -> Column:
+    """Whether a number's text is above zero, however small the number."""
+    return text.rlike(_POSITIVE)
 
 
 def money(col: Column) -> Column:
@@ -70,4 +79,4 @@ def savings_rate(income: Column, expenses: Column) -> Column:
 
 def mean_of(total: Column, count: Column) -> Column:
     """Exact decimal mean of a money sum over a count (NULL when count is 0)."""
-    return F.try_divide(money(total), count.cast("int"))
+    return F.try_divide(money(total), count.cast("decimal(20,0)"))

@@ -223,6 +223,32 @@ def category_advice_report(tx: DataFrame, allocation_policy: DataFrame,
                     F.col("tip_list").alias("tips"))
 
 
+def requested_category_advice(requests: DataFrame, tx: DataFrame, allocation_policy: DataFrame,
+                              category_policy: DataFrame, as_of) -> DataFrame:
+    """The advice report's row for every (user, category) asked for, used or not.
+
+    A category that the user never spent on has no spending, trend or tips; its
+    budget is a share of this month's income, or without income the policy's limit.
+    """
+    asked = requests.where(F.col("category") != "").select("user_id", "category").distinct()
+    own = tx.join(asked.select("user_id").distinct(), "user_id", "left_semi")
+    report = category_advice_report(own, allocation_policy, category_policy, as_of)
+    used = own.where(is_expense()).select("user_id", "category")
+    income = (own.where(is_income() & in_period("this_month", as_of))
+              .groupBy("user_id").agg(sum_money("amount").alias("_income")))
+    new = (asked.join(used, ["user_id", "category"], "left_anti").join(income, "user_id", "left")
+           .withColumn("_spend_sum", zero_money()).withColumn("months", F.lit(0)))
+    new = attach_allocation(attach_category_policy(new, category_policy), allocation_policy, "B", "_share")
+    budget = F.when(F.col("_income") > 0, (F.col("_income") * F.col("_share")).cast("double")) \
+        .otherwise(F.col("limit_amount"))
+    unused = new.select(
+        "user_id", "category", zero_money().alias("current_spent"), budget.alias("monthly_budget"),
+        F.lit(0.0).alias("pct_used"), F.lit("good").alias("status"),
+        F.lit(None).cast("string").alias("trend_code"), F.lit(0.0).alias("pct_of_income"),
+        F.lit("good").alias("level"), F.array().cast("array<string>").alias("tips"))
+    return report.join(asked, ["user_id", "category"], "left_semi").unionByName(unused)
+
+
 def category_policy_lookup(tx: DataFrame, category_policy: DataFrame) -> DataFrame:
     """Limit, percentages and tips for each distinct (user, expense category)."""
     cats = category_stats_from_rollup(monthly_rollup(tx), "1970-01-01")

@@ -1,4 +1,4 @@
-"""Small shared pieces: type predicates and size-checked broadcasts."""
+"""Small shared pieces: type predicates and input partitioning."""
 
 from __future__ import annotations
 
@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 INCOME = "Income"
 EXPENSE = "Expense"
 
-# Policy and lookup tables are broadcast only when they are at most this long.
-BROADCAST_ROW_LIMIT = 100_000
-
 
 def is_income(col: str = "type") -> Column:
     return F.col(col) == INCOME
@@ -28,17 +25,6 @@ def expense_amount(amount: str = "amount") -> Column:
     return F.when(is_expense(), F.col(amount))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it is small.
-
-    The count runs on the (tiny) lookup table itself.  Beyond the limit the
-    table is joined by an ordinary shuffle join, which scales with it.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """At least one partition per core before heavy per-row work.
 

@@ -19,11 +19,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.calendar import ts
 from ledgerflow.operators import ingest, mutations
 from ledgerflow.operators.budgets import category_thresholds_calc
 from ledgerflow.operators.filters import filter_transactions
-from ledgerflow.operators.rankings import breakdown_with_top, listing_order
-from ledgerflow.operators.sequencing import newest_first_levels, number_rows
+from ledgerflow.operators.rankings import breakdown_with_top
 from ledgerflow.session import new_run_dir
 from ledgerflow.sources.csv_uploads import parse_uploads
 from ledgerflow.sources.tables import read_table
@@ -103,6 +103,22 @@ def transaction_deletion(spark: SparkSession, root: str) -> DataFrame:
     return out["outcomes"]
 
 
+def run_transaction_edits(requests: DataFrame, ledger: DataFrame, out_dir: str
+                          ) -> dict[str, DataFrame]:
+    judged = _save(mutations.judge_edits(ledger, requests), f"{out_dir}/judged")
+    outcome = F.coalesce("reject_code", F.lit("applied")).alias("outcome")
+    return {"outcomes": _save(judged.select("seq", "user_id", "id", outcome), f"{out_dir}/outcomes"),
+            "ledger": _save(mutations.edit_transactions(ledger, judged), f"{out_dir}/ledger")}
+
+
+def transaction_edits(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger after its users' corrections; each request's outcome is written beside it."""
+    out = run_transaction_edits(read_table(spark, root, "edit_requests"),
+                                read_table(spark, root, "ledger"),
+                                new_run_dir(spark, "transaction_edits"))
+    return out["ledger"]
+
+
 def run_clear_user_ledger(ledger: DataFrame, users, out_dir: str) -> DataFrame:
     return _save(mutations.clear_transactions(ledger, users), f"{out_dir}/ledger")
 
@@ -160,14 +176,14 @@ def dashboard_documents(ledger: DataFrame, users: DataFrame, type="all", categor
                         period="all", as_of=AS_OF) -> DataFrame:
     """One nested document per user: listed rows, totals and breakdown with top rows.
 
-    A document holds all of one user's passing rows by definition; rows are
-    numbered first (skew-safe) and nested in that order.
+    A document holds all of one user's passing rows by definition; they are
+    sorted inside it, newest first, undated rows last, ties by id.
     """
     passing = filter_transactions(ledger, type, category, period, as_of)
-    listed = number_rows(passing, ["user_id"], listing_order(), newest_first_levels(), "position")
-    tx_item = F.struct("position", F.struct("id", "type", "category", "subcategory", "note",
+    age = F.coalesce(ts("9999-12-31") - F.col("date"), F.lit(dt.timedelta(days=9_999_999)))
+    tx_item = F.struct(age.alias("age"), "id", F.struct("id", "type", "category", "subcategory", "note",
                                             "amount", "mode", "date").alias("t"))
-    txs = (listed.groupBy("user_id").agg(F.sort_array(F.collect_list(tx_item)).alias("_t"))
+    txs = (passing.groupBy("user_id").agg(F.sort_array(F.collect_list(tx_item)).alias("_t"))
            .select("user_id", F.transform("_t", lambda x: x["t"]).alias("transactions")))
     totals = (passing.groupBy("user_id").agg(
         F.sum(F.when(F.col("type") == "Income", F.col("amount"))).alias("_inc"),

@@ -1,14 +1,14 @@
 """Model queries: training data, features, forests, scoring, per-category
 linear models and spending-day clusters.
 
-Fitted models live under ``<shared root>/ledgerflow-models/<data key>`` so
-that scoring reuses what training saved for the same tables.
+Fitted models live under ``<shared root>/ledgerflow-models/<key>``, with one key
+per stored tables and set of users trained on, so that scoring reuses what
+training saved for the same rows and no others.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +19,16 @@ from ledgerflow.session import materialize, shared_root
 from ledgerflow.sources.tables import read_table
 
 
-def model_dir(spark: SparkSession, root: str) -> str:
-    key = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:16]
+def model_dir(spark: SparkSession, root: str, users=None) -> str:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    scope = "all"
+    if isinstance(users, DataFrame):
+        scope = str(tuple(users.select("user_id").distinct().agg(
+            F.count(F.lit(1)), F.bit_xor(F.xxhash64("user_id"))).first()))
+    elif users is not None:
+        scope = str(sorted({int(u) for u in users}))
+    key = hashlib.sha1(f"{files.makeQualified(path)} {scope}".encode()).hexdigest()[:16]
     return f"{shared_root(spark)}/ledgerflow-models/{key}"
 
 
@@ -71,7 +79,7 @@ def _fitted_inputs(spark, root, users):
 def train_category_classifier(spark: SparkSession, root: str, users=None) -> DataFrame:
     tr, codes, vocab, vectors = _fitted_inputs(spark, root, users)
     clf, labels = models.fit_category_classifier(vectors, tr)
-    path = model_dir(spark, root)
+    path = model_dir(spark, root, users)
     clf.write().overwrite().save(f"{path}/classifier-only/classifier")
     labels.write().overwrite().save(f"{path}/classifier-only/labels")
     vocab.write.mode("overwrite").parquet(f"{path}/classifier-only/vocabulary")
@@ -83,7 +91,7 @@ def train_category_classifier(spark: SparkSession, root: str, users=None) -> Dat
 def train_amount_regressor(spark: SparkSession, root: str, users=None) -> DataFrame:
     tr, codes, vocab, vectors = _fitted_inputs(spark, root, users)
     reg = models.fit_amount_regressor(vectors, tr, vocab.count())
-    reg.write().overwrite().save(f"{model_dir(spark, root)}/regressor-only/regressor")
+    reg.write().overwrite().save(f"{model_dir(spark, root, users)}/regressor-only/regressor")
     fitted = models.LedgerModels(None, reg, None, vocab, codes)
     return models.predict_amounts(fitted, vectors)
 
@@ -101,7 +109,7 @@ def model_training(spark: SparkSession, root: str, users=None) -> DataFrame:
     if n == 0:
         return spark.createDataFrame([("too_few_rows", 0, 0, 0)], TRAINING_REPORT)
     fitted = models.train_models(tr_source(spark, root), users)
-    models.save_models(fitted, model_dir(spark, root))
+    models.save_models(fitted, model_dir(spark, root, users))
     cats = tr.select(F.count_distinct("category")).first()[0]
     return spark.createDataFrame([("trained", n, cats, fitted.vocabulary.count())],
                                  TRAINING_REPORT)
@@ -111,20 +119,19 @@ def tr_source(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "ledger")
 
 
-def load_or_train(spark: SparkSession, root: str) -> models.LedgerModels:
-    path = model_dir(spark, root)
-    try:
-        return models.load_models(spark, path)
-    except Exception:
-        fitted = models.train_models(tr_source(spark, root))
+def load_or_train(spark: SparkSession, root: str, users=None) -> models.LedgerModels:
+    """The saved models; they are trained first only if none were ever saved."""
+    path = model_dir(spark, root, users)
+    if not models.are_saved(spark, path):
+        fitted = models.train_models(tr_source(spark, root), users)
         if fitted is None:
-            raise ValueError("too few expense rows to train the models") from None
+            raise ValueError("too few expense rows to train the models")
         models.save_models(fitted, path)
-        return models.load_models(spark, path)
+    return models.load_models(spark, path)
 
 
-def category_scoring(spark: SparkSession, root: str) -> DataFrame:
-    fitted = load_or_train(spark, root)
+def category_scoring(spark: SparkSession, root: str, users=None) -> DataFrame:
+    fitted = load_or_train(spark, root, users)
     return models.score_requests(fitted, read_table(spark, root, "classify_requests"))
 
 

@@ -11,7 +11,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.operators import budgets, filters, insights, mutations, rankings, summaries
+from ledgerflow.operators import (budgets, filters, insights, mutations, patterns, rankings,
+                                  summaries)
 from ledgerflow.operators.policy import category_allocation as _category_allocation
 from ledgerflow.session import materialize
 from ledgerflow.sources.tables import read_table, restrict_users
@@ -170,6 +171,28 @@ def category_advice_report(spark, root, as_of=AS_OF):
     return budgets.category_advice_report(_ledger(spark, root), *_policies(spark, root), as_of)
 
 
+def requested_category_advice(spark, root, as_of=AS_OF):
+    """Full advice for every category that users ask about, also those they never used."""
+    return budgets.requested_category_advice(read_table(spark, root, "estimate_requests"),
+                                             _ledger(spark, root), *_policies(spark, root), as_of)
+
+
+def recurring_payments(spark, root):
+    """Monthly bills of stable amount, with the next expected date."""
+    return patterns.recurring_payments(
+        _ledger(spark, root).unionByName(read_table(spark, root, "ledger_bills")))
+
+
+def spend_forecast(spark, root, as_of=AS_OF):
+    """This month's expected spending per category, from the trend of the months before."""
+    return patterns.spend_forecast(_ledger(spark, root), as_of)
+
+
+def category_variants(spark, root):
+    """Category names that differ only in case, outer spaces or accents, with one to keep."""
+    return patterns.category_variants(_ledger(spark, root))
+
+
 def budget_advice_report(spark, root, as_of=AS_OF):
     tx = _ledger(spark, root)
     figures = materialize(budgets.month_figures(tx, as_of), "month-figures")

@@ -42,13 +42,13 @@ def budget_status_stream(spark: SparkSession, root: str, as_of=AS_OF) -> DataFra
 
 def csv_import_stream(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     out = new_run_dir(spark, "csv_import_stream")
-    _, table = jobs.run_csv_import(spark, root, out, f"{out}/checkpoint", as_of,
-                                   read_table(spark, root, "ledger"))
-    return table.latest()
+    ledger = read_table(spark, root, "ledger")
+    jobs.run_csv_import(spark, root, out, f"{out}/checkpoint", as_of, ledger)
+    return jobs.imported_ledger(spark, out, ledger)
 
 
 def manual_entry_stream(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_dir(spark, "manual_entry_stream")
     _, outcomes = jobs.run_manual_entries(spark, root, out, f"{out}/checkpoint",
                                           read_table(spark, root, "ledger"))
-    return spark.read.schema(jobs.OUTCOMES).parquet(outcomes)
+    return outcomes.read().drop("batch")

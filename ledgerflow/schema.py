@@ -67,6 +67,11 @@ ESTIMATE_REQUESTS = _struct(("request_id", LongType()), ("user_id", LongType()),
                             ("category", StringType()), ("month", IntegerType()),
                             ("day_of_week", IntegerType()), ("hour_of_day", IntegerType()))
 
+EDIT_REQUESTS = _struct(("seq", LongType()), ("user_id", LongType()), ("id", LongType()),
+                        ("requested_at", TimestampNTZType()), ("type", StringType()),
+                        ("category", StringType()), ("subcategory", StringType()),
+                        ("note", StringType()), ("amount", StringType()), ("mode", StringType()))
+
 TABLES = {
     "ledger": LEDGER,
     "app_users": APP_USERS,
@@ -79,6 +84,8 @@ TABLES = {
     "category_policy": CATEGORY_POLICY,
     "classify_requests": CLASSIFY_REQUESTS,
     "estimate_requests": ESTIMATE_REQUESTS,
+    "edit_requests": EDIT_REQUESTS,
+    "ledger_bills": LEDGER,
 }
 
 # Stored threshold rows as the refresh job writes them (the surrogate id is dropped).

@@ -1,14 +1,14 @@
 """Continuous versions of totals, month-to-date, budget status and ingestion.
 
 Each ``run_*`` function starts a query over a stream of stored rows, with
-its progress in ``checkpoint`` and its results in versioned tables under
-``out_dir``.  Calling it again with the same folders resumes where the last
+its progress in ``checkpoint`` and its results in tables under ``out_dir``
+that grow by each batch's own rows.  Calling it again with the same folders resumes where the last
 run stopped; ``trigger_once`` processes what is available and returns.
 
 Aggregations use Spark's streaming state (update mode): the state holds one
 row per key (user, or user x type x category x month), not ledger rows, and
-needs no watermark because late rows must still count.  The sink merges
-the updated keys into the versioned table.
+needs no watermark because late rows must still count.  The sinks write the
+updated keys only, and never read or copy the ledger.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from ledgerflow.functions.money import money, sum_money, zero_money
 from ledgerflow.operators import ingest, mutations
 from ledgerflow.operators.budgets import status_from_rollup
 from ledgerflow.operators.summaries import month_to_date_from_groups, user_totals
-from ledgerflow.streaming.tables import VersionedTable, stream_table, upsert
+from ledgerflow.streaming.tables import BatchLog, stream_table
 
 MONEY = schema.MONEY
 
@@ -67,12 +67,8 @@ def run_running_totals(spark: SparkSession, root: str, out_dir: str, checkpoint:
         F.coalesce(sum_money(F.when(F.col("type") == "Expense", F.col("amount"))), zero_money())
         .alias("total_expenses"))
     agg = agg.withColumn("net_savings", money(F.col("total_income") - F.col("total_expenses")))
-    table = VersionedTable(spark, f"{out_dir}/totals", TOTALS)
-
-    def sink(batch: DataFrame, batch_id: int):
-        table.write(upsert(table.latest(batch_id), batch, ["user_id"]), batch_id)
-
-    return _run(agg, sink, checkpoint, "update", trigger_once), table
+    table = BatchLog(spark, f"{out_dir}/totals", TOTALS, ["user_id"])
+    return _run(agg, table.write, checkpoint, "update", trigger_once), table
 
 
 # ---- month to date ------------------------------------------------------------------
@@ -90,21 +86,20 @@ def run_month_to_date(spark: SparkSession, root: str, out_dir: str, checkpoint:
     agg = (cur.groupBy("user_id", "type", "category")
            .agg(sum_money("amount").alias("current_spent"), F.count(F.lit(1)).alias("count"),
                 F.max("amount").alias("highest_amount")))
-    groups = VersionedTable(spark, f"{out_dir}/groups", GROUPS)
+    groups = BatchLog(spark, f"{out_dir}/groups", GROUPS, ["user_id", "type", "category"])
     updates = f"{out_dir}/updates"
 
     def sink(batch: DataFrame, batch_id: int):
-        merged = groups.write(upsert(groups.latest(batch_id), batch,
-                                     ["user_id", "type", "category"]), batch_id)
-        touched = batch.select("user_id").distinct()
-        changed = month_to_date_from_groups(merged.join(touched, "user_id", "left_semi"))
+        groups.write(batch, batch_id)
+        touched = groups.read().where(F.col("batch") == batch_id).select("user_id")
+        changed = month_to_date_from_groups(groups.latest(batch_id + 1, touched))
         changed.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
             .parquet(f"{updates}/v={batch_id:012d}")
 
     return _run(agg, sink, checkpoint, "update", trigger_once), groups
 
 
-def month_to_date_result(groups: VersionedTable) -> DataFrame:
+def month_to_date_result(groups: BatchLog) -> DataFrame:
     return month_to_date_from_groups(groups.latest())
 
 
@@ -126,25 +121,23 @@ def run_budget_status(spark: SparkSession, root: str, out_dir: str, checkpoint:
                         F.trunc("date", "month").cast("timestamp_ntz").alias("month"))
            .agg(sum_money("amount").alias("amount"), F.count(F.lit(1)).alias("count"),
                 F.max("amount").alias("highest_amount")))
-    rollup = VersionedTable(spark, f"{out_dir}/rollup", ROLLUP)
-    status = VersionedTable(spark, f"{out_dir}/status", STATUS)
+    rollup = BatchLog(spark, f"{out_dir}/rollup", ROLLUP, ["user_id", "type", "category", "month"])
+    status = BatchLog(spark, f"{out_dir}/status", STATUS, ["user_id", "category"])
     alerts = f"{out_dir}/alerts"
     cols = STATUS.fieldNames()
 
     def sink(batch: DataFrame, batch_id: int):
-        merged = rollup.write(upsert(rollup.latest(batch_id), batch,
-                                     ["user_id", "type", "category", "month"]), batch_id)
-        touched = batch.select("user_id").distinct()
-        fresh = status_from_rollup(merged.join(touched, "user_id", "left_semi"),
-                                   allocation_policy, category_policy, as_of).select(*cols)
-        before = status.latest(batch_id)
-        prev = before.select("user_id", "category", F.col("status").alias("_prev"))
+        rollup.write(batch, batch_id)
+        touched = rollup.read().where(F.col("batch") == batch_id).select("user_id")
+        status.write(status_from_rollup(rollup.latest(batch_id + 1, touched), allocation_policy,
+                                        category_policy, as_of), batch_id)
+        fresh = status.read().where(F.col("batch") == batch_id)
+        prev = status.latest(batch_id, touched).select("user_id", "category", F.col("status").alias("_prev"))
         changed = (fresh.join(prev, ["user_id", "category"], "left")
                    .where(~F.col("status").eqNullSafe(F.col("_prev")))
                    .select(*cols, F.col("_prev").alias("previous_status"),
                            F.lit(batch_id).alias("batch_id")))
         changed.write.mode("overwrite").parquet(f"{alerts}/v={batch_id:012d}")
-        status.write(upsert(before, fresh, ["user_id", "category"]), batch_id)
 
     return _run(agg, sink, checkpoint, "update", trigger_once), status
 
@@ -157,20 +150,25 @@ APPLIED = _struct(("user_id", LongType()), ("uploaded_at", TimestampNTZType()),
                   ("file_id", LongType()))
 
 
+def _import_logs(spark: SparkSession, out_dir: str) -> tuple[BatchLog, BatchLog]:
+    return (BatchLog(spark, f"{out_dir}/imported", IMPORTED),
+            BatchLog(spark, f"{out_dir}/applied", APPLIED, ["user_id"]))
+
+
 def run_csv_import(spark: SparkSession, root: str, out_dir: str, checkpoint: str, as_of,
                    ledger: DataFrame, trigger_once: bool = True, files_per_batch: int = 1):
     """Apply uploads as they arrive with the batch import's replace rules.
 
     A user's rows are replaced by a file only if it is newer (upload time,
     then id) than the file that last replaced them, so the result does not
-    depend on how uploads are split into batches.  Rejected records go to
+    depend on how uploads are split into batches.  A batch writes the rows of
+    its files and which file now stands for each user; :func:`imported_ledger`
+    puts both together with the stored ledger.  Rejected records go to
     ``quarantine``.
     """
     uploads = stream_table(spark, root, "csv_uploads", files_per_batch)
-    start = ledger.withColumn("file_id", F.lit(None).cast("bigint")) \
-        .withColumn("row_num", F.lit(None).cast("bigint"))
-    table = VersionedTable(spark, f"{out_dir}/ledger", IMPORTED, initial=start)
-    applied = VersionedTable(spark, f"{out_dir}/applied", APPLIED)
+    imported, applied = _import_logs(spark, out_dir)
+    stored_ids = ledger.agg(F.max("id")).first()[0] or 0
 
     def sink(batch: DataFrame, batch_id: int):
         batch = batch.select(*schema.CSV_UPLOADS.fieldNames())
@@ -180,27 +178,28 @@ def run_csv_import(spark: SparkSession, root: str, out_dir: str, checkpoint: str
             .write.mode("overwrite").parquet(f"{out_dir}/quarantine/v={batch_id:012d}")
         winners = mutations.latest_valid_files(judged, batch).join(
             batch.select("file_id", "uploaded_at"), "file_id")
-        done = applied.latest(batch_id)
-        newer = (winners.join(done.select("user_id", F.struct("uploaded_at", "file_id")
-                                          .alias("_done")), "user_id", "left")
+        done = applied.latest(batch_id).select(
+            "user_id", F.struct("uploaded_at", "file_id").alias("_done"))
+        newer = (winners.join(done, "user_id", "left")
                  .where(F.col("_done").isNull()
-                        | (F.struct("uploaded_at", "file_id") > F.col("_done"))))
-        files = batch.join(newer.select("file_id"), "file_id", "left_semi")
-        current = table.latest(batch_id)
-        new_ledger = mutations.replace_user_ledger(
-            current.select(*schema.LEDGER_COLUMNS),
-            judged.join(newer.select("file_id"), "file_id", "left_semi"), files,
-            start_id=F.coalesce(current.select(F.max("id")).scalar(), F.lit(0).cast("bigint")))
-        # Rows kept from earlier imports keep their source file and record.
-        origin = current.select("id", F.col("file_id").alias("_f"), F.col("row_num").alias("_r"))
-        new_ledger = (new_ledger.join(origin, "id", "left")
-                      .withColumn("file_id", F.coalesce("file_id", "_f"))
-                      .withColumn("row_num", F.coalesce("row_num", "_r")).drop("_f", "_r"))
-        table.write(new_ledger, batch_id)
-        applied.write(upsert(done, newer.select("user_id", "uploaded_at", "file_id"),
-                             ["user_id"]), batch_id)
-
-    return _run(uploads, sink, checkpoint, "append", trigger_once), table
+                        | (F.struct("uploaded_at", "file_id") > F.col("_done")))
+                 .select(*APPLIED.fieldNames()).checkpoint())
+        start = F.greatest(F.lit(stored_ids), imported.read(batch_id).select(F.max("id")).scalar())
+        imported.write(mutations.imported_rows(judged, newer, start), batch_id)
+        applied.write(newer, batch_id)
+
+    return _run(uploads, sink, checkpoint, "append", trigger_once)
+
+
+def imported_ledger(spark: SparkSession, out_dir: str, ledger: DataFrame) -> DataFrame:
+    """The stored ledger with each uploader's rows replaced by their standing file's."""
+    imported, applied = _import_logs(spark, out_dir)
+    standing = applied.latest()
+    kept = ledger.join(standing, "user_id", "left_anti").select(
+        *schema.LEDGER_COLUMNS, F.lit(None).cast("bigint").alias("file_id"),
+        F.lit(None).cast("bigint").alias("row_num"))
+    new = imported.read().join(standing, ["user_id", "file_id"], "left_semi")
+    return kept.unionByName(new.select(*IMPORTED.fieldNames()))
 
 
 # ---- entry form ----------------------------------------------------------------------------
@@ -208,6 +207,8 @@ def run_csv_import(spark: SparkSession, root: str, out_dir: str, checkpoint: str
 OUTCOMES = _struct(("seq", LongType()), ("user_id", LongType()), ("reject_code", StringType()),
                    ("id", LongType()), ("total_income", MONEY), ("total_expenses", MONEY),
                    ("net_savings", MONEY))
+#: The totals' batch that holds the stored ledger, before any batch of the stream.
+STORED = -1
 USER_TOTALS = _struct(("user_id", LongType()), ("total_income", MONEY),
                       ("total_expenses", MONEY))
 
@@ -216,30 +217,29 @@ def run_manual_entries(spark: SparkSession, root: str, out_dir: str, checkpoint:
                        ledger: DataFrame, trigger_once: bool = True, files_per_batch: int = 1):
     """Validate and append submissions as they arrive, exactly once.
 
-    Per-user running totals are state kept in a versioned table; each batch
-    adds its accepted entries in ``seq`` order on top of the previous state.
+    Each batch writes its accepted rows (``appended``), the outcome of every
+    submission and the new totals of its users.  The stored ledger is summed
+    once, before the first batch.
     """
     entries = stream_table(spark, root, "manual_entries", files_per_batch)
-    table = VersionedTable(spark, f"{out_dir}/ledger", schema.LEDGER, initial=ledger)
-    totals = VersionedTable(spark, f"{out_dir}/user_totals", USER_TOTALS,
-                            initial=user_totals(ledger))
-    outcomes_dir = f"{out_dir}/outcomes"
+    appended = BatchLog(spark, f"{out_dir}/appended", schema.LEDGER)
+    totals = BatchLog(spark, f"{out_dir}/user_totals", USER_TOTALS, ["user_id"])
+    outcomes = BatchLog(spark, f"{out_dir}/outcomes", OUTCOMES)
+    if not totals.holds(STORED):
+        totals.write(user_totals(ledger), STORED)
+    stored_ids = ledger.agg(F.max("id")).first()[0] or 0
 
     def sink(batch: DataFrame, batch_id: int):
         validated = ingest.validate_entries(batch).checkpoint()
-        current = table.latest(batch_id)
-        base = totals.latest(batch_id)
-        start = F.coalesce(current.select(F.max("id")).scalar(), F.lit(0).cast("bigint"))
-        outcomes, rows = mutations.append_entries(current, validated, base, start)
-        outcomes = outcomes.checkpoint()
-        outcomes.write.mode("overwrite").parquet(f"{outcomes_dir}/v={batch_id:012d}")
-        ok = outcomes.where(F.col("reject_code").isNull())
+        start = F.greatest(F.lit(stored_ids), appended.read(batch_id).select(F.max("id")).scalar())
+        base = totals.latest(batch_id, validated.select("user_id"))
+        told, rows = mutations.append_entries(ledger, validated, base, start)
+        appended.write(rows, batch_id)
+        outcomes.write(told, batch_id)
+        ok = outcomes.read().where((F.col("batch") == batch_id) & F.col("reject_code").isNull())
         last = (ok.groupBy("user_id").agg(F.max_by(F.struct("total_income", "total_expenses"),
                                                    "seq").alias("_t"))
                 .select("user_id", "_t.total_income", "_t.total_expenses"))
-        table.write(current.unionByName(rows.join(ok.select("id"), "id", "left_semi")
-                                        .select(*schema.LEDGER_COLUMNS)), batch_id)
-        totals.write(upsert(base, last, ["user_id"]), batch_id)
-
-    return _run(entries, sink, checkpoint, "append", trigger_once), outcomes_dir
+        totals.write(last, batch_id)
 
+    return _run(entries, sink, checkpoint, "append", trigger_once), outcomes

@@ -1,15 +1,17 @@
-"""Stream sources over stored tables, and versioned tables for exactly-once sinks.
+"""Stream sources over stored tables, and logs of what each micro-batch changed.
 
-A ``foreachBatch`` sink writes each micro-batch's result as a new version
-folder named after the batch id.  Spark replays an unfinished batch with the
-same id after a restart, so the replay overwrites the same version and the
-sink is idempotent; readers take the newest version whose write committed.
+A ``foreachBatch`` sink writes only the rows that its batch adds or changes,
+as one partition of a Parquet table named after the batch id.  Spark replays
+an unfinished batch with the same id after a restart, so the replay overwrites
+the same partition and every batch counts exactly once.  Readers take each
+key's newest row.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerflow import schema
 
@@ -37,46 +39,42 @@ def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int
     return reader.parquet(path)
 
 
-class VersionedTable:
-    """A table stored as ``path/v=<batch id>`` folders, one per committed batch."""
+def newest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the row of the latest ``batch``; NULL keys are keys like any other."""
+    values = [c for c in rows.columns if c not in (*keys, "batch")]
+    last = F.max_by(F.struct(*values), "batch").alias("_last")
+    return rows.groupBy(*keys).agg(last).select(*keys, "_last.*")
+
+
+class BatchLog:
+    """A Parquet table with one partition of added or changed rows per batch."""
 
     def __init__(self, spark: SparkSession, path: str, table_schema: StructType,
-                 initial: DataFrame | None = None):
+                 keys: list[str] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = table_schema
-        self.initial = initial
-
-    def _versions(self) -> list[int]:
-        fs, p = _fs(self.spark, self.path)
-        if not fs.exists(p):
-            return []
-        out = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if name.startswith("v=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def latest(self, before: int | None = None) -> DataFrame:
-        """Newest committed version below ``before`` (the initial table if none)."""
-        versions = [v for v in self._versions() if before is None or v < before]
-        if versions:
-            return self.spark.read.schema(self.schema).parquet(self._dir(versions[-1]))
-        if self.initial is not None:
-            return self.initial
-        return self.spark.createDataFrame([], self.schema)
-
-    def _dir(self, version: int) -> str:
-        return f"{self.path}/v={version:012d}"
-
-    def write(self, df: DataFrame, version: int) -> DataFrame:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._dir(version))
-        return self.spark.read.schema(self.schema).parquet(self._dir(version))
-
-
-def upsert(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``updates`` replace rows of ``current`` with equal ``keys`` (NULL = NULL)."""
-    cond = [current[k].eqNullSafe(updates[k]) for k in keys]
-    kept = current.join(updates.select(*keys), cond, "left_anti")
-    return kept.unionByName(updates.select(*current.columns))
+        self.keys = keys
+        fs, p = _fs(spark, self.path)
+        fs.mkdirs(p)
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        rows.select(*self.schema.fieldNames()).write.mode("overwrite") \
+            .parquet(f"{self.path}/batch={batch}")
+
+    def holds(self, batch: int) -> bool:
+        fs, p = _fs(self.spark, f"{self.path}/batch={batch}/_SUCCESS")
+        return fs.exists(p)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """All rows with their ``batch``, or those of the batches before one."""
+        full = StructType([*self.schema.fields, StructField("batch", LongType())])
+        rows = self.spark.read.schema(full).parquet(self.path)
+        return rows if before is None else rows.where(F.col("batch") < before)
+
+    def latest(self, before: int | None = None, of: DataFrame | None = None) -> DataFrame:
+        """Each key's newest row; ``of`` limits them to its values of ``user_id``."""
+        rows = self.read(before)
+        if of is not None:
+            rows = rows.join(of, "user_id", "left_semi")
+        return newest(rows, self.keys).select(*self.schema.fieldNames())

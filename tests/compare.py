@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ["ledger", "app_users", "csv_uploads", "manual_entries", "signups", "delete_requests",
           "category_thresholds", "allocation_policy", "category_policy", "classify_requests",
-          "estimate_requests"]
+          "estimate_requests", "edit_requests", "ledger_bills"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

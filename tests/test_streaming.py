@@ -94,10 +94,8 @@ def test_csv_import_stream(spark, root, workdir):
     out, ck = os.path.join(workdir, "out"), os.path.join(workdir, "ck")
     src = data_dir()
     ledger = read_table(spark, src, "ledger")
-    holder = {}
-    run_in_two_goes(pieces, lambda: holder.update(
-        t=jobs.run_csv_import(spark, root, out, ck, AS_OF, ledger)[1]))
-    got = holder["t"].latest()
+    run_in_two_goes(pieces, lambda: jobs.run_csv_import(spark, root, out, ck, AS_OF, ledger))
+    got = jobs.imported_ledger(spark, out, ledger)
     want = batch_jobs.run_csv_import(read_table(spark, src, "csv_uploads"), ledger,
                                      os.path.join(workdir, "batch"), AS_OF)["ledger"]
     same_rows(got, want.drop("id"))
@@ -114,7 +112,7 @@ def test_manual_entry_stream(spark, root, workdir):
     holder = {}
     run_in_two_goes(pieces, lambda: holder.update(
         o=jobs.run_manual_entries(spark, root, out, ck, ledger)[1]))
-    got = spark.read.schema(jobs.OUTCOMES).parquet(holder["o"])
+    got = holder["o"].read()
     validated = ingest.validate_entries(read_table(spark, src, "manual_entries"))
     want, _ = mutations.append_entries(ledger, validated)
     same_rows(got, want.drop("id"))
@@ -123,3 +121,6 @@ def test_manual_entry_stream(spark, root, workdir):
     assert all(i is None for _, i, code in rows if code is not None)
     assert ids == sorted(ids) and len(set(ids)) == len(ids)
     assert ids[0] > ledger.agg(F.max("id")).first()[0]
+    # Batches hold the rows they add, never a copy of the ledger.
+    appended = spark.read.parquet(os.path.join(out, "appended"))
+    assert sorted(r.id for r in appended.select("id").collect()) == ids
