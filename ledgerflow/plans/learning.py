@@ -50,29 +50,22 @@ def _materialised_training(spark, root, users):
     return materialize(_training(spark, root, users), "training-set")
 
 
-def _terms_and_vocabulary(tr: DataFrame):
-    # Notes are tokenised once; the vocabulary and the weights both read the terms.
-    terms = materialize(features.note_terms(tr), "note-terms")
-    return terms, materialize(features.fit_vocabulary(tr, terms=terms), "vocabulary")
-
-
 def note_tfidf(spark: SparkSession, root: str, users=None) -> DataFrame:
     tr = _materialised_training(spark, root, users)
-    terms, vocab = _terms_and_vocabulary(tr)
-    return features.tfidf_weights(tr, vocab, terms).select("id", "term", "weight")
+    return features.tfidf_weights(tr, features.fit_vocabulary(tr)).select("id", "term", "weight")
 
 
 def feature_vectors(spark: SparkSession, root: str, users=None) -> DataFrame:
     tr = _materialised_training(spark, root, users)
-    terms, vocab = _terms_and_vocabulary(tr)
-    return features.feature_vectors(tr, vocab, features.label_codes(tr), terms)
+    codes = materialize(features.label_codes(tr), "label-codes")
+    return features.feature_vectors(tr, features.fit_vocabulary(tr), codes)
 
 
 def _fitted_inputs(spark, root, users):
-    tr = _training(spark, root, users).checkpoint()
-    codes = features.label_codes(tr).checkpoint()
-    terms, vocab = _terms_and_vocabulary(tr)
-    vectors = features.feature_vectors(tr, vocab, codes, terms).checkpoint()
+    tr = _materialised_training(spark, root, users)
+    codes = materialize(features.label_codes(tr), "label-codes")
+    vocab = materialize(features.fit_vocabulary(tr), "vocabulary")
+    vectors = materialize(features.feature_vectors(tr, vocab, codes), "feature-vectors")
     return tr, codes, vocab, vectors
 
 

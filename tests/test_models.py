@@ -86,6 +86,50 @@ def test_note_tfidf_matches_brute_force(spark):
     assert all(math.isclose(got[k], want[k], rel_tol=1e-9) for k in want)
 
 
+def test_vectors_match_brute_force_without_shuffling_rows(spark):
+    root = data_dir()
+    weights = defaultdict(dict)
+    for (i, term), w in _brute_tfidf(root).items():
+        weights[i][term] = w
+    rows = {r["id"]: r for r in pq.read_table(f"{root}/ledger.parquet").to_pylist()
+            if r["type"] == "Expense" and r["date"] is not None}
+    terms = sorted({t for w in weights.values() for t in w})
+    codes = [{v: i for i, v in enumerate(sorted({r[c] or empty for r in rows.values()}))}
+             for c, empty in (("mode", "manual"), ("subcategory", ""))]
+    df = learning.feature_vectors(spark, root)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "SortMergeJoin" not in plan
+    got = {r.id: r.features for r in df.collect()}
+    assert set(got) == set(rows)
+    for i, r in rows.items():
+        d = r["date"]
+        want = [weights[i].get(t, 0.0) for t in terms] + [
+            float(r["amount"]), codes[0][r["mode"] or "manual"], codes[1][r["subcategory"] or ""],
+            d.month, d.isoweekday() % 7, d.hour]
+        assert got[i] == pytest.approx(want, rel=1e-9)
+
+
+def test_scoring_estimates_an_amount_only_where_none_was_given(spark):
+    root = data_dir("sf0.001")
+    asked = {r["request_id"]: r for r in pq.read_table(f"{root}/classify_requests.parquet").to_pylist()}
+    trained = {r.category for r in learning.training_set(spark, root).select("category").distinct().collect()}
+    got = learning.category_scoring(spark, root).collect()
+    assert sorted(r.request_id for r in got) == sorted(asked)
+    for r in got:
+        text = (asked[r.request_id]["amount"] or "").strip()
+        number = float(text) if re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", text) else 0
+        assert r.predicted_category in trained
+        assert (r.predicted_amount is not None) == (number == 0)
+
+
+def test_models_of_some_users_stay_apart(spark):
+    root = data_dir("sf0.001")
+    folders = {learning.model_dir(spark, root, u) for u in (
+        None, [1], [1, 2], spark.createDataFrame([(1,)], "user_id long"))}
+    assert len(folders) == 4
+    assert learning.model_dir(spark, root, [2, 1]) == learning.model_dir(spark, root, [1, 2])
+
+
 def test_planted_regression_and_singular_hour(spark):
     rows, rows0 = [], []
     k = 0
