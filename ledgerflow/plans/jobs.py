@@ -25,6 +25,7 @@ from ledgerflow.operators.budgets import category_thresholds_calc
 from ledgerflow.operators.filters import filter_transactions
 from ledgerflow.operators.rankings import breakdown_with_top
 from ledgerflow.session import new_run_dir
+from ledgerflow.sources.csv_folder import read_user_files
 from ledgerflow.sources.csv_uploads import parse_uploads
 from ledgerflow.sources.tables import read_table
 
@@ -63,6 +64,22 @@ def csv_import(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     return out["ledger"]
 
 
+def run_csv_folder_import(folder: str, ledger: DataFrame, out_dir: str, as_of=AS_OF
+                          ) -> dict[str, DataFrame]:
+    """Import a folder of users' files; those of other kinds, or without ids, are skipped.
+
+    The folder tells no upload time, so a user's files apply in the order of their ids.
+    """
+    files = _save(read_user_files(ledger.sparkSession, folder), f"{out_dir}/files")
+    named = F.col("file_id").isNotNull() & F.col("user_id").isNotNull()
+    uploads = files.where(named & (F.col("kind") == "csv")).select(
+        "file_id", "user_id", F.lit(None).cast("timestamp_ntz").alias("uploaded_at"), "content")
+    reason = F.when(F.col("kind") != "csv", "not_csv").when(~named, "no_ids").alias("reason")
+    skipped = files.select("path", reason).where(F.col("reason").isNotNull())
+    return {"skipped_files": _save(skipped, f"{out_dir}/skipped_files"),
+            **run_csv_import(uploads, ledger, out_dir, as_of)}
+
+
 # ---- entry form ---------------------------------------------------------------------
 
 
