@@ -1,16 +1,16 @@
 """Log probability of texts under models learned from the corpus.
 
-The main model is prediction by partial matching over bytes: a trie of contexts
-of up to three bytes, each with the bytes that followed it.  The longest known
-context predicts the next byte; for a byte it has not seen, it gives an escape
+The main model is prediction by partial matching over bytes: contexts of up to
+five bytes, each with the bytes that followed it.  The longest known context
+predicts the next byte; for a byte it has not seen, it gives an escape
 probability, estimated from its number of distinct followers, and the next
 shorter context decides among the bytes that are not excluded by then.
 
 Beside it stands a unigram model over words.  Both count every training text
-whole.  The trie keeps contexts that make up a certain share of all positions,
-and words of a certain share of all tokens are looked up in the task that reads
-the text; both tables are thereby bounded however large the corpus.  All rarer
-words are looked up by a join.
+whole and keep every count, so they grow with the corpus.  What makes up a
+certain share of the corpus is looked up in the task that reads the text, in
+tables that are thereby bounded; everything rarer is looked up by a join.  The
+scores do not depend on where that line is drawn.
 """
 
 from __future__ import annotations
@@ -20,32 +20,36 @@ from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.common import prepare_workers, whole_text
 from ledgerflow.session import materialize
 
-ORDERS = 3
-#: A context of two or three bytes is kept from this share of all positions on: at most 32,768 of each length.
-CONTEXT_SHARE = 2.0**-15
+ORDERS = 5
+#: Bytes with their context from this share of all positions on are looked up without a join: at most 2,097,152.
+GRAM_SHARE = 2.0**-21
 #: Words from this share of all tokens on are looked up without a join: at most 1,048,576.
 WORD_SHARE = 2.0**-20
 END = b""  # stands for the end of a text; no word is empty
 PAD = b"\0" * ORDERS
 TASK_WORDS = 500_000
-TASK_BYTES = 16_000_000
+TASK_BYTES = 8_000_000
 
 
 def byte_grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte and text end with its three predecessors, as 32-bit codes, and each text's first position.
+    """Every byte and text end with its ``ORDERS`` predecessors, as integers, and each text's first position.
 
-    A text begins after three zero bytes and ends with one.
+    A text begins after ``ORDERS`` zero bytes and ends with one.
     """
-    raw = np.frombuffer(PAD + PAD.join(texts) + PAD, np.uint8).astype(np.uint32)
-    codes = raw[:-3] << 24 | raw[1:-2] << 16 | raw[2:-1] << 8 | raw[3:]
+    raw = np.frombuffer(PAD + PAD.join(texts) + PAD, np.uint8)
+    codes = np.zeros(len(raw) - ORDERS, np.int64)
+    for place in range(ORDERS + 1):
+        codes <<= 8
+        codes |= raw[place:place + len(codes)]
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     starts = np.cumsum(sizes + ORDERS) - sizes - ORDERS
     counted = np.ones(len(codes), bool)
@@ -55,106 +59,75 @@ def byte_grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return codes[counted], np.cumsum(sizes + 1) - sizes - 1
 
 
-def _count_grams(texts: list[bytes]) -> pa.RecordBatch:
+def _count_grams(texts: list[bytes], learned: bool) -> pa.RecordBatch:
     codes = np.sort(byte_grams(texts)[0])
     first = np.flatnonzero(np.concatenate(([True], codes[1:] != codes[:-1])))
     counts = np.diff(np.append(first, len(codes)))
-    return _counted(None, codes[first], counts)
+    return _counted(None, codes[first], counts, counts if learned else np.zeros_like(counts))
 
 
-def _counted(words, grams, counts) -> pa.RecordBatch:
-    size = len(counts)
+def _counted(words, grams, found, learned) -> pa.RecordBatch:
+    size = len(found)
     return pa.RecordBatch.from_arrays(
         [pa.nulls(size, pa.binary()) if words is None else pa.array(words, pa.binary()),
-         pa.nulls(size, pa.int64()) if grams is None else pa.array(grams.astype(np.int64)),
-         pa.array(counts, pa.int64())], ["word", "gram", "n"])
+         pa.nulls(size, pa.int64()) if grams is None else pa.array(grams),
+         pa.array(found, pa.int64()), pa.array(learned, pa.int64())], ["word", "gram", "found", "n"])
 
 
 def _count_corpus(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    words, texts, size = Counter(), [], 0
+    """Words of the training texts, and bytes with their contexts of all texts: ``n`` counts training only."""
+    words, texts, size = Counter(), {True: [], False: []}, 0
     for batch in batches:
-        for text in batch.column(0).to_pylist():
-            words.update(text.lower().split())
-            words[END] += 1
-            texts.append(text)
+        for text, learned in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            if learned:
+                words.update(text.lower().split())
+                words[END] += 1
+            texts[learned].append(text)
             size += len(text)
             if size > TASK_BYTES:
-                yield _count_grams(texts)
-                texts, size = [], 0
+                yield from (_count_grams(some, kind) for kind, some in texts.items() if some)
+                texts, size = {True: [], False: []}, 0
             if len(words) > TASK_WORDS:
-                yield _counted(list(words), None, list(words.values()))
+                yield _counted(list(words), None, list(words.values()), list(words.values()))
                 words.clear()
-    if texts:
-        yield _count_grams(texts)
+    yield from (_count_grams(some, kind) for kind, some in texts.items() if some)
     if words:
-        yield _counted(list(words), None, list(words.values()))
-
-
-class ByteModel:
-    """The trie of contexts as a table of log probabilities; lives in one Python worker."""
-
-    def __init__(self, grams: list[tuple[np.ndarray, np.ndarray]]):
-        """``grams``: for contexts of 0, 1, 2 and 3 bytes, codes of context and next byte, and their counts."""
-        lower = np.full((1, 256), 1 / 256)
-        tables, self.row = [], None
-        for order, (codes, counts) in enumerate(grams):
-            contexts, place = np.unique(codes >> 8, return_inverse=True)
-            seen = np.zeros((len(contexts), 256))
-            seen[place, codes & 255] = counts
-            if order <= 1:
-                known = np.zeros((256**order, 256))
-                known[contexts] = seen
-                tables = [predict(known, np.repeat(lower, len(known), axis=0))]
-                lower = tables[0]
-                continue
-            if self.row is None:
-                self.row = np.tile(np.arange(256, dtype=np.int32), 256 ** (ORDERS - 1))
-            start = sum(map(len, tables))
-            shorter = np.concatenate(tables)[self.row[contexts & (256 ** (order - 1) - 1)]]
-            tables.append(predict(seen, shorter))
-            rows = np.arange(start, start + len(contexts), dtype=np.int32)
-            if order < ORDERS:
-                self.row.reshape(-1, 256**order)[:, contexts] = rows
-            else:
-                self.row[contexts] = rows
-        self.log10 = np.log10(np.concatenate(tables)).astype(np.float32)
-
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        codes, starts = byte_grams(texts)
-        return np.add.reduceat(self.log10[self.row[codes >> 8], codes & 255], starts, dtype=np.float64)
-
-
-def predict(seen: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Next-byte probabilities of contexts, given their counts and those of their shorter contexts.
-
-    Followers share what is left by the escape; other bytes share the escape as
-    the shorter context has them once the followers are excluded.
-    """
-    total, distinct = seen.sum(axis=1, keepdims=True), (seen > 0).sum(axis=1, keepdims=True)
-    escape = np.where(total > 0, distinct / np.maximum(total + distinct, 1), 1.0)
-    open_ = np.where(seen > 0, 0.0, shorter)
-    left = open_.sum(axis=1, keepdims=True)
-    escape = np.where(left > 0, escape, 0.0)
-    return np.where(seen > 0, (1 - escape) * seen / np.maximum(total, 1), escape * open_ / np.where(left > 0, left, 1.0))
+        yield _counted(list(words), None, list(words.values()), list(words.values()))
 
 
-def _kept_grams(grams: DataFrame, positions: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Counts by context length, of the contexts that the trie keeps."""
-    kept = []
-    for order in range(ORDERS + 1):
-        codes = grams.groupBy((F.col("gram") % 256 ** (order + 1)).alias("code")).agg(F.sum("n").alias("n"))
-        if order > 1:
-            context = F.floor(F.col("code") / 256).alias("context")
-            often = (codes.groupBy(context).agg(F.sum("n").alias("all"))
-                     .where(F.col("all") >= positions * CONTEXT_SHARE).select("context"))
-            codes = codes.withColumn("context", context).join(often, "context").select("code", "n")
-        table = codes.toArrow()
-        order_ = np.argsort(found := table["code"].to_numpy())
-        kept.append((found[order_], table["n"].to_numpy()[order_]))
-    return kept
+def gram_chances(grams: DataFrame) -> DataFrame:
+    """``grams`` with ``chance``, the probability of the last byte of ``gram`` after the ``ORDERS`` before it.
 
+    ``n`` is how often training holds the gram; 0 for those that are only asked for.
 
-_models: dict[int, tuple[ByteModel, dict[bytes, int], np.ndarray]] = {}
+    Followers of a context share what is left by the escape; other bytes share
+    the escape as the shorter context has them once the followers are excluded.
+    """
+    levels = [grams]
+    for length in range(ORDERS, 0, -1):
+        levels.append(materialize(levels[-1].groupBy((F.col("gram") % 256**length).alias("gram"))
+                                  .agg(F.sum("n").alias("n")), "byte-counts"))
+    known = None
+    for length, level in enumerate(reversed(levels)):
+        if known is None:
+            level = level.withColumn("shorter", F.lit(1 / 256))
+        else:
+            level = (level.withColumn("suffix", F.col("gram") % 256**length)
+                     .join(known.select(F.col("gram").alias("suffix"), F.col("chance").alias("shorter")), "suffix"))
+        context, seen = Window.partitionBy("context"), F.col("n") > 0
+        level = (level.withColumn("context", F.shiftright("gram", 8))
+                 .withColumn("total", F.sum("n").over(context))
+                 .withColumn("distinct", F.sum(seen.cast("long")).over(context))
+                 .withColumn("excluded", F.sum(F.when(seen, F.col("shorter"))).over(context)))
+        escapes = F.when(F.col("distinct") < 256, F.col("distinct")).otherwise(0)
+        known = level.withColumn("chance", (
+            F.when(seen, F.col("n") / (F.col("total") + escapes))
+            .when(F.col("total") > 0, escapes / (F.col("total") + escapes) * F.col("shorter") / (1 - F.col("excluded")))
+            .otherwise(F.col("shorter"))))
+    return known.select(*grams.columns, "chance")
+
+
+_models: dict[int, tuple[pd.Index, np.ndarray, dict[bytes, int], np.ndarray]] = {}
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -169,23 +142,28 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     """
     prepare_workers(docs.sparkSession)
     text = whole_text(text_col).cast("binary").alias("text")
-    counted = docs.where(training).select(text).mapInArrow(_count_corpus, "word binary, gram long, n long")
-    counts = materialize(counted.groupBy("word", "gram").agg(F.sum("n").alias("n")), "corpus-counts")
+    counted = docs.select(text, F.coalesce(training, F.lit(False)).alias("learned")).mapInArrow(
+        _count_corpus, "word binary, gram long, found long, n long")
+    counts = materialize(counted.groupBy("word", "gram").agg(F.sum("found").alias("found"), F.sum("n").alias("n")),
+                         "corpus-counts")
     words = counts.where("word IS NOT NULL").select("word", "n")
-    grams = counts.where("gram IS NOT NULL").select("gram", "n")
+    grams = materialize(gram_chances(counts.where("gram IS NOT NULL").select("gram", "found", "n"))
+                        .select("gram", "found", F.log10("chance").alias("chance")), "byte-chances")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("word")).first()
-    positions = grams.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    positions = grams.agg(F.coalesce(F.sum("found"), F.lit(0))).first()[0]
     frequent = words.where(F.col("n") >= total * WORD_SHARE).toArrow()
+    common = grams.where(F.col("found") >= positions * GRAM_SHARE).select("gram", "chance").toArrow()
     shared = docs.sparkSession.sparkContext.broadcast(
-        (_kept_grams(grams, positions), frequent["word"].to_pylist(), frequent["n"].to_numpy()))
+        (common["gram"].to_numpy(), common["chance"].to_numpy(), frequent["word"].to_pylist(), frequent["n"].to_numpy()))
     key = hash((id(shared), total, distinct, positions))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if key not in _models:
-            kept, names, n = shared.value
+            codes, chances, names, n = shared.value
             _models.clear()
-            _models[key] = ByteModel(kept), dict(zip(names, range(len(names)))), np.append(np.log10(n + 0.5), 0.0)
-        model, place, weight = _models[key]
+            _models[key] = (pd.Index(codes), np.append(chances, 0.0),
+                            dict(zip(names, range(len(names)))), np.append(np.log10(n + 0.5), 0.0))
+        known, chance, place, weight = _models[key]
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             if not batch.num_rows:
@@ -198,27 +176,39 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
             found = np.fromiter(map(place.get, flat, repeat(-1)), np.int64, len(flat))
             rows = np.arange(row, row + len(texts))
             row += len(texts)
+            codes, firsts = byte_grams(texts)
+            at = known.get_indexer(codes)
             yield _scored(rows, batch.column(0), sizes, np.add.reduceat((found >= 0).astype(np.int64), starts),
-                          np.add.reduceat(weight[found], starts), model.score(texts), None)
+                          np.add.reduceat(weight[found], starts), np.add.reduceat(chance[at], firsts), None, None)
             rare = np.flatnonzero(found < 0)
-            yield _scored(np.repeat(rows, sizes)[rare], pa.nulls(len(rare), batch.column(0).type), None, None, None, None, [flat[i] for i in rare])
+            yield _scored(np.repeat(rows, sizes)[rare], pa.nulls(len(rare), batch.column(0).type),
+                          None, None, None, None, [flat[i] for i in rare], None)
+            rare = np.flatnonzero(at < 0)
+            yield _scored(rows[np.searchsorted(firsts, rare, "right") - 1], pa.nulls(len(rare), batch.column(0).type),
+                          None, None, None, None, None, codes[rare])
 
-    fields = f"row long, doc_id {docs.schema[id_col].dataType.simpleString()}, n_tokens long, known long, base double, score double, word binary"
+    fields = f"row long, doc_id {docs.schema[id_col].dataType.simpleString()}, n_tokens long, known long, base double, score double, word binary, gram long"
     scored = materialize(docs.select(F.col(id_col).alias("doc_id"), text).mapInArrow(score, fields), "scored-texts")
     unseen = float(np.log10(0.5))
-    rare = (scored.where("word IS NOT NULL").select("row", "word").join(words, "word", "left")
-            .groupBy("row").agg(F.count("n").alias("more_known"),
-                                F.sum(F.coalesce(F.log10(F.col("n") + 0.5), F.lit(unseen))).alias("more")))
+    rare_words = (scored.where("word IS NOT NULL").select("row", "word").join(words, "word", "left").select(
+        "row", F.col("n").isNotNull().cast("long").alias("known"),
+        F.coalesce(F.log10(F.col("n") + 0.5), F.lit(unseen)).alias("base"), F.lit(0.0).alias("score")))
+    rare_grams = (scored.where("gram IS NOT NULL").select("row", "gram").join(grams, "gram").select(
+        "row", F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"), F.col("chance").alias("score")))
+    rare = rare_words.union(rare_grams).groupBy("row").agg(
+        F.sum("known").alias("more_known"), F.sum("base").alias("more_base"), F.sum("score").alias("more_score"))
     share = float(np.log10(total + 0.5 * (distinct + 1)))
-    return (scored.where("word IS NULL").join(rare, "row", "left").select(
+    return (scored.where("n_tokens IS NOT NULL").join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more", F.lit(0.0)) - F.col("n_tokens") * share).alias("base_score"), "score"))
+        (F.col("base") + F.coalesce("more_base", F.lit(0.0)) - F.col("n_tokens") * share).alias("base_score"),
+        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score")))
 
 
-def _scored(rows, ids, tokens, known, base, score, words) -> pa.RecordBatch:
+def _scored(rows, ids, tokens, known, base, score, words, grams) -> pa.RecordBatch:
     size = len(rows)
     filled = [pa.nulls(size, kind) if values is None else pa.array(values, kind) for values, kind in (
-        (tokens, pa.int64()), (known, pa.int64()), (base, pa.float64()), (score, pa.float64()), (words, pa.binary()))]
+        (tokens, pa.int64()), (known, pa.int64()), (base, pa.float64()), (score, pa.float64()), (words, pa.binary()),
+        (grams, pa.int64()))]
     return pa.RecordBatch.from_arrays([pa.array(rows), ids, *filled],
-                                      ["row", "doc_id", "n_tokens", "known", "base", "score", "word"])
+                                      ["row", "doc_id", "n_tokens", "known", "base", "score", "word", "gram"])

@@ -19,20 +19,18 @@ def tokens(text):
     return [w for w in folded.split(" ") if w] + [None]
 
 
-def plain_byte_score(training, text, kept):
+def plain_byte_score(training, text, orders=lm_scoring.ORDERS):
     """Prediction by partial matching, one byte at a time."""
-    counts = [Counter() for _ in range(4)]
+    counts = [Counter() for _ in range(orders + 1)]
     for t in training:
-        raw = b"\0\0\0" + t + b"\0"
-        for i in range(3, len(raw)):
-            for order in range(4):
+        raw = b"\0" * orders + t + b"\0"
+        for i in range(orders, len(raw)):
+            for order in range(orders + 1):
                 counts[order][raw[i - order:i], raw[i]] += 1
-    positions = sum(counts[0].values())
     followers = {}
-    for order in range(4):
+    for order in range(orders + 1):
         for (context, byte), n in counts[order].items():
             followers.setdefault(context, {})[byte] = n
-    followers = {c: f for c, f in followers.items() if len(c) < 2 or sum(f.values()) >= positions * kept}
 
     @cache
     def chance(context, byte):
@@ -46,27 +44,39 @@ def plain_byte_score(training, text, kept):
         other = (lambda b: 1 / 256) if lower is None else (lambda b: chance(lower, b))
         return (distinct / (total + distinct) if total else 1) * other(byte) / sum(other(b) for b in range(256) if b not in seen)
 
-    raw = b"\0\0\0" + text + b"\0"
-    return sum(math.log10(chance(raw[i - 3:i], raw[i])) for i in range(3, len(raw)))
+    raw = b"\0" * orders + text + b"\0"
+    return sum(math.log10(chance(raw[i - orders:i], raw[i])) for i in range(orders, len(raw)))
 
 
-@pytest.mark.parametrize("kept", [2.0**-15, 0.05])
-def test_byte_scores_equal_plain_prediction(spark, monkeypatch, kept):
-    monkeypatch.setattr(lm_scoring, "CONTEXT_SHARE", kept)
+@pytest.mark.parametrize("share", [2.0**-21, 0.05, 2.0])
+def test_byte_scores_equal_plain_prediction(spark, monkeypatch, share):
+    monkeypatch.setattr(lm_scoring, "GRAM_SHARE", share)
     texts = ["abracadabra", "abra é", None, "", "cadabra\x00", "a b", "zz top", "abra"]
     docs = spark.createDataFrame([(i, t, 0.0) for i, t in enumerate(texts)], "doc_id long, text string, score double")
     rows = {r.doc_id: r.score for r in lm_scoring.score_texts(docs, F.col("doc_id") < 5).collect()}
     training = [(t or "").encode() for t in texts[:5]]
     for i, t in enumerate(texts):
-        assert rows[i] == pytest.approx(plain_byte_score(training, (t or "").encode(), kept), rel=1e-5), t
+        assert rows[i] == pytest.approx(plain_byte_score(training, (t or "").encode()), rel=1e-9), t
 
 
-def test_chances_of_every_context_sum_to_one():
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    texts = ["lorem ipsum " * 20_000, "ọjọ́ dára", "ọjọ́"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r.score for r in lm_scoring.score_texts(docs, F.col("doc_id") < 2).collect()}
+    training = [t.encode() for t in texts[:2]]
+    assert rows[2] == pytest.approx(plain_byte_score(training, texts[2].encode()), rel=1e-9)
+    assert rows[2] > -10
+
+
+def test_chances_of_every_context_sum_to_one(spark):
     random = np.random.default_rng(2)
+    contexts = [b"abcde", b"xbcde", b"xycde", b"vwxye", b"vwxyz"]
     seen = random.integers(0, 3, (5, 256)) * (random.random((5, 256)) < 0.1)
-    seen[0] = 0
-    shorter = random.dirichlet(np.ones(256), 5)
-    assert lm_scoring.predict(seen, shorter).sum(axis=1) == pytest.approx(np.ones(5))
+    seen[0], seen[1] = 0, 1
+    rows = [(int.from_bytes(c + bytes([b])), int(seen[i, b])) for i, c in enumerate(contexts) for b in range(256)]
+    chances = lm_scoring.gram_chances(spark.createDataFrame(rows, "gram long, n long"))
+    sums = chances.groupBy(F.shiftright("gram", 8)).agg(F.sum("chance").alias("sum")).collect()
+    assert [r["sum"] for r in sums] == pytest.approx([1.0] * 5)
 
 
 @pytest.mark.parametrize("share", [2.0**-20, 0.001])
