@@ -29,10 +29,19 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near copies."""
-    groups = simhash_dedup.simhash_components(docs, SHINGLE_WORDS, NEAR_BITS)
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near copies: of those with the smallest id, the first.
+
+    Rows are told apart by a number of their own, because ids can be missing,
+    repeated or shared by different texts.
+    """
+    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = materialize(simhash_dedup.simhash_components(numbered, SHINGLE_WORDS, NEAR_BITS, id_col="_row").select(
+        F.col("doc_id").alias("_row"), "component_id"), "near-copies")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = (groups.join(numbered.select("_row", "doc_id"), "_row").groupBy("component_id")
+            .agg(first.alias("first")).select("first._row"))
+    copies = groups.join(kept, "_row", "left_anti").select("_row")
+    return numbered.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -21,6 +21,15 @@ def test_stages_keep_columns_and_good_documents(spark, sf001):
     assert clean.schema == docs.schema and clean.count() == docs.count()
 
 
+def test_one_row_of_near_copies_stays_whatever_the_ids(spark, sf001):
+    one, two, three = (f"{word} " * 9 + word[::-1] for word in ("harbour", "violin", "glacier"))
+    rows = [(5, one), (5, one), (7, one), (None, two), (None, two), (7, three), (None, three + " "), (9, "")]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars int")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, sf001).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == sorted([(one, 5), (two, None), (three, 7), ("", 9)])
+
+
 def test_run_encodes_what_the_mix_takes(spark, sf001):
     rows = corpus_pipeline.run(spark, sf001)
     assert {"doc_id", "ids", "n_tokens"} <= set(rows.columns)
