@@ -22,6 +22,9 @@ ASSIGN = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']
 ACCESS = (r"AKIA[A-Z0-9]+", 0, 18)
 HEX = (r"[0-9a-f]{16,}", 0, 16)
 OPAQUE = (r"[A-Za-z0-9_-]{20,}", 0, 20)
+#: Changes between letter cases and digits inside a token, other than a capital that begins a word.
+CHANGE = "[a-z](?=[A-Z0-9])|[A-Z](?=[0-9])|[0-9](?=[A-Za-z])"
+WORD = "[A-Za-z][a-z]{2,}"
 KINDS = ("assign", "access", "hex", "opaque")
 
 #: From this many distinct owners on, a value counts as a widely copied example.
@@ -55,15 +58,25 @@ def spans(text: Column, kind: int, pattern: str, group: int, least: int) -> Colu
                   ).otherwise(F.array().cast(_SPANS))
 
 
+def looks_random(value: Column) -> Column:
+    """Whether a token is unlike a slug or an identifier, which are put together from words and numbers.
+
+    Random characters change between cases and digits at almost every second
+    place, and few of them happen to form words.
+    """
+    wordless = F.length(F.regexp_replace(value, WORD, ""))
+    return (F.regexp_count(value, F.lit(CHANGE)) * 4 >= F.length(value)) & (wordless * 5 > F.length(value) * 2)
+
+
 def candidates(text: Column) -> Column:
     """All candidate spans of a text by place, then kind.
 
-    Opaque tokens need a digit and letters of both cases, and lie outside the
-    spans of the other kinds.
+    Opaque tokens need a digit and letters of both cases, look random, and lie
+    outside the spans of the other kinds.
     """
     named = F.concat(*(spans(text, i, *rule) for i, rule in enumerate((ASSIGN, ACCESS, HEX))))
     mixed = F.filter(spans(text, 3, *OPAQUE), lambda s: (
-        s["value"].rlike("[0-9]") & s["value"].rlike("[A-Z]") & s["value"].rlike("[a-z]")
+        s["value"].rlike("[0-9]") & s["value"].rlike("[A-Z]") & s["value"].rlike("[a-z]") & looks_random(s["value"])
         & ~F.exists(named, lambda n: (n["start"] < s["end"]) & (s["start"] < n["end"]))))
     return F.array_sort(F.concat(named, mixed))
 
