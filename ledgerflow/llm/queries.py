@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import (
-    bpe, embedding_dedup, html_text, lm_scoring, quality_fm, secret_scan, simhash_dedup, source_mix, token_counts,
-    vector_search)
+    bpe, embedding_dedup, filter_audit, html_text, lm_scoring, quality_fm, secret_scan, simhash_dedup, source_audit,
+    source_mix, token_counts, vector_search)
 from ledgerflow.llm.common import fold, read_table, whole_text
 
 CONTEXT_TOKENS = 1024
@@ -99,3 +99,13 @@ def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     return vector_search.nearest_vectors(
         read_table(spark, root, "embeddings"), F.col("vec_id") % QUERY_EVERY == 0, NEIGHBOURS)
+
+
+def document_filter_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five filters removes from every source, in every order of applying them."""
+    return filter_audit.filter_interactions(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def document_source_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and in which ones."""
+    return source_audit.source_differences(read_table(spark, root, "documents"))
