@@ -37,12 +37,13 @@ WITH RECURSIVE steps AS (
            FALSE AS kept, FALSE AS removed, FALSE AS redundant, FALSE AS alone
     FROM {cells}
     UNION ALL
-    SELECT s.mask, concat(s.prefix, f.letter), f.letter, s.step + 1, s.applied | f.bit,
-           s.mask & (s.applied | f.bit) = 0,
-           s.mask & f.bit > 0 AND s.mask & s.applied = 0,
-           s.mask & f.bit > 0 AND s.mask & s.applied > 0,
-           s.mask = f.bit
-    FROM steps s JOIN {filters} f ON s.applied & f.bit = 0
+    SELECT mask, concat(prefix, f.letter), f.letter, step + 1, applied | f.bit,
+           mask & (applied | f.bit) = 0,
+           mask & f.bit > 0 AND mask & applied = 0,
+           mask & f.bit > 0 AND mask & applied > 0,
+           mask = f.bit
+    FROM steps LATERAL VIEW explode(transform(split(:filters, ''), (x, i) -> struct(x AS letter, 1 << i AS bit))) AS f
+    WHERE applied & f.bit = 0
 )
 SELECT * FROM steps WHERE step > 0
 """
@@ -97,9 +98,8 @@ def follow_orders(cells: DataFrame, filters: str = FILTERS) -> DataFrame:
     stands for letter ``i`` of ``filters``.  ``shapley`` is what a filter removes
     from the part, summed over all orders.  Without any cell there are no rows.
     """
-    spark = cells.sparkSession
-    letters = spark.createDataFrame([(x, 1 << i) for i, x in enumerate(filters)], "letter string, bit int")
-    steps = materialize(spark.sql(FOLLOW_ORDERS, cells=cells.select("mask").distinct(), filters=letters), "filter-steps")
+    steps = materialize(cells.sparkSession.sql(
+        FOLLOW_ORDERS, {"filters": filters}, cells=cells.select("mask").distinct()), "filter-steps")
     tallies = {"kept": ("kept", "documents"), "removed": ("removed", "documents"), "redundant": ("redundant", "documents"),
                "unique_fails": ("alone", "documents"), "good_lost": ("removed", "good"), "toxic_lost": ("removed", "toxic")}
     levels = steps.join(cells, "mask").groupBy("part", "prefix", F.col("letter").alias("filter")).agg(
