@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.calendar import ts
-from ledgerflow.operators import ingest, mutations
+from ledgerflow.operators import ingest, mutations, updates
 from ledgerflow.operators.budgets import category_thresholds_calc
 from ledgerflow.operators.filters import filter_transactions
 from ledgerflow.operators.rankings import breakdown_with_top
@@ -168,6 +168,30 @@ def ledger_integrity_audit(spark: SparkSession, root: str) -> DataFrame:
                                             read_table(spark, root, "category_thresholds"))
 
 
+# ---- everything at once ------------------------------------------------------------------
+
+
+def run_ledger_update(ledger: DataFrame, uploads: DataFrame, entries: DataFrame, edits: DataFrame,
+                      deletions: DataFrame, out_dir: str, as_of=AS_OF) -> dict[str, DataFrame]:
+    """Apply uploads, entries, edits and deletions together; list what was refused."""
+    parsed = _save(parse_uploads(uploads), f"{out_dir}/parsed")
+    records = _save(ingest.judge_csv_records(uploads, as_of, parsed), f"{out_dir}/records")
+    standing = _save(updates.standing_uploads(records, uploads), f"{out_dir}/standing_uploads")
+    judged_edits = _save(mutations.judge_edits(ledger, edits), f"{out_dir}/judged_edits")
+    _, outcomes = mutations.delete_transactions(ledger, deletions)
+    refused = updates.refused_changes(ingest.refused_files(uploads, parsed), records,
+                                      ingest.validate_entries(entries), judged_edits, outcomes)
+    new = updates.updated_ledger(ledger, standing, records, entries, judged_edits, deletions)
+    return {"refused": _save(refused, f"{out_dir}/refused"), "ledger": _save(new, f"{out_dir}/ledger")}
+
+
+def ledger_update(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """The ledger brought up to date; refusals are written beside it with their reasons."""
+    names = ("ledger", "csv_uploads", "manual_entries", "edit_requests", "delete_requests")
+    return run_ledger_update(*(read_table(spark, root, n) for n in names),
+                             new_run_dir(spark, "ledger_update"), as_of)["ledger"]
+
+
 # ---- thresholds --------------------------------------------------------------------------
 
 
