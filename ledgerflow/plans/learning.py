@@ -8,16 +8,19 @@ training saved for the same rows and no others.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from ledgerflow.operators import clustering, features, models, regression
+from ledgerflow.operators import clustering, evaluation, features, models, regression
 from ledgerflow.session import materialize, shared_root
 from ledgerflow.sources.tables import read_table
 
+AS_OF = dt.date(2024, 8, 31)
+
 
 def model_dir(spark: SparkSession, root: str, users=None) -> str:
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
@@ -156,3 +159,8 @@ def pooled_spending_day_clusters(spark: SparkSession, root: str) -> DataFrame:
     spark.createDataFrame(rows, ["cluster_id", *clustering.Z]).write.mode("overwrite") \
         .parquet(f"{model_dir(spark, root)}/day_centroids")
     return days
+
+
+def category_model_report(spark: SparkSession, root: str, as_of=AS_OF, users=None) -> DataFrame:
+    """The category classifier tested on the transactions from the month of ``as_of`` on."""
+    return evaluation.category_model_report(read_table(spark, root, "ledger"), as_of, users)

@@ -249,3 +249,22 @@ def test_forest_laws_and_reload(spark, workdir):
     before = {r.id: r.predicted_category for r in cats.collect()}
     after = {r.id: r.predicted_category for r in models.predict_categories(again, vectors).collect()}
     assert before == after
+
+
+def test_label_codes_in_many_ranges(spark):
+    """Made-up subcategories, numbered over several partitions."""
+    base = dt.datetime(2024, 3, 1, 10)
+    names = [f"sub {i * 7919 % 500}" for i in range(500)] + ["", "É", "a"]
+    rows = [(i, 1, "Expense", "Food", n, "x", Decimal(1), None, base) for i, n in enumerate(names)]
+    codes = features.label_codes(features.training_set(spark.createDataFrame(rows, schema.LEDGER))).collect()
+    got = {r.value: r.code for r in codes if r.feature == "subcategory"}
+    assert got == {n: i for i, n in enumerate(sorted(set(names), key=str.encode))}
+    assert [tuple(r) for r in codes if r.feature == "mode"] == [("mode", "manual", 0)]
+
+
+def test_notes_without_known_terms(spark):
+    base = dt.datetime(2024, 3, 1, 10)
+    tr = features.training_set(expenses(spark, [(1, 1, "Food", None, "manual", 1, base)]), min_rows=1)
+    vocabulary = features.fit_vocabulary(tr)
+    assert features.tfidf_weights(tr, vocabulary).count() == 0
+    assert features.feature_vectors(tr, vocabulary, features.label_codes(tr)).first().features == [1, 0, 0, 3, 5, 10]
