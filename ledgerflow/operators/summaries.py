@@ -104,7 +104,12 @@ def category_history_exact(tx: DataFrame) -> DataFrame:
 
 def category_history(tx: DataFrame) -> DataFrame:
     """All-time mean monthly spend and count, and peak month, per expense category."""
-    h = category_history_exact(tx)
+    return history_of_months(monthly_category_spend(tx))
+
+
+def history_of_months(monthly: DataFrame) -> DataFrame:
+    """``category_history`` from the result of ``monthly_category_spend``."""
+    h = _history_from_months(monthly)
     return h.select("user_id", "category",
                     F.col("avg_spend_exact").cast("double").alias("avg_spend"),
                     F.col("avg_transactions_exact").cast("double").alias("avg_transactions"),

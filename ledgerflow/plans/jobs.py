@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.calendar import ts
-from ledgerflow.operators import ingest, mutations, updates
+from ledgerflow.operators import ingest, monthly_totals, mutations, updates
 from ledgerflow.operators.budgets import category_thresholds_calc
 from ledgerflow.operators.filters import filter_transactions
 from ledgerflow.operators.rankings import breakdown_with_top
@@ -85,13 +85,15 @@ def run_csv_folder_import(folder: str, ledger: DataFrame, out_dir: str, as_of=AS
 
 def run_manual_entry_ingest(entries: DataFrame, ledger: DataFrame, out_dir: str
                             ) -> dict[str, DataFrame]:
+    """Append accepted entries: their rows are new files beside those of the stored ledger."""
     validated = _save(ingest.validate_entries(entries), f"{out_dir}/validated")
     outcomes, rows = mutations.append_entries(ledger, validated)
+    appended = _save(rows, f"{out_dir}/appended")
     return {
         "rejected": _save(validated.where(F.col("reject_code").isNotNull())
                           .select("seq", "user_id", "reject_code"), f"{out_dir}/rejected"),
-        "appended": _save(rows, f"{out_dir}/appended"),
-        "ledger": _save(ledger.unionByName(rows), f"{out_dir}/ledger"),
+        "appended": appended,
+        "ledger": ledger.unionByName(appended),
         "outcomes": _save(outcomes, f"{out_dir}/outcomes"),
     }
 
@@ -192,6 +194,22 @@ def ledger_update(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
                              new_run_dir(spark, "ledger_update"), as_of)["ledger"]
 
 
+def run_monthly_totals_refresh(ledger: DataFrame, added: DataFrame, edits: DataFrame, deletions: DataFrame,
+                               stored: DataFrame, out_dir: str) -> DataFrame:
+    """Write the stored monthly totals anew after new, edited and deleted transactions."""
+    judged = _save(mutations.judge_edits(ledger, edits), f"{out_dir}/judged_edits")
+    changes = _save(monthly_totals.signed_changes(ledger, added, judged, deletions), f"{out_dir}/changes")
+    return _save(monthly_totals.refreshed_totals(stored, changes), f"{out_dir}/monthly_totals")
+
+
+def monthly_totals_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly totals per user, type and category, stored first and then brought up to date."""
+    ledger, *changes = (read_table(spark, root, n) for n in ("ledger", "ledger_bills", "edit_requests", "delete_requests"))
+    out_dir = new_run_dir(spark, "monthly_totals_refresh")
+    stored = _save(monthly_totals.monthly_totals(ledger), f"{out_dir}/stored_totals")
+    return run_monthly_totals_refresh(ledger, *changes, stored, out_dir)
+
+
 # ---- thresholds --------------------------------------------------------------------------
 
 
