@@ -16,6 +16,8 @@ all pairs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.common import prepare_workers
 from ledgerflow.llm.components import connected_components, local_roots
 from ledgerflow.llm.tiles import pair_up_tiles
-from ledgerflow.llm.vectors import common_length, matrix, packed_rows, rotation, usable
+from ledgerflow.llm.vectors import lengths, matrix, packed_rows, rotation, usable
 from ledgerflow.session import materialize
 
 BLOCKS = 4
@@ -70,27 +72,14 @@ def _linked_pairs(left, right, same: bool, block: int, bounds, budget: float, le
             yield p[first], q[first]
 
 
-def near_duplicate_vectors(vectors: DataFrame, least_cosine: float, id_col: str = "vec_id",
-                           vector_col: str = "embedding") -> DataFrame:
-    """``vec_id, n_links, component_id, kept`` for every row.
+def vector_links(vectors: DataFrame, width: int, least_cosine: float, kind: str) -> DataFrame:
+    """``vec_id, links, root``: linked vectors of one length, their links found in a task, and one that they reach.
 
-    ``n_links`` counts the other rows at a cosine of ``least_cosine`` or more,
-    ``component_id`` is the smallest id reachable over links, and ``kept`` marks
-    the row of that id.  Vectors that are NULL, zero, not finite or of another
-    length than most have no links.  Ids are expected to be unique; rows that
-    repeat an id are compared like others and share their links' total.
+    ``vectors`` has ``vec_id, vector``; ``kind`` is how components travel.
     """
-    spark = vectors.sparkSession
-    prepare_workers(spark)
-    width = common_length(vectors, vector_col)
     bounds = block_bounds(width)
     budget = 2 - 2 * least_cosine
-    radius = float(np.sqrt(budget / max(len(bounds), 1) + 2 * SLACK))
-    # Single-precision columns travel as such; turned vectors always do, for the filters alone.
-    kind = "f4" if vectors.schema[vector_col].dataType.simpleString() == "array<float>" else "f8"
-    ids = vectors.select(F.col(id_col).cast("long").alias("vec_id"))
-    able = vectors.where(usable(F.col(vector_col)) & (F.size(vector_col) == width)).select(
-        F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    radius = float(np.sqrt(budget / len(bounds) + 2 * SLACK))
 
     def turn(batches):
         turned = rotation(width, SEED)
@@ -127,12 +116,35 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float, id_col: str
         found = links > 0
         return pd.DataFrame({"vec_id": names[found], "links": links[found], "root": names[root[found]]})
 
-    strips = materialize(able.mapInPandas(turn, "vec_id long, block int, strip long, raw binary, turned binary"), "strips")
+    strips = materialize(vectors.mapInPandas(turn, "vec_id long, block int, strip long, raw binary, turned binary"), "strips")
     sides = strips.withColumn("side", F.explode(F.array(F.lit(0), F.lit(1)))).select(
         "vec_id", "block", (F.col("strip") - F.col("side")).alias("strip"), (F.col("side") == 1).alias("upper"), "raw", "turned")
     tiled = pair_up_tiles(sides, ["block", "strip"], "vec_id", TILE_ROWS)
-    found = materialize(tiled.groupBy("block", "strip", "first", "second").applyInPandas(
+    return materialize(tiled.groupBy("block", "strip", "first", "second").applyInPandas(
         compare, "vec_id long, links long, root long"), "vector-links")
+
+
+def near_duplicate_vectors(vectors: DataFrame, least_cosine: float, id_col: str = "vec_id",
+                           vector_col: str = "embedding") -> DataFrame:
+    """``vec_id, n_links, component_id, kept`` for every row.
+
+    ``n_links`` counts the other rows at a cosine of ``least_cosine`` or more,
+    ``component_id`` is the smallest id reachable over links, and ``kept`` marks
+    the row of that id.  Only vectors of the same length are compared.  Vectors
+    that are NULL, zero or not finite have no links, and neither have rows
+    without an id, which are all kept under no component.  Ids are expected to be
+    unique; rows that repeat an id are compared like others and share their
+    links' total.
+    """
+    prepare_workers(vectors.sparkSession)
+    # Single-precision columns travel as such; turned vectors always do, for the filters alone.
+    kind = "f4" if vectors.schema[vector_col].dataType.simpleString() == "array<float>" else "f8"
+    ids = vectors.select(F.col(id_col).cast("long").alias("vec_id"))
+    able = vectors.where(usable(F.col(vector_col)) & F.col(id_col).isNotNull()).select(
+        F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    none = vectors.sparkSession.createDataFrame([], "vec_id long, links long, root long")
+    found = reduce(DataFrame.union, (vector_links(able.where(F.size("vector") == width), width, least_cosine, kind)
+                                     for width in lengths(able)), none)
     counts = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
     return (ids.join(counts, "vec_id", "left")

@@ -2,7 +2,7 @@
 
 Every block element is a variable with three states: the page's frame, the
 article, or something else (menus, notices, adverts, comments).  What can be
-seen of an element (its tag, the names in its class, id and role, its own text,
+seen of an element (its tag and its parent's, the names in its class, id and role, its own text,
 how much of it is links) speaks for some of them; a potential between parent and
 child says which state a kind of child takes under which parent.  The tree has
 no cycles, so one pass of messages from the leaves up and one from the root down
@@ -21,13 +21,14 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.common import prepare_workers, whole_text
-from ledgerflow.llm.labelled_pages import ARTICLE_NAMES, OTHER_NAMES, labelled_pages
+from ledgerflow.llm.labelled_pages import ARTICLE_NAMES, LAYOUT_WORDS, OTHER_NAMES, TOPIC_NAMES, labelled_pages
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)",
@@ -36,11 +37,14 @@ ATTRIBUTE = re.compile(r"([^\s=\"'/]++)\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\
 NAME = re.compile(r"[a-z]+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements whose content is never shown as text of the page.
-UNSEEN = frozenset("script style title textarea noscript template iframe svg math object select canvas audio video".split())
-#: Elements within a line of text; their text belongs to the block around them.
-INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp "
-                   "small span strike strong sub sup time tt u var".split())
+#: Elements that hold raw text: it goes on to their end tag, or to the end of the page.
+RAW = frozenset("script style title textarea".split())
+#: Elements whose content is not text of the page; without an end tag they hold nothing.
+UNSEEN = frozenset("noscript template iframe svg annotation annotation-xml select canvas audio video".split())
+#: Elements within a line of text, formulas included; their text belongs to the block around them.
+INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark object picture q rp rt "
+                   "ruby s samp small span strike strong sub sup time tt u var math mi mn mo ms mtext mrow mfrac msup msub "
+                   "msubsup msqrt mroot munder mover munderover mtable mtr mtd mspace mstyle mpadded semantics".split())
 #: Start tags that end an open element: paragraphs end at any block, items at the next item.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
             "th": {"td", "th"}, "option": {"option"}}
@@ -51,12 +55,31 @@ SIGN_POWERS = (1.0, 0.7, 0.5, 0.35, 0.25, 0.15, 0.1, 0.05)
 
 _PARTS = {part: kind for kind, names in OTHER_NAMES.items() for name in names for part in name.split("-")}
 _PARTS |= {part: "article" for name in ARTICLE_NAMES for part in name.split("-")}
+_NAMES = {name: kind for kind, names in OTHER_NAMES.items() for name in names} | dict.fromkeys(TOPIC_NAMES, "topic")
+
+
+@lru_cache(maxsize=1 << 14)
+def kind_of_name(name: str) -> str | None:
+    """What a name in class, id or role says of an element.
+
+    A name made of a known word and layout words alone says what the word says.
+    With other words it may as well be the topic of a section, as in "related-work".
+    """
+    if name in _NAMES:
+        return _NAMES[name]
+    parts = NAME.findall(name)
+    kinds = [_PARTS[p] for p in parts if p in _PARTS]
+    others = [k for k in kinds if k != "article"]
+    if others and any(p not in _PARTS and p not in LAYOUT_WORDS for p in parts):
+        return "topic"
+    return (others or kinds or [None])[0]
 
 
 @dataclass
 class Element:
     tag: str
     parent: int
+    under: str = ""
     name: str = "none"
     label: int | None = None
     size: int = 0
@@ -75,7 +98,7 @@ def _named(attributes: str, element: Element) -> None:
     for key, *values in ATTRIBUTE.findall(attributes):
         key, value = key.lower(), next(filter(None, values), "").lower()
         if key in ("class", "id", "role"):
-            kinds = [_PARTS[p] for p in NAME.findall(value) if p in _PARTS]
+            kinds = [kind for kind in map(kind_of_name, value.split()) if kind]
             others = [k for k in kinds if k != "article"]
             if kinds and element.name in ("none", "article"):
                 element.name = (others or kinds)[0]
@@ -88,6 +111,7 @@ def parse(source: str) -> Page:
     page = Page()
     elements, runs = page.elements, page.runs
     stack, links, at = [0], 0, 0
+    unclosed: set[str] = set()
 
     def say(text: str) -> None:
         if not text:
@@ -108,12 +132,15 @@ def parse(source: str) -> Page:
         tag = tag.lower()
         if tag in INLINE:
             links = max(links + (-1 if closing else 1), 0) if tag == "a" else links
-        elif tag in UNSEEN:
-            if not closing and not attributes.endswith("/"):
+        elif tag in RAW or tag in UNSEEN:
+            if not closing and not attributes.endswith("/") and tag not in unclosed:
                 end = re.compile(rf"</{tag}\b[^>]*+(?:>|\Z)", re.IGNORECASE).search(source, at)
-                at = end.end() if end else len(source)
+                if end or tag in RAW:
+                    at = end.end() if end else len(source)
+                else:
+                    unclosed.add(tag)
         elif tag in VOID:
-            say(" ")
+            say(" " if tag in ("br", "hr") else "")
         elif closing:
             runs.append((stack[-1], []))
             opened = next((i for i in range(len(stack) - 1, 0, -1) if elements[stack[i]].tag == tag), 0)
@@ -131,7 +158,7 @@ def parse(source: str) -> Page:
                     break
                 if open_tag in LISTS:
                     break
-            element = Element(tag, stack[-1])
+            element = Element(tag, stack[-1], elements[stack[-1]].tag)
             if attributes:
                 _named(attributes, element)
             elements.append(element)
@@ -143,7 +170,7 @@ def parse(source: str) -> Page:
 
 def _signs(element: Element) -> tuple[tuple[str, object], ...]:
     size = element.size
-    return (("tag", element.tag), ("name", element.name), ("size", 0 if not size else min(int(math.log2(size)) // 2, 4) + 1),
+    return (("tag", element.tag), ("place", (element.under, element.tag)), ("name", element.name), ("size", 0 if not size else min(int(math.log2(size)) // 2, 4) + 1),
             ("links", 0 if not size else 1 + (3 * element.linked) // size))
 
 

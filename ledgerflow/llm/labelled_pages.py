@@ -24,6 +24,11 @@ OTHER_NAMES = {
     "comments": ("comments", "comment-list", "reader-comments", "replies", "discussion", "responses"),
     "share": ("share", "social", "share-buttons", "tags", "follow"),
 }
+#: Names that a section of an article can have as well as something beside it.
+TOPIC_NAMES = ("discussion", "responses", "related-work", "search-results", "popular-culture", "social-history")
+#: Words that only tell where an element stands or what shape it has.
+LAYOUT_WORDS = frozenset("area bar block bottom box button buttons container footer group header inner item items left list main "
+                         "outer page panel right section site slot top unit wrap wrapper".split())
 ARTICLE_NAMES = ("article", "content", "main", "post", "entry-content", "story", "article-body", "text", "post-content")
 
 
@@ -69,9 +74,11 @@ def _article(rng: random.Random) -> str:
             lambda: f"<h2>{_words(rng, 1, 6)}</h2>", lambda: f"<ul><li>{_sentences(rng, 1, 1)}</li><li>{_words(rng, 1, 6)}</li></ul>",
             lambda: f"<blockquote><p>{_sentences(rng, 1, 3)}</p></blockquote>", lambda: f"<pre>{_words(rng, 3, 20)}</pre>",
             lambda: f"<table><tr><td>{_words(rng, 1, 3)}</td><td>{_words(rng, 1, 3)}</td></tr></table>",
+            lambda: f'<section class="{rng.choice(TOPIC_NAMES)}"><h2>{_words(rng, 1, 4)}</h2>' + "".join(
+                f"<p>{_sentences(rng, 1, 6)}</p>" for _ in range(rng.randint(1, 4))) + "</section>",
             lambda: f"<div>{_sentences(rng, 1, 5)}</div>", lambda: f"<figure><figcaption>{_words(rng, 2, 9)}</figcaption></figure>",
             lambda: f'<p>{_sentences(rng, 1, 2)} <a href="/y">{_words(rng, 1, 4)}</a></p>'),
-            (12, 2, 2, 1, 1, 1, 1, 2, 1, 2))[0]())
+            (12, 2, 2, 1, 1, 1, 1, 1, 2, 1, 2))[0]())
     for kind in ("ad", "share", "comments", "notice", "aside", "form"):
         if rng.random() < 0.12:
             parts.insert(rng.randint(1, len(parts)) if kind != "comments" else len(parts), _other(rng, kind))

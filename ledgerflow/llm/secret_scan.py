@@ -3,14 +3,16 @@
 Patterns find candidates in every text: assignments to names such as
 ``password``, access keys, long hexadecimal runs and opaque mixed tokens.  The
 hashes of their values are then counted over the whole corpus by distinct
-repositories and owners.  A value that many owners hold is a copied example; one
-that only a single owner (or very few) holds looks like a live credential.
+repositories and owners.  A value that many owners hold, or a single one in many
+repositories, is a copied example; one in few places looks like a live credential.
 
 Everything here is DataFrame expressions; values leave a row only as hashes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,19 +29,36 @@ CHANGE = "[a-z](?=[A-Z0-9])|[A-Z](?=[0-9])|[0-9](?=[A-Za-z])"
 WORD = "[A-Za-z][a-z]{2,}"
 KINDS = ("assign", "access", "hex", "opaque")
 
-#: From this many distinct owners on, a value counts as a widely copied example.
+#: From this many distinct owners or repositories on, a value counts as a widely copied example.
 SHARED_OWNERS = 3
+SHARED_REPOSITORIES = 20
+
+#: Matches that are gathered at a time.
+CHUNK = 256
 
 REDACTED = "[REDACTED]"
 
 _SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
 
 
+def once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def chunks(items: Column) -> Column:
+    """An array cut into arrays of at most ``CHUNK`` items."""
+    return F.transform(F.sequence(F.lit(0), F.floor((F.size(items) - 1) / CHUNK).cast("int")),
+                       lambda i: F.slice(items, i * CHUNK + 1, CHUNK))
+
+
 def spans(text: Column, kind: int, pattern: str, group: int, least: int) -> Column:
     """Leftmost, non-overlapping matches with their places in code points.
 
     The text between matches and the matches themselves alternate, so their
     lengths add up to the places.  Matches with too short a value are dropped.
+    An array is copied when something is added to it; matches are therefore
+    gathered in chunks, and the time grows in proportion to their number.
     """
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
@@ -53,9 +72,14 @@ def spans(text: Column, kind: int, pattern: str, group: int, least: int) -> Colu
         return F.struct(end.alias("end"), F.when(keep, F.concat(state["spans"], F.array(span)))
                         .otherwise(state["spans"]).alias("spans"))
 
-    first = F.struct(F.lit(0).alias("end"), F.array().cast(_SPANS).alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(parts, first, place, lambda s: s["spans"])
-                  ).otherwise(F.array().cast(_SPANS))
+    def place_chunk(state: Column, chunk: Column) -> Column:
+        first = F.struct(state["end"].alias("end"), F.array().cast(_SPANS).alias("spans"))
+        return once(F.aggregate(chunk, first, place), lambda placed: F.struct(
+            placed["end"].alias("end"), F.concat(state["chunks"], F.array(placed["spans"])).alias("chunks")))
+
+    first = F.struct(F.lit(0).alias("end"), F.array().cast(f"array<{_SPANS}>").alias("chunks"))
+    return F.when(text.rlike(pattern), once(parts, lambda found: F.aggregate(
+        chunks(found), first, place_chunk, lambda s: F.flatten(s["chunks"])))).otherwise(F.array().cast(_SPANS))
 
 
 def looks_random(value: Column) -> Column:
@@ -83,13 +107,14 @@ def candidates(text: Column) -> Column:
 
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  owner_col: str = "source", repository_col: str = "doc_id",
-                 shared_owners: int = SHARED_OWNERS) -> DataFrame:
+                 shared_owners: int = SHARED_OWNERS, shared_repositories: int = SHARED_REPOSITORIES) -> DataFrame:
     """One row per text: ``doc_id, text_hash, spans``.
 
-    ``spans`` is an array of ``start, kind, end, shared``, in code points with
-    the end exclusive; ``kind`` indexes ``KINDS``; ``shared`` tells whether at
-    least ``shared_owners`` owners hold the value.  Opaque tokens that are
-    shared are ordinary names and are left out.  NULL texts count as empty,
+    ``spans`` is an array of ``start, kind, end, shared, owners, repositories``,
+    in code points with the end exclusive; ``kind`` indexes ``KINDS``; ``owners``
+    and ``repositories`` hold the value, and ``shared`` tells whether either
+    number reaches its limit.  Opaque tokens that are shared are ordinary names
+    and are left out.  NULL texts count as empty,
     unknown owners as one owner, and repeated rows stay repeated.
     """
     text = whole_text(text_col)
@@ -103,16 +128,16 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"),
         F.col(repository_col).cast("string").alias("repository"), hashed.alias("found")), "secret-candidates")
     held = scanned.select("row", "owner", "repository", F.explode("found").alias("span"))
-    shared = (held.select("span.hash", "owner", "repository").distinct()
+    spread = (held.select("span.hash", "owner", "repository").distinct()
               .groupBy("hash", "owner").agg(F.count(F.lit(1)).alias("repositories"))
-              .groupBy("hash").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories"))
-              .where(F.col("owners") >= shared_owners))
-    told = (held.withColumn("hash", F.col("span.hash")).join(shared, "hash", "left")
-            .select("row", F.struct("span.start", "span.kind", "span.end",
-                                    F.col("owners").isNotNull().alias("shared")).alias("span"))
+              .groupBy("hash").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories")))
+    shared = (F.col("owners") >= shared_owners) | (F.col("repositories") >= shared_repositories)
+    told = (held.withColumn("hash", F.col("span.hash")).join(spread, "hash")
+            .select("row", F.struct("span.start", "span.kind", "span.end", shared.alias("shared"),
+                                    "owners", "repositories").alias("span"))
             .where(f"span.kind < {KINDS.index('opaque')} OR NOT span.shared")
             .groupBy("row").agg(F.array_sort(F.collect_list("span")).alias("spans")))
-    none = F.array().cast("array<struct<start:int,kind:int,end:int,shared:boolean>>")
+    none = F.array().cast("array<struct<start:int,kind:int,end:int,shared:boolean,owners:bigint,repositories:bigint>>")
     return (scanned.select("row", "doc_id", "text_hash").join(told, "row", "left")
             .select("doc_id", "text_hash", F.coalesce("spans", none).alias("spans")))
 
@@ -125,29 +150,44 @@ def span_list(found: Column) -> Column:
 
 
 def redact(text: Column, found: Column) -> Column:
-    """The text with every span that is not shared replaced by a mark."""
-    live = F.filter(found, lambda s: ~s["shared"])
+    """The text with every span that is not shared replaced by a mark.
 
-    def cut(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["end"] + 1, span["start"] - state["end"])
-        piece = F.when(span["start"] >= state["end"], F.concat(gap, F.lit(REDACTED))).otherwise(F.lit(""))
-        return F.struct(F.greatest(state["end"], span["end"]).alias("end"),
-                        F.concat(state["text"], piece).alias("text"))
+    Finding a place in a text means walking there from its start.  The text is
+    therefore cut once per chunk of spans, and each span within its own piece.
+    """
+    def cut_chunk(state: Column, chunk: Column) -> Column:
+        base, upto = state["end"], F.greatest(state["end"], F.array_max(F.transform(chunk, lambda s: s["end"])))
+
+        def cut(piece: Column) -> Column:
+            def mark(inner: Column, span: Column) -> Column:
+                gap = F.substring(piece, inner["end"] - base + 1, span["start"] - inner["end"])
+                new = F.when(span["start"] >= inner["end"], F.concat(gap, F.lit(REDACTED))).otherwise(F.lit(""))
+                return F.struct(F.greatest(inner["end"], span["end"]).alias("end"), F.concat(inner["text"], new).alias("text"))
+
+            return F.aggregate(chunk, F.struct(base.alias("end"), F.lit("").alias("text")), mark, lambda s: s["text"])
+
+        return F.struct(upto.alias("end"), F.concat(state["pieces"], F.array(
+            once(F.substring(text, base + 1, upto - base), cut))).alias("pieces"))
 
-    first = F.struct(F.lit(0).alias("end"), F.lit("").alias("text"))
-    return F.when(F.size(live) == 0, text).otherwise(F.aggregate(
-        live, first, cut, lambda s: F.concat(s["text"], F.substring(text, s["end"] + 1, F.length(text)))))
+    def cleaned(live: Column) -> Column:
+        first = F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("pieces"))
+        return F.when(F.size(live) == 0, text).otherwise(F.aggregate(chunks(live), first, cut_chunk, lambda s: F.concat(
+            F.array_join(s["pieces"], ""), F.substring(text, s["end"] + 1, F.length(text)))))
+
+    return once(F.filter(found, lambda s: ~s["shared"]), cleaned)
 
 
 def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    **options) -> DataFrame:
-    """``docs`` with owner-specific credentials replaced in the text; no row is dropped."""
+    """``docs`` with owner-specific credentials replaced in the text; no row is dropped.
+
+    NULL texts stay NULL, and rows that repeat an id or a text are treated alike.
+    Other columns are returned as they are, whatever their names.
+    """
     found = (scan_secrets(docs, id_col, text_col, **options)
-             .where(F.exists("spans", lambda s: ~s["shared"]))
-             .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans"))
-             .dropDuplicates(["_id", "_hash"]))
-    text = F.col(text_col)
-    joined = docs.join(found, F.col(id_col).eqNullSafe(F.col("_id"))
-                       & (F.xxhash64(whole_text(text_col)) == F.col("_hash")), "left")
-    cleaned = F.when(F.col("_spans").isNull(), text).otherwise(redact(text, F.col("_spans")))
-    return joined.withColumn(text_col, cleaned).select(*docs.columns)
+             .where(F.exists("spans", lambda s: ~s["shared"])).dropDuplicates(["doc_id", "text_hash"]))
+    whole = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"), F.xxhash64(whole_text(text_col)).alias("hash"))
+    joined = whole.join(found, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash")), "left")
+    text = F.col("doc").getField(text_col)
+    cleaned = F.when(F.col("spans").isNull(), text).otherwise(redact(text, F.col("spans")))
+    return joined.select(F.col("doc").withField(text_col, cleaned).alias("doc")).select("doc.*")

@@ -134,10 +134,15 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                     **options) -> DataFrame:
-    """``docs`` as the mix takes them: left out, once, or repeated."""
-    sizes = materialize(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
-                                    word_count(F.col(text_col)).alias("size")), "document-sizes")
+    """``docs`` as the mix takes them: left out, once, or repeated.
+
+    Columns are returned as they are, whatever their names.  Documents without
+    words are taken like others of their source; NULL is a source of its own.
+    """
+    whole = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("doc_id"), F.col(source_col).alias("of"),
+                        word_count(F.col(text_col)).alias("size"))
+    sizes = materialize(whole.select("doc_id", F.col("of").alias("source"), "size"), "document-sizes")
     plan = mix_plan(sizes, **options).drop("source_size", "target")
-    joined = docs.alias("d").join(plan.alias("p"), F.col(f"d.{source_col}").eqNullSafe(F.col("p.source")), "left")
-    copies = copies_taken(F.col(f"d.{id_col}"), word_count(F.col(f"d.{text_col}")))
-    return (joined.select("d.*", F.explode(F.array_repeat(F.lit(0), copies)).alias("_copy")).drop("_copy"))
+    taken = F.array_repeat(F.lit(0), copies_taken(F.col("doc_id"), F.col("size")))
+    return (whole.join(plan, F.col("of").eqNullSafe(F.col("source")), "left")
+            .select("doc", F.explode(taken)).select("doc.*"))

@@ -14,6 +14,7 @@ that is most blocks, in clustered data few; the result is exact either way.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.common import prepare_workers
-from ledgerflow.llm.vectors import common_length, matrix, packed_rows, rotation, usable
+from ledgerflow.llm.vectors import lengths, matrix, packed_rows, rotation, usable
 from ledgerflow.session import materialize
 
 ORDERINGS = 3
@@ -86,15 +87,22 @@ def nearest_vectors(vectors: DataFrame, queries: Column, nearest: int, id_col: s
                     vector_col: str = "embedding") -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``nearest`` rows of every query row.
 
-    Nearness is the inner product in double precision.  Vectors that are NULL,
-    zero, not finite or of another length than most take no part.
+    Nearness is the inner product in double precision, which only vectors of the
+    same length have.  Vectors that are NULL, zero or not finite take no part,
+    nor do rows without an id.  Ids are expected to be unique; a repeated row
+    counts once.
     """
     prepare_workers(vectors.sparkSession)
-    width = common_length(vectors, vector_col)
-    able = vectors.where(usable(F.col(vector_col)) & (F.size(vector_col) == width)).select(
+    able = vectors.where(usable(F.col(vector_col)) & F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("vec_id"), queries.alias("asks"),
         F.col(vector_col).cast("array<double>").alias("vector"))
+    none = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return reduce(DataFrame.union, (_nearest_of_length(able.where(F.size("vector") == width), width, nearest)
+                                    for width in lengths(able)), none)
 
+
+def _nearest_of_length(able: DataFrame, width: int, nearest: int) -> DataFrame:
+    """The same for ``vec_id, asks, vector`` with vectors of one length."""
     def order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in batches:
             if len(part):

@@ -15,11 +15,9 @@ def usable(vector: Column) -> Column:
     return F.coalesce(~broken & F.exists(x, lambda v: v != 0), F.lit(False))
 
 
-def common_length(vectors: DataFrame, vector_col: str) -> int:
-    """Length that most usable vectors have (the larger on a tie), 0 without any."""
-    most = (vectors.where(usable(F.col(vector_col))).groupBy(F.size(vector_col).alias("length")).count()
-            .orderBy(F.desc("count"), F.desc("length")).first())
-    return most.length if most else 0
+def lengths(vectors: DataFrame) -> list[int]:
+    """The different lengths of a ``vector`` column; a table of embeddings has one or a few."""
+    return sorted(r.length for r in vectors.select(F.size("vector").alias("length")).distinct().collect())
 
 
 def matrix(packed: pd.Series, width: int, kind: str = "f8") -> np.ndarray:

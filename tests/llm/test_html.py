@@ -1,5 +1,7 @@
 """Main text of pages: held-out labelled pages, hand-written pages and odd markup."""
 
+from html.parser import HTMLParser
+
 import pytest
 
 from ledgerflow.llm import html_text
@@ -67,3 +69,52 @@ def test_odd_pages(spark, model):
     texts = {r.page_id: r.text for r in found}
     assert texts[1] == texts[2] == texts[None] == "" and texts[6] == ("long text. " * 50_000).strip()
     assert html_text.page_texts(pages.where("false"), model=model).count() == 0
+
+
+class ArticleText(HTMLParser):
+    """Text inside ``<article>`` as a browser would read it, advert and comment sections left out."""
+
+    BREAKS = {"p", "h1", "h2", "h3", "li", "ul", "ol", "div", "br", "hr", "table", "tr", "td", "th", "blockquote", "pre", "section"}
+
+    def __init__(self):
+        super().__init__()
+        self.inside, self.parts = False, []
+
+    def handle_starttag(self, tag, attrs):
+        self.inside |= tag == "article"
+        if self.inside and tag in self.BREAKS:
+            self.parts.append(" ")
+
+    def handle_endtag(self, tag):
+        self.inside &= tag != "article"
+        if self.inside and tag in self.BREAKS:
+            self.parts.append(" ")
+
+    def handle_data(self, data):
+        if self.inside:
+            self.parts.append(data)
+
+
+def test_stored_pages_give_the_text_of_their_article(spark, sf001):
+    pages = spark.read.parquet(f"{sf001}/pages.parquet")
+    sources = {r.page_id: r.html for r in pages.collect()}
+    for r in html_text.page_texts(pages).collect():
+        reader = ArticleText()
+        reader.feed(sources[r.page_id] or "")
+        assert r.text == " ".join("".join(reader.parts).split()), r.page_id
+
+
+def test_sections_of_an_article_stay_whatever_their_names(model):
+    """Hand-written pages: topics that sound like page furniture, formulas, void tags, unclosed elements."""
+    paragraph = "<p>The measured values agree with the theory in all cases. They were taken twice.</p>"
+    plain = "The measured values agree with the theory in all cases. They were taken twice."
+    for name in ("discussion", "related-work", "search-results", "comments-on-method", "advertising-history"):
+        source = (f"<body><nav><ul><li><a href=/>Menu</a></ul></nav><article><h1>Title of it</h1>{paragraph * 3}"
+                  f'<section class="{name}"><h2>Heading</h2>{paragraph * 2}</section>{paragraph}</article>'
+                  '<div class="comments"><div><p>Nice text, thanks.</p></div><div><p>I agree.</p></div></div></body>')
+        assert html_text.main_text(source, model) == f"Title of it {' '.join([plain] * 3)} Heading {' '.join([plain] * 3)}", name
+    source = (f"<body><article>{paragraph}<p>It is super<wbr>cali<img src=x>fragil and <math><mi>x</mi><mo>=</mo><mn>2</mn>"
+              "<annotation>x=2</annotation></math>.<br>Next <object data=y>shown</object>.</p><svg><p>After the drawing, "
+              f"text goes on as before.</p>{paragraph}</article></body>")
+    assert html_text.main_text(source, model) == (
+        f"{plain} It is supercalifragil and x=2. Next shown. After the drawing, text goes on as before. {plain}")

@@ -38,9 +38,31 @@ def test_run_encodes_what_the_mix_takes(spark, sf001):
 
 
 def test_empty_and_odd_documents(spark, sf001):
+    """Made-up rows; those without a text, with an empty one and with a very long one pass every stage."""
     schema = "doc_id long, text string, lang string, source string, n_chars int"
     odd = [(1, None, None, None, None), (2, "", "en", "a", 0), (2, "", "en", "a", 0), (3, "word " * 40_000, "en", "a", 1)]
-    for rows in ([], odd):
-        docs = spark.createDataFrame(rows, schema)
-        for _, stage in corpus_pipeline.STAGES:
-            assert stage(spark, docs, sf001).count() >= 0
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, spark.createDataFrame([], schema), sf001).count() == 0, name
+        rows = stage(spark, spark.createDataFrame(odd, schema), sf001).collect()
+        ids = sorted(r.doc_id for r in rows)
+        if name == "quality classifier":
+            assert set(ids) <= {1, 2, 3}
+        elif name == "near duplicates":
+            assert ids == [1, 3]
+        elif name == "secret scans":
+            assert sorted(tuple(r)[:4] for r in rows) == sorted((r[0], r[1], *r[2:4]) for r in odd)
+        elif name == "source mix":
+            assert 3 in ids and set(ids) <= {1, 2, 3}
+        else:
+            assert ids == [1, 2, 2, 3] and {r.doc_id: r.n_tokens > 0 for r in rows} == {1: False, 2: False, 3: True}
+
+
+def test_clashing_column_names_come_through(spark, sf001):
+    """Columns named like those that the stages work with are returned unchanged."""
+    names = ["copies", "last", "chance", "_row", "row", "_spans", "spans", "source_size", "component_id", "doc"]
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    docs = docs.select("*", *(F.concat(F.lit(n), F.col("doc_id")).alias(n) for n in names))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        rows = stage(spark, docs, sf001)
+        assert rows.columns == docs.columns and not rows.isEmpty(), name
+        assert rows.where(" OR ".join(f"NOT `{n}` <=> concat('{n}', doc_id)" for n in names)).isEmpty(), name

@@ -35,3 +35,18 @@ def test_tables_without_usable_vectors(spark):
     for rows in ([], [(20, None, ""), (40, [0.0], "")], [(20, [1.0], "")]):
         vectors = spark.createDataFrame(rows, SCHEMA)
         assert vector_search.nearest_vectors(vectors, F.col("vec_id") % 20 == 0, 5).count() == 0
+
+
+def test_neighbours_have_the_same_length(spark):
+    """Made-up vectors of two lengths: each query finds those of its own length."""
+    rows = {i: r for i, r in enumerate(made_vectors(7)[:60])} | {100 + i: r for i, r in enumerate(made_vectors(8, 7)[:60])}
+    vectors = spark.createDataFrame([(i, r, "") for i, r in rows.items()] + [(None, [1.0] * 7, "")], SCHEMA)
+    found = {}
+    for r in sorted(vector_search.nearest_vectors(vectors, F.col("vec_id") % 20 == 0, 10).collect()):
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    expected = {}
+    for width in (24, 7):
+        able = valid(rows, width)
+        expected |= {q: sorted((i for i in able if i != q), key=lambda i: (-(able[i] * able[q]).sum(), i))[:10]
+                     for q in able if q % 20 == 0}
+    assert len(found) == 6 and found == expected

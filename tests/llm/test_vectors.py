@@ -51,3 +51,19 @@ def test_tables_without_usable_vectors(spark):
     for part in ([], rows):
         found = embedding_dedup.near_duplicate_vectors(spark.createDataFrame(part, SCHEMA), 0.95).collect()
         assert [(r.vec_id, r.n_links, r.kept) for r in sorted(found)] == [(i, 0, True) for i, *_ in part]
+
+
+def test_each_length_is_compared_within_itself(spark):
+    """Made-up groups of vectors of different lengths give what each gives alone; rows without an id stay."""
+    groups = [made_vectors(8, 24)[:60], made_vectors(9, 5)[:50], [[1.0, 2.0, 3.0]] * 3]
+    rows, alone = [], {}
+    for g, group in enumerate(groups):
+        part = [(1000 * g + i, v, "") for i, v in enumerate(group)]
+        found = embedding_dedup.near_duplicate_vectors(spark.createDataFrame(part, SCHEMA), 0.95).collect()
+        assert sum(r.n_links for r in found) > 0
+        alone |= {r.vec_id: r for r in found}
+        rows += part
+    rows.append((None, [1.0, 2.0, 3.0], ""))
+    together = embedding_dedup.near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA), 0.95).collect()
+    assert {r.vec_id: r for r in together if r.vec_id is not None} == alone
+    assert [tuple(r) for r in together if r.vec_id is None] == [(None, 0, None, True)]
