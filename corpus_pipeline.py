@@ -32,16 +32,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep one row of each group of near copies: of those with the smallest id, the first.
 
     Rows are told apart by a number of their own, because ids can be missing,
-    repeated or shared by different texts.
+    repeated or shared by different texts.  NULL texts count as empty ones.
     """
-    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = materialize(simhash_dedup.simhash_components(numbered, SHINGLE_WORDS, NEAR_BITS, id_col="_row").select(
-        F.col("doc_id").alias("_row"), "component_id"), "near-copies")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    kept = (groups.join(numbered.select("_row", "doc_id"), "_row").groupBy("component_id")
-            .agg(first.alias("first")).select("first._row"))
-    copies = groups.join(kept, "_row", "left_anti").select("_row")
-    return numbered.join(copies, "_row", "left_anti").select(*docs.columns)
+    numbered = materialize(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")),
+                           "numbered-documents")
+    rows = numbered.select("row", "doc.doc_id", "doc.text")
+    groups = materialize(simhash_dedup.simhash_components(rows, SHINGLE_WORDS, NEAR_BITS, id_col="row").select(
+        F.col("doc_id").alias("row"), "component_id"), "near-copies")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
+    kept = (groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id")
+            .agg(first.alias("first")).select("first.row"))
+    copies = groups.join(kept, "row", "left_anti").select("row")
+    return numbered.join(copies, "row", "left_anti").select("doc.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
