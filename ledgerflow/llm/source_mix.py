@@ -2,10 +2,12 @@
 
 Every source is given a target number of words.  A source whose target is
 above its size first gives certain whole copies of all its documents; what is
-left is a sample without replacement in which every document has the same
-inclusion probability within its source, and different ones across sources.
+left is a sample without replacement.  A document's odds of being in it grow with
+its length, because longer texts show more connected language.
 The sample is taken by order: documents are ranked by random odds divided by
 inclusion odds, and the first ones are taken until their words fill the rest.
+Where that cut falls scales the odds of a source's documents alike, so only their
+proportions are set beforehand.
 
 A source's ranking is cut into slices whose sizes are summed first, so no task
 ever sorts more than a slice, and the outcome is one cut-off per source.
@@ -37,6 +39,17 @@ def random_share(key: Column, size: Column) -> Column:
     return (F.pmod(F.xxhash64(F.lit(SEED), key, size), F.lit(2**52)) + 0.5) / float(2**52)
 
 
+def inclusion_odds(size: Column) -> Column:
+    """Odds of a document against those of others in its source."""
+    return F.log(size + 2.0)
+
+
+def place_of(doc_id: Column, size: Column) -> Column:
+    """Place in the ranking, from 0 to 1: random odds over inclusion odds, written as a share."""
+    share = random_share(doc_id, size)
+    return share / (share + (1 - share) * inclusion_odds(size))
+
+
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, total_share: float = TOTAL_SHARE,
                    most_copies: int = MOST_COPIES) -> DataFrame:
     """``source, source_size, target`` for ``sizes`` (``source, size``).
@@ -69,19 +82,18 @@ def mix_plan(sizes: DataFrame, **options) -> DataFrame:
     """
     rate = F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0.0))
     targets = (source_targets(sizes, **options).withColumn("copies", F.floor(rate).cast("int"))
-               .withColumn("chance", rate - F.col("copies"))
-               .withColumn("wanted", F.col("chance") * F.col("source_size")))
+               .withColumn("wanted", (rate - F.col("copies")) * F.col("source_size")))
     targets = materialize(targets, "mix-targets")
-    ranked = sizes.withColumn("slice", F.floor(random_share(F.col("doc_id"), F.col("size")) * SLICES))
+    ranked = sizes.withColumn("slice", F.floor(place_of(F.col("doc_id"), F.col("size")) * SLICES))
     slices = ranked.groupBy("source", "slice").agg(F.sum("size").alias("words"))
     upto = W.partitionBy("source").orderBy("slice")
     slices = slices.withColumn("before", F.sum("words").over(upto) - F.col("words"))
     same = F.col("s.source").eqNullSafe(F.col("t.source"))
     edge = (slices.alias("s").join(targets.where("wanted > 0").alias("t"), same)
             .where("before < wanted AND wanted <= before + words")
-            .select("s.source", "slice", "before", "wanted", "chance"))
+            .select("s.source", "slice", "before", "wanted"))
     same = F.col("r.source").eqNullSafe(F.col("e.source")) & (F.col("r.slice") == F.col("e.slice"))
-    place = ranking(F.col("doc_id"), F.col("size"), F.col("chance"))
+    place = ranking(F.col("doc_id"), F.col("size"))
     order = W.partitionBy("source").orderBy("place")
     last = (ranked.alias("r").join(edge.alias("e"), same)
             .select("r.source", "size", "before", "wanted", place.alias("place"))
@@ -92,23 +104,21 @@ def mix_plan(sizes: DataFrame, **options) -> DataFrame:
     same = F.col("t.source").eqNullSafe(F.col("l.source"))
     # Without a document of the edge slice inside, the cut lies just before its first one.
     plan = (targets.alias("t").join(last.alias("l"), same, "left")
-            .select("t.source", "source_size", "target", "copies", "chance",
+            .select("t.source", "source_size", "target", "copies",
                     F.coalesce("inside", "least").alias("last"), F.col("inside").isNotNull().alias("closed")))
     # Written, its size is known: while it is small, Spark sends it to the documents
     # instead of dealing the documents out by source.
     return materialize(plan, "mix-plan")
 
 
-def ranking(doc_id: Column, size: Column, chance: Column) -> Column:
-    """Random odds over inclusion odds, then the document itself to settle ties."""
-    share = random_share(doc_id, size)
-    odds = (share / (1 - share)) / (chance / (1 - chance))
-    return F.struct(odds.alias("odds"), doc_id.alias("doc_id"), size.alias("size"))
+def ranking(doc_id: Column, size: Column) -> Column:
+    """Place in the ranking, then the document itself to settle ties."""
+    return F.struct(place_of(doc_id, size).alias("place"), doc_id.alias("doc_id"), size.alias("size"))
 
 
 def copies_taken(doc_id: Column, size: Column) -> Column:
     """Copies of a document that the joined plan takes."""
-    place = ranking(doc_id, size, F.col("chance"))
+    place = ranking(doc_id, size)
     extra = F.when(F.col("last").isNull(), False).when(F.col("closed"), place <= F.col("last")).otherwise(
         place < F.col("last"))
     return F.col("copies") + extra.cast("int")

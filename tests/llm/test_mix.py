@@ -63,3 +63,23 @@ def test_empty_tables(spark):
     assert source_mix.mix_sources(docs).count() == 0
     blank = spark.createDataFrame([(1, "", "a"), (2, None, None)], docs.schema)
     assert [r.taken for r in source_mix.mix_sources(blank).collect()] == [0, 0]
+
+
+def test_documents_are_taken_as_often_as_their_odds_say(spark, monkeypatch):
+    """Made-up documents of three lengths; over many seeds their odds stand in the set proportions."""
+    import math
+
+    from pyspark.sql import functions as F
+
+    rows = [(i, "w " * (3, 30, 300)[i % 3], "ab"[i % 2]) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = None
+    seeds = 12
+    for seed in range(seeds):
+        monkeypatch.setattr(source_mix, "SEED", seed)
+        mix = source_mix.mix_sources(docs, weights=(1, 1), total_share=0.5).select("doc_id", "size", (F.col("taken") > 0).cast("int").alias("in"))
+        taken = mix if taken is None else taken.union(mix)
+    share = {r.size: r.share for r in taken.groupBy("size").agg(F.avg("in").alias("share")).collect()}
+    odds = {size: p / (1 - p) for size, p in share.items()}
+    for size in (3, 30):
+        assert abs(math.log(odds[300] / odds[size]) - math.log(math.log(302) / math.log(size + 2))) < 0.25
