@@ -149,9 +149,13 @@ def spending_day_clusters(tx: DataFrame) -> tuple[DataFrame, DataFrame]:
     return days, profiles
 
 
-def _nearest(centers: list[list[float]]) -> Column:
-    dist = [sum(((F.col(z) - F.lit(float(c[i]))) ** 2 for i, z in enumerate(Z)), F.lit(0.0))
+def _distances(centers: list[list[float]]) -> list[Column]:
+    return [sum(((F.col(z) - F.lit(float(c[i]))) ** 2 for i, z in enumerate(Z)), F.lit(0.0))
             for c in centers]
+
+
+def _nearest(centers: list[list[float]]) -> Column:
+    dist = _distances(centers)
     best = F.lit(0)
     best_d = dist[0]
     for i in range(1, len(dist)):
@@ -161,19 +165,30 @@ def _nearest(centers: list[list[float]]) -> Column:
 
 
 def pooled_day_clusters(tx: DataFrame, min_days: int = MIN_DAYS) -> tuple[DataFrame, list[list[float]]]:
-    """One k-means over all eligible users' days.  Returns ``(days, centroids)``."""
+    """One k-means over all eligible users' days.  Returns ``(days, centroids)``.
+
+    Without any eligible user there are no rows and no centroids.
+    """
     daily = daily_spend_features(tx)
     z = daily_feature_zscores(daily)
     days = z.groupBy("user_id").agg(F.count(F.lit(1)).alias("_days"))
     pts = z.join(days.where(F.col("_days") >= min_days).select("user_id"), "user_id").checkpoint()
+    if pts.isEmpty():
+        return pts.select("user_id", "day", F.lit(0).alias("cluster_id")), []
     model = KMeans(k=K, seed=SEED, featuresCol="vec", maxIter=50, tol=0.0).fit(
         pts.select(array_to_vector(F.array(*Z)).alias("vec")))
     centers = [list(map(float, c)) for c in model.clusterCenters()]
-    moved = True
-    while moved:  # until no day changes its cluster
-        labelled = pts.withColumn("cluster_id", _nearest(centers))
-        rows = labelled.groupBy("cluster_id").agg(*[F.avg(z).alias(z) for z in Z]) \
+    moved, least = True, float("inf")
+    while moved:  # until no day changes its cluster, or only rounding would move one
+        distances = _distances(centers)
+        own = F.least(*distances) if len(distances) > 1 else distances[0]
+        labelled = pts.withColumn("cluster_id", _nearest(centers)).withColumn("_distance", own)
+        rows = labelled.groupBy("cluster_id").agg(*[F.avg(z).alias(z) for z in Z], F.sum("_distance").alias("_distance")) \
             .orderBy("cluster_id").collect()
+        distance = sum(r["_distance"] for r in rows)
+        if distance >= least:
+            break
+        least = distance
         new = [[float(r[z]) for z in Z] for r in rows]
         moved = not pts.where(_nearest(centers) != _nearest(new)).isEmpty()
         centers = new

@@ -30,13 +30,11 @@ SLOPES = StructType([StructField(n, DoubleType())
 
 @pandas_udf(SLOPES)
 def _solve(cov: pd.Series, cxy: pd.Series) -> pd.DataFrame:
-    out = np.zeros((len(cov), 3))
-    for k, (c, v) in enumerate(zip(cov, cxy)):
-        m = np.zeros((3, 3))
-        for (i, j), value in zip(_PAIRS, c):
-            m[i, j] = m[j, i] = value
-        out[k] = np.linalg.pinv(m, rcond=1e-10, hermitian=True) @ np.asarray(v, dtype=float)
-    return pd.DataFrame(out, columns=["slope_month", "slope_day_of_week", "slope_hour"])
+    parts, m = np.array(cov.tolist(), float).reshape(-1, len(_PAIRS)), np.zeros((len(cov), 3, 3))
+    for k, (i, j) in enumerate(_PAIRS):
+        m[:, i, j] = m[:, j, i] = parts[:, k]
+    slopes = np.linalg.pinv(m, rcond=1e-10, hermitian=True) @ np.array(cxy.tolist(), float).reshape(-1, 3, 1)
+    return pd.DataFrame(slopes[:, :, 0], columns=["slope_month", "slope_day_of_week", "slope_hour"])
 
 
 def category_amount_models(tx: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:

@@ -156,7 +156,7 @@ def cluster_profiles(spark: SparkSession, root: str) -> DataFrame:
 def pooled_spending_day_clusters(spark: SparkSession, root: str) -> DataFrame:
     days, centers = clustering.pooled_day_clusters(read_table(spark, root, "ledger"))
     rows = [(i, *c) for i, c in enumerate(centers)]
-    spark.createDataFrame(rows, ["cluster_id", *clustering.Z]).write.mode("overwrite") \
+    spark.createDataFrame(rows, ", ".join(["cluster_id long", *(f"{z} double" for z in clustering.Z)])).write.mode("overwrite") \
         .parquet(f"{model_dir(spark, root)}/day_centroids")
     return days
 
