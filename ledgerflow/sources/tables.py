@@ -35,6 +35,6 @@ def restrict_users(df: DataFrame, users: Iterable[int] | DataFrame | None) -> Da
     if users is None:
         return df
     if isinstance(users, DataFrame):
-        return df.join(users.select("user_id").distinct(), "user_id", "left_semi")
+        return df.join(users.select("user_id").distinct(), "user_id", "left_semi").select(*df.columns)
     ids = sorted({int(u) for u in users})
     return df.where(F.col("user_id").isin(ids))
