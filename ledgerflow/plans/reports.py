@@ -258,3 +258,7 @@ def spending_insights_report(spark, root):
 
 def duplicate_transactions(spark, root):
     return mutations.duplicate_transactions(_ledger(spark, root))
+
+
+def unusual_transactions(spark, root):
+    return patterns.unusual_transactions(_ledger(spark, root))

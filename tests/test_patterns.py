@@ -123,3 +123,19 @@ def test_listing_of_undated_and_midnight_rows(spark):
     got = [r.id for r in rankings.list_transactions(ledger(spark, rows)).orderBy("position").collect()]
     want = sorted(rows, key=lambda r: (r[5] is None, -(r[5] or base).timestamp(), r[0]))
     assert got == [r[0] for r in want]
+
+
+def test_equal_amounts_are_never_unusual(spark):
+    """Made-up expenses: after eleven equal amounts, the same one is usual and one cent more is not."""
+    import datetime as dt
+    from decimal import Decimal
+
+    from ledgerflow import schema
+    from ledgerflow.operators import patterns
+
+    day = lambda n: dt.datetime(2024, 1, 1) + dt.timedelta(days=n)
+    amounts = ["0.10"] * 11 + ["0.10", "0.11"]
+    rows = [(i, 1, "Expense", "Food", None, None, Decimal(a), None, day(i)) for i, a in enumerate(amounts)]
+    rows += [(50 + i, 2, "Expense", "Food", None, None, Decimal(10**i), None, day(0)) for i in range(12)]
+    got = patterns.unusual_transactions(spark.createDataFrame(rows, schema.LEDGER)).collect()
+    assert [(r.id, r.earlier_count) for r in got] == [(12, 12)]
