@@ -28,8 +28,8 @@ def running_totals_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def month_to_date_stream(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     out = new_run_dir(spark, "month_to_date_stream")
-    _, groups = jobs.run_month_to_date(spark, root, out, f"{out}/checkpoint", as_of)
-    return jobs.month_to_date_result(groups)
+    _, updates = jobs.run_month_to_date(spark, root, out, f"{out}/checkpoint", as_of)
+    return updates.latest()
 
 
 def budget_status_stream(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
@@ -44,7 +44,7 @@ def csv_import_stream(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     out = new_run_dir(spark, "csv_import_stream")
     ledger = read_table(spark, root, "ledger")
     jobs.run_csv_import(spark, root, out, f"{out}/checkpoint", as_of, ledger)
-    return jobs.imported_ledger(spark, out, ledger)
+    return jobs.store_imported_ledger(spark, out, ledger, f"{out}/ledger")
 
 
 def manual_entry_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -6,9 +6,9 @@ that grow by each batch's own rows.  Calling it again with the same folders resu
 run stopped; ``trigger_once`` processes what is available and returns.
 
 Aggregations use Spark's streaming state (update mode): the state holds one
-row per key (user, or user x type x category x month), not ledger rows, and
-needs no watermark because late rows must still count.  The sinks write the
-updated keys only, and never read or copy the ledger.
+row per user, with its monthly groups where a report needs them, not ledger
+rows, and needs no watermark because late rows must still count.  The sinks
+write the updated keys only, and never read or copy the ledger.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from ledgerflow.operators import ingest, mutations
 from ledgerflow.operators.budgets import status_from_rollup
 from ledgerflow.operators.summaries import month_to_date_from_groups, user_totals
 from ledgerflow.streaming.tables import BatchLog, stream_table
+from ledgerflow.streaming.user_months import (CHANGES, groups_before, groups_now, remember_months,
+                                              typed_changes)
 
 MONEY = schema.MONEY
 
@@ -34,14 +36,14 @@ def _struct(*fields):
 
 TOTALS = _struct(("user_id", LongType()), ("total_income", MONEY), ("total_expenses", MONEY),
                  ("net_savings", MONEY))
-GROUPS = _struct(("user_id", LongType()), ("type", StringType()), ("category", StringType()),
-                 ("current_spent", MONEY), ("count", LongType()), ("highest_amount", MONEY))
-ROLLUP = _struct(("user_id", LongType()), ("type", StringType()), ("category", StringType()),
-                 ("month", TimestampNTZType()), ("amount", MONEY), ("count", LongType()),
-                 ("highest_amount", MONEY))
+MONTH_TO_DATE = _struct(("user_id", LongType()), ("category", StringType()), ("current_spent", MONEY),
+                        ("count", LongType()), ("highest_amount", MONEY), ("total_income", MONEY))
 STATUS = _struct(("user_id", LongType()), ("category", StringType()), ("current_spent", MONEY),
                  ("monthly_budget", schema.DoubleType()), ("pct_used", schema.DoubleType()),
                  ("status", StringType()))
+ALERTS = StructType([*STATUS.fields, StructField("previous_status", StringType())])
+#: The largest id given out so far.
+LAST_ID = _struct(("last_id", LongType()))
 
 
 def _run(query: DataFrame, sink, checkpoint: str, output_mode: str, trigger_once: bool):
@@ -54,6 +56,21 @@ def _run(query: DataFrame, sink, checkpoint: str, output_mode: str, trigger_once
     return handle
 
 
+def _id_source(spark: SparkSession, out_dir: str, stored: DataFrame):
+    """Where a batch's ids start, and how it notes the last one it gave out."""
+    log = BatchLog(spark, f"{out_dir}/last_id", LAST_ID, [])
+    stored_id = stored.agg(F.max("id")).first()[0] or 0
+
+    def start(batch_id: int) -> int:
+        return log.latest(batch_id).first()[0] or stored_id
+
+    def note(rows: DataFrame, batch_id: int) -> None:
+        last = F.coalesce(F.max("id"), F.lit(start(batch_id))).alias("last_id")
+        log.write(rows.agg(last), batch_id)
+
+    return start, note
+
+
 # ---- running totals -------------------------------------------------------------
 
 
@@ -79,28 +96,23 @@ def run_month_to_date(spark: SparkSession, root: str, out_dir: str, checkpoint:
     """This month's per-category spend, count, largest amount and income.
 
     Rows dated before the month are dropped before the aggregation, so they
-    never reach the state, whenever they arrive.
+    never reach the state, whenever they arrive.  A batch writes the new
+    figures of its users.
     """
     rows = stream_table(spark, root, "ledger", files_per_batch)
-    cur = rows.where(F.col("date") >= ts(month_start(as_of)))
-    agg = (cur.groupBy("user_id", "type", "category")
-           .agg(sum_money("amount").alias("current_spent"), F.count(F.lit(1)).alias("count"),
-                F.max("amount").alias("highest_amount")))
-    groups = BatchLog(spark, f"{out_dir}/groups", GROUPS, ["user_id", "type", "category"])
-    updates = f"{out_dir}/updates"
+    months = remember_months(rows.where(F.col("date") >= ts(month_start(as_of))))
+    changes = BatchLog(spark, f"{out_dir}/changes", CHANGES)
+    updates = BatchLog(spark, f"{out_dir}/updates", MONTH_TO_DATE, ["user_id", "category"])
 
     def sink(batch: DataFrame, batch_id: int):
-        groups.write(batch, batch_id)
-        touched = groups.read().where(F.col("batch") == batch_id).select("user_id")
-        changed = month_to_date_from_groups(groups.latest(batch_id + 1, touched))
-        changed.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
-            .parquet(f"{updates}/v={batch_id:012d}")
-
-    return _run(agg, sink, checkpoint, "update", trigger_once), groups
+        changes.write(typed_changes(batch), batch_id)
+        # Rows dated after the month count too, so a group's months are summed.
+        groups = (groups_now(changes.only(batch_id)).groupBy("user_id", "type", "category")
+                  .agg(sum_money("amount").alias("current_spent"), F.sum("count").alias("count"),
+                       F.max("highest_amount").alias("highest_amount")))
+        updates.write(month_to_date_from_groups(groups), batch_id)
 
-
-def month_to_date_result(groups: BatchLog) -> DataFrame:
-    return month_to_date_from_groups(groups.latest())
+    return _run(months, sink, checkpoint, "update", trigger_once), updates
 
 
 # ---- budget status ---------------------------------------------------------------------
@@ -111,35 +123,28 @@ def run_budget_status(spark: SparkSession, root: str, out_dir: str, checkpoint:
                       trigger_once: bool = True, files_per_batch: int = 1):
     """Category budget status for the month, re-graded as rows arrive.
 
-    The stream keeps the monthly rollup (user, type, category, month); each
-    batch re-grades the users it touched from that rollup with the batch
-    rules and appends a row to ``alerts`` for every category whose status
-    changed.
+    The state remembers every user's monthly groups.  Each batch grades its
+    users with the batch rules, from their groups now and before the batch,
+    and appends a row to ``alerts`` for every category whose status changed.
     """
-    rows = stream_table(spark, root, "ledger", files_per_batch)
-    agg = (rows.groupBy("user_id", "type", "category",
-                        F.trunc("date", "month").cast("timestamp_ntz").alias("month"))
-           .agg(sum_money("amount").alias("amount"), F.count(F.lit(1)).alias("count"),
-                F.max("amount").alias("highest_amount")))
-    rollup = BatchLog(spark, f"{out_dir}/rollup", ROLLUP, ["user_id", "type", "category", "month"])
+    months = remember_months(stream_table(spark, root, "ledger", files_per_batch))
+    changes = BatchLog(spark, f"{out_dir}/changes", CHANGES)
     status = BatchLog(spark, f"{out_dir}/status", STATUS, ["user_id", "category"])
-    alerts = f"{out_dir}/alerts"
-    cols = STATUS.fieldNames()
+    alerts = BatchLog(spark, f"{out_dir}/alerts", ALERTS)
+
+    def grade(groups: DataFrame) -> DataFrame:
+        return status_from_rollup(groups, allocation_policy, category_policy, as_of)
 
     def sink(batch: DataFrame, batch_id: int):
-        rollup.write(batch, batch_id)
-        touched = rollup.read().where(F.col("batch") == batch_id).select("user_id")
-        status.write(status_from_rollup(rollup.latest(batch_id + 1, touched), allocation_policy,
-                                        category_policy, as_of), batch_id)
-        fresh = status.read().where(F.col("batch") == batch_id)
-        prev = status.latest(batch_id, touched).select("user_id", "category", F.col("status").alias("_prev"))
-        changed = (fresh.join(prev, ["user_id", "category"], "left")
-                   .where(~F.col("status").eqNullSafe(F.col("_prev")))
-                   .select(*cols, F.col("_prev").alias("previous_status"),
-                           F.lit(batch_id).alias("batch_id")))
-        changed.write.mode("overwrite").parquet(f"{alerts}/v={batch_id:012d}")
+        changes.write(typed_changes(batch), batch_id)
+        users = changes.only(batch_id)
+        status.write(grade(groups_now(users)), batch_id)
+        before = grade(groups_before(users)).select(
+            "user_id", "category", F.col("status").alias("previous_status"))
+        graded = status.only(batch_id).join(before, ["user_id", "category"], "left")
+        alerts.write(graded.where(~F.col("status").eqNullSafe(F.col("previous_status"))), batch_id)
 
-    return _run(agg, sink, checkpoint, "update", trigger_once), status
+    return _run(months, sink, checkpoint, "update", trigger_once), status
 
 
 # ---- CSV import ----------------------------------------------------------------------------
@@ -162,13 +167,13 @@ def run_csv_import(spark: SparkSession, root: str, out_dir: str, checkpoint: str
     A user's rows are replaced by a file only if it is newer (upload time,
     then id) than the file that last replaced them, so the result does not
     depend on how uploads are split into batches.  A batch writes the rows of
-    its files and which file now stands for each user; :func:`imported_ledger`
+    its files and which file now stands for each user; :func:`store_imported_ledger`
     puts both together with the stored ledger.  Rejected records go to
     ``quarantine``.
     """
     uploads = stream_table(spark, root, "csv_uploads", files_per_batch)
     imported, applied = _import_logs(spark, out_dir)
-    stored_ids = ledger.agg(F.max("id")).first()[0] or 0
+    first_id, note_ids = _id_source(spark, out_dir, ledger)
 
     def sink(batch: DataFrame, batch_id: int):
         batch = batch.select(*schema.CSV_UPLOADS.fieldNames())
@@ -184,8 +189,8 @@ def run_csv_import(spark: SparkSession, root: str, out_dir: str, checkpoint: str
                  .where(F.col("_done").isNull()
                         | (F.struct("uploaded_at", "file_id") > F.col("_done")))
                  .select(*APPLIED.fieldNames()).checkpoint())
-        start = F.greatest(F.lit(stored_ids), imported.read(batch_id).select(F.max("id")).scalar())
-        imported.write(mutations.imported_rows(judged, newer, start), batch_id)
+        imported.write(mutations.imported_rows(judged, newer, F.lit(first_id(batch_id))), batch_id)
+        note_ids(imported.only(batch_id), batch_id)
         applied.write(newer, batch_id)
 
     return _run(uploads, sink, checkpoint, "append", trigger_once)
@@ -202,6 +207,12 @@ def imported_ledger(spark: SparkSession, out_dir: str, ledger: DataFrame) -> Dat
     return kept.unionByName(new.select(*IMPORTED.fieldNames()))
 
 
+def store_imported_ledger(spark: SparkSession, out_dir: str, ledger: DataFrame, path: str) -> DataFrame:
+    """Write the updated ledger to the new folder ``path``, once a run has ended."""
+    imported_ledger(spark, out_dir, ledger).write.parquet(path)
+    return spark.read.schema(IMPORTED).parquet(path)
+
+
 # ---- entry form ----------------------------------------------------------------------------
 
 OUTCOMES = _struct(("seq", LongType()), ("user_id", LongType()), ("reject_code", StringType()),
@@ -227,16 +238,16 @@ def run_manual_entries(spark: SparkSession, root: str, out_dir: str, checkpoint:
     outcomes = BatchLog(spark, f"{out_dir}/outcomes", OUTCOMES)
     if not totals.holds(STORED):
         totals.write(user_totals(ledger), STORED)
-    stored_ids = ledger.agg(F.max("id")).first()[0] or 0
+    first_id, note_ids = _id_source(spark, out_dir, ledger)
 
     def sink(batch: DataFrame, batch_id: int):
         validated = ingest.validate_entries(batch).checkpoint()
-        start = F.greatest(F.lit(stored_ids), appended.read(batch_id).select(F.max("id")).scalar())
         base = totals.latest(batch_id, validated.select("user_id"))
-        told, rows = mutations.append_entries(ledger, validated, base, start)
+        told, rows = mutations.append_entries(ledger, validated, base, F.lit(first_id(batch_id)))
         appended.write(rows, batch_id)
+        note_ids(appended.only(batch_id), batch_id)
         outcomes.write(told, batch_id)
-        ok = outcomes.read().where((F.col("batch") == batch_id) & F.col("reject_code").isNull())
+        ok = outcomes.only(batch_id).where(F.col("reject_code").isNull())
         last = (ok.groupBy("user_id").agg(F.max_by(F.struct("total_income", "total_expenses"),
                                                    "seq").alias("_t"))
                 .select("user_id", "_t.total_income", "_t.total_expenses"))

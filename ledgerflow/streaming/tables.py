@@ -4,17 +4,23 @@ A ``foreachBatch`` sink writes only the rows that its batch adds or changes,
 as one partition of a Parquet table named after the batch id.  Spark replays
 an unfinished batch with the same id after a restart, so the replay overwrites
 the same partition and every batch counts exactly once.  Readers take each
-key's newest row.
+key's newest row.  Every ``SNAPSHOT_EVERY`` batches these rows are written
+together, so that a batch that looks up earlier ones reads a snapshot and a few
+partitions, however long the stream has run.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerflow import schema
 
+SNAPSHOT_EVERY = 20
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -59,22 +65,50 @@ class BatchLog:
         fs.mkdirs(p)
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite") \
-            .parquet(f"{self.path}/batch={batch}")
+        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._folder(batch))
+        if self.keys is not None and (batch + 1) % SNAPSHOT_EVERY == 0 and batch > 0:
+            self.latest(batch + 1).write.mode("overwrite").parquet(self._snapshot(batch + 1))
 
-    def holds(self, batch: int) -> bool:
-        fs, p = _fs(self.spark, f"{self.path}/batch={batch}/_SUCCESS")
+    def _folder(self, batch: int) -> str:
+        return f"{self.path}/batch={batch}"
+
+    def _snapshot(self, before: int) -> str:
+        return f"{self.path}-snapshots/before={before}"
+
+    def _complete(self, folder: str) -> bool:
+        fs, p = _fs(self.spark, f"{folder}/_SUCCESS")
         return fs.exists(p)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows with their ``batch``, or those of the batches before one."""
+    def holds(self, batch: int) -> bool:
+        return self._complete(self._folder(batch))
+
+    def only(self, batch: int) -> DataFrame:
+        """The rows that one batch wrote."""
+        return self.spark.read.schema(self.schema).parquet(self._folder(batch))
+
+    def read(self) -> DataFrame:
+        """All rows with their ``batch``."""
         full = StructType([*self.schema.fields, StructField("batch", LongType())])
-        rows = self.spark.read.schema(full).parquet(self.path)
-        return rows if before is None else rows.where(F.col("batch") < before)
+        return self.spark.read.schema(full).parquet(self.path)
 
     def latest(self, before: int | None = None, of: DataFrame | None = None) -> DataFrame:
-        """Each key's newest row; ``of`` limits them to its values of ``user_id``."""
-        rows = self.read(before)
+        """Each key's newest row; ``of`` limits them to its values of ``user_id``.
+
+        ``before`` leaves out that batch and all later ones.
+        """
+        rows = self.read() if before is None else self._since_snapshot(before)
         if of is not None:
             rows = rows.join(of, "user_id", "left_semi")
         return newest(rows, self.keys).select(*self.schema.fieldNames())
+
+    def _since_snapshot(self, before: int) -> DataFrame:
+        start = before // SNAPSHOT_EVERY * SNAPSHOT_EVERY
+        while start > 0 and not self._complete(self._snapshot(start)):
+            start -= SNAPSHOT_EVERY
+        # Without a snapshot, rows stored before the stream began (batch -1) count too.
+        parts = [self.only(b).withColumn("batch", F.lit(b).cast("bigint"))
+                 for b in range(start if start > 0 else -1, before) if self.holds(b)]
+        if start > 0:
+            parts.append(self.spark.read.schema(self.schema).parquet(self._snapshot(start))
+                         .withColumn("batch", F.lit(start - 1).cast("bigint")))
+        return reduce(DataFrame.unionByName, parts) if parts else self.read().limit(0)

@@ -70,7 +70,7 @@ def test_month_to_date_stream(spark, root, workdir):
     run_in_two_goes(pieces, lambda: holder.update(
         g=jobs.run_month_to_date(spark, root, out, ck, AS_OF)[1]))
     want = summaries.month_to_date_stats(read_table(spark, data_dir(), "ledger"), AS_OF)
-    same_rows(jobs.month_to_date_result(holder["g"]), want)
+    same_rows(holder["g"].latest(), want)
 
 
 def test_budget_status_stream(spark, root, workdir):
@@ -95,7 +95,7 @@ def test_csv_import_stream(spark, root, workdir):
     src = data_dir()
     ledger = read_table(spark, src, "ledger")
     run_in_two_goes(pieces, lambda: jobs.run_csv_import(spark, root, out, ck, AS_OF, ledger))
-    got = jobs.imported_ledger(spark, out, ledger)
+    got = jobs.store_imported_ledger(spark, out, ledger, os.path.join(workdir, "updated"))
     want = batch_jobs.run_csv_import(read_table(spark, src, "csv_uploads"), ledger,
                                      os.path.join(workdir, "batch"), AS_OF)["ledger"]
     same_rows(got, want.drop("id"))
