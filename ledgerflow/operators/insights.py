@@ -65,8 +65,12 @@ def _merchant_groups(tx: DataFrame, days: Column) -> DataFrame:
 
 
 def merchant_patterns(tx: DataFrame) -> DataFrame:
-    """Spend and visit frequency per (user, merchant type) with a risk grade."""
-    return _merchant_groups(tx, F.count_distinct(F.to_date("date")))
+    """Spend and visit frequency per (user, merchant type) with a risk grade.
+
+    A set of days is bounded by the calendar and needs one shuffle, a distinct
+    count two.
+    """
+    return _merchant_groups(tx, F.size(F.collect_set(F.to_date("date"))))
 
 
 def approx_merchant_patterns(tx: DataFrame, rsd: float = 0.01) -> DataFrame:

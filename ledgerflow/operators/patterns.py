@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.calendar import month_start, ts
-from ledgerflow.operators.common import is_expense
+from ledgerflow.functions.money import money
+from ledgerflow.operators.common import expense_amount, income_amount, is_expense, is_income
 from ledgerflow.operators.sequencing import Level, running_sums
 from ledgerflow.session import ship_package
 
@@ -20,22 +21,29 @@ MOST_SPREAD_PCT = 110
 
 
 def recurring_payments(tx: DataFrame, least_payments: int = 3) -> DataFrame:
-    """Monthly expenses of stable amount per user and note, with the next date.
+    """Monthly expenses of stable amount per user and note, with the next date."""
+    return _monthly_series(tx.where(is_expense()), least_payments).drop("type").withColumn(
+        "next_date", F.add_months("last_date", 1))
+
+
+def _monthly_series(tx: DataFrame, least_payments: int) -> DataFrame:
+    """Payments of stable amount that come round monthly, per user, type and note.
 
     Equal amounts on one day are one payment; a day with two different amounts
     breaks the pattern.  Only payments since the last gap of more than
     ``MOST_GAP`` days count.  The ledger is first reduced to one row per user,
     note and day, so later steps never hold more rows of a note than days.
     """
-    paid = tx.where(is_expense() & F.col("date").isNotNull() & (F.col("amount") > 0) & (F.col("note") != ""))
-    days = (paid.groupBy("user_id", "note", F.to_date("date").alias("day"))
+    key = ["user_id", "type", "note"]
+    paid = tx.where(F.col("date").isNotNull() & (F.col("amount") > 0) & (F.col("note") != ""))
+    days = (paid.groupBy(*key, F.to_date("date").alias("day"))
             .agg(F.min("amount").alias("low"), F.max("amount").alias("high")))
-    bill = Window.partitionBy("user_id", "note")
+    bill = Window.partitionBy(*key)
     gap = F.date_diff("day", F.lag("day").over(bill.orderBy("day")))
     days = days.withColumn("gap", gap)
     begins = F.col("gap").isNull() | (F.col("gap") > MOST_GAP)
     days = days.withColumn("start", F.max(F.when(begins, F.col("day"))).over(bill))
-    runs = (days.where(F.col("day") >= F.col("start")).groupBy("user_id", "note").agg(
+    runs = (days.where(F.col("day") >= F.col("start")).groupBy(*key).agg(
         F.count(F.lit(1)).alias("payments"),
         F.min("day").alias("first_date"), F.max("day").alias("last_date"),
         F.max_by("high", "day").alias("last_amount"),
@@ -44,8 +52,37 @@ def recurring_payments(tx: DataFrame, least_payments: int = 3) -> DataFrame:
                 & ((F.col("day") == F.col("start")) | (F.col("gap") >= LEAST_GAP))).alias("regular")))
     return (runs.where(F.col("regular") & (F.col("payments") >= least_payments)
                        & (F.col("high") * 100 <= F.col("low") * MOST_SPREAD_PCT))
-            .select("user_id", "note", "payments", "first_date", "last_date", "last_amount",
-                    F.add_months("last_date", 1).alias("next_date")))
+            .select(*key, "payments", "first_date", "last_date", "last_amount"))
+
+
+def cash_flow_projection(tx: DataFrame, as_of, days_ahead: int = 60) -> DataFrame:
+    """Each user's balance after every bill and pay expected in the next days.
+
+    A monthly series (see :func:`recurring_payments`) goes on unless its last
+    payment is over ``MOST_GAP`` days old.  It falls due on its last payment's
+    day of the month, or on the last day of shorter months.  The balance
+    starts from all the user's rows up to ``as_of``, undated ones included;
+    payments due on one day share it.
+    """
+    today = F.lit(str(as_of)).cast("date")
+    known = tx.where(F.col("date").isNull() | (F.to_date("date") <= today))
+    series = _monthly_series(known.where(is_income() | is_expense()), 3)
+    live = series.where(F.date_diff(today, F.col("last_date")) <= MOST_GAP)
+    months = F.explode(F.sequence(F.lit(1), F.lit((MOST_GAP + days_ahead) // 28 + 1)))
+    due = (live.withColumn("_months", months)
+           .select("user_id", F.expr("add_months(last_date, _months)").alias("due_date"), "type", "note",
+                   F.col("last_amount").alias("amount"))
+           .where((F.col("due_date") > today) & (F.col("due_date") <= F.date_add(today, days_ahead))))
+    signed = F.coalesce(income_amount(), F.lit(0)) - F.coalesce(expense_amount(), F.lit(0))
+    # Today's balance is the first of at most days_ahead + 1 rows per user.
+    days = (known.groupBy("user_id").agg(F.sum(signed).alias("net")).withColumn("due_date", today)
+            .unionByName(due.groupBy("user_id", "due_date").agg(F.sum(signed).alias("net"))))
+    so_far = F.sum("net").over(Window.partitionBy("user_id").orderBy("due_date"))
+    balances = days.select(F.col("user_id").alias("_user"), F.col("due_date").alias("_day"),
+                           money(so_far).alias("balance"))
+    same_day = F.col("user_id").eqNullSafe(F.col("_user")) & (F.col("due_date") == F.col("_day"))
+    return due.join(balances, same_day).select(
+        "user_id", "due_date", "type", "note", "amount", "balance", (F.col("balance") < 0).alias("shortfall"))
 
 
 def spend_forecast(tx: DataFrame, as_of, least_months: int = 3) -> DataFrame:

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.calendar import ts
-from ledgerflow.operators import ingest, monthly_totals, mutations, updates
+from ledgerflow.operators import import_impact as impacts
+from ledgerflow.operators import ingest, monthly_totals, mutations, statements, updates
 from ledgerflow.operators.budgets import category_thresholds_calc
 from ledgerflow.operators.filters import filter_transactions
 from ledgerflow.operators.rankings import breakdown_with_top
@@ -64,6 +65,21 @@ def csv_import(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     return out["ledger"]
 
 
+def run_import_impact(uploads: DataFrame, ledger: DataFrame, out_dir: str, as_of=AS_OF) -> dict[str, DataFrame]:
+    """What each file changed, and the transactions it removed."""
+    judged = _save(ingest.judge_csv_records(uploads, as_of), f"{out_dir}/records")
+    files = _save(impacts.applied_files(judged, uploads), f"{out_dir}/files")
+    rows = impacts.replaced_and_new_rows(ledger, judged, files)
+    return {"removed": _save(impacts.removed_transactions(rows), f"{out_dir}/removed"),
+            "impact": _save(impacts.import_impact(rows), f"{out_dir}/impact")}
+
+
+def import_impact(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Transactions that each CSV import kept, removed and added."""
+    return run_import_impact(read_table(spark, root, "csv_uploads"), read_table(spark, root, "ledger"),
+                             new_run_dir(spark, "import_impact"), as_of)["impact"]
+
+
 def run_csv_folder_import(folder: str, ledger: DataFrame, out_dir: str, as_of=AS_OF
                           ) -> dict[str, DataFrame]:
     """Import a folder of users' files; those of other kinds, or without ids, are skipped.
@@ -284,3 +300,18 @@ def dashboard_export(spark: SparkSession, root: str, type="all", category="all",
                                 read_table(spark, root, "app_users"), out_dir,
                                 type=type, category=category, period=period, as_of=as_of)
     return docs
+
+
+# ---- statements ----------------------------------------------------------------------------
+
+
+def run_monthly_statements(ledger: DataFrame, out_dir: str) -> DataFrame:
+    """Write one JSON document per user and month to ``out_dir/statements``."""
+    docs = _save(statements.monthly_statements(ledger), f"{out_dir}/documents")
+    docs.write.mode("errorifexists").json(f"{out_dir}/statements")
+    return docs
+
+
+def monthly_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Every user's account statement for each month."""
+    return run_monthly_statements(read_table(spark, root, "ledger"), new_run_dir(spark, "monthly_statements"))

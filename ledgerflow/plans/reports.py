@@ -183,6 +183,12 @@ def recurring_payments(spark, root):
         _ledger(spark, root).unionByName(read_table(spark, root, "ledger_bills")))
 
 
+def cash_flow_projection(spark, root, as_of=AS_OF):
+    """Each user's balance over the next 60 days, from their recurring bills and pay."""
+    return patterns.cash_flow_projection(
+        _ledger(spark, root).unionByName(read_table(spark, root, "ledger_bills")), as_of)
+
+
 def spend_forecast(spark, root, as_of=AS_OF):
     """This month's expected spending per category, from the trend of the months before."""
     return patterns.spend_forecast(_ledger(spark, root), as_of)

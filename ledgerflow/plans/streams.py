@@ -40,6 +40,14 @@ def budget_status_stream(spark: SparkSession, root: str, as_of=AS_OF) -> DataFra
     return status.latest()
 
 
+def threshold_alert_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts on spending above users' stored thresholds, one per category and month."""
+    out = new_run_dir(spark, "threshold_alert_stream")
+    _, alerts = jobs.run_threshold_alerts(spark, root, out, f"{out}/checkpoint",
+                                          read_table(spark, root, "category_thresholds"))
+    return alerts.read().drop("batch")
+
+
 def csv_import_stream(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     out = new_run_dir(spark, "csv_import_stream")
     ledger = read_table(spark, root, "ledger")

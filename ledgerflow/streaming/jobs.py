@@ -15,13 +15,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from ledgerflow import schema
 from ledgerflow.functions.calendar import month_start, ts
 from ledgerflow.functions.money import money, sum_money, zero_money
 from ledgerflow.operators import ingest, mutations
 from ledgerflow.operators.budgets import status_from_rollup
+from ledgerflow.operators.sequencing import id_levels, running_sums
 from ledgerflow.operators.summaries import month_to_date_from_groups, user_totals
 from ledgerflow.streaming.tables import BatchLog, stream_table
 from ledgerflow.streaming.user_months import (CHANGES, groups_before, groups_now, remember_months,
@@ -147,6 +148,57 @@ def run_budget_status(spark: SparkSession, root: str, out_dir: str, checkpoint:
     return _run(months, sink, checkpoint, "update", trigger_once), status
 
 
+# ---- threshold alerts --------------------------------------------------------------------
+
+MONTH_KEY = ["user_id", "category", "year_month"]
+SPENT = _struct(("user_id", LongType()), ("category", StringType()), ("year_month", StringType()),
+                ("total", MONEY), ("alerted", BooleanType()))
+THRESHOLD_ALERTS = _struct(("user_id", LongType()), ("category", StringType()), ("year_month", StringType()),
+                           ("id", LongType()), ("spent", MONEY), ("limit_amount", schema.DoubleType()))
+
+
+def spending_limits(thresholds: DataFrame) -> DataFrame:
+    """The lowest stored limit per user and category."""
+    limit = F.coalesce("dynamic_threshold", "base_threshold")
+    return (thresholds.groupBy("user_id", "category").agg(F.min(limit).alias("limit_amount"))
+            .where(F.col("limit_amount").isNotNull()))
+
+
+def run_threshold_alerts(spark: SparkSession, root: str, out_dir: str, checkpoint: str, thresholds: DataFrame,
+                         trigger_once: bool = True, files_per_batch: int = 1):
+    """Alert once per user, category and month, at the row that takes spending above the limit.
+
+    Rows arrive in id order.  A batch reads what its months had spent before
+    (see :class:`BatchLog`), and adds its rows up in order of id; a busy month
+    is summed over many tasks.
+    """
+    rows = stream_table(spark, root, "ledger", files_per_batch)
+    spent = BatchLog(spark, f"{out_dir}/spent", SPENT, MONTH_KEY)
+    alerts = BatchLog(spark, f"{out_dir}/alerts", THRESHOLD_ALERTS)
+    limits = spending_limits(thresholds)
+
+    def sink(batch: DataFrame, batch_id: int):
+        paid = (batch.where((F.col("type") == "Expense") & F.col("date").isNotNull())
+                .join(limits, ["user_id", "category"])
+                .select(*MONTH_KEY[:2], F.date_format("date", "yyyy-MM").alias("year_month"), "id", "amount",
+                        "limit_amount").checkpoint())
+        before = spent.latest(batch_id, paid.select("user_id"))
+        summed = (running_sums(paid, MONTH_KEY, [F.col("id").asc()], id_levels(), {"_run": F.col("amount")})
+                  .join(before, MONTH_KEY, "left")
+                  .withColumn("spent", money(F.coalesce("total", zero_money()) + F.col("_run"))))
+        above = summed.where(~F.coalesce("alerted", F.lit(False)) & (F.col("spent") > F.col("limit_amount")))
+        first = F.min_by(F.struct("id", "spent", "limit_amount"), "id").alias("_first")
+        alerts.write(above.groupBy(*MONTH_KEY).agg(first).select(*MONTH_KEY, "_first.*"), batch_id)
+        new = alerts.only(batch_id).select(*MONTH_KEY, F.lit(True).alias("_new"))
+        now = (paid.groupBy(*MONTH_KEY).agg(F.sum("amount").alias("_sum"))
+               .join(before, MONTH_KEY, "left").join(new, MONTH_KEY, "left"))
+        spent.write(now.select(
+            *MONTH_KEY, money(F.coalesce("total", zero_money()) + F.coalesce("_sum", zero_money())).alias("total"),
+            F.coalesce("_new", "alerted", F.lit(False)).alias("alerted")), batch_id)
+
+    return _run(rows, sink, checkpoint, "append", trigger_once), alerts
+
+
 # ---- CSV import ----------------------------------------------------------------------------
 
 IMPORTED = StructType(list(schema.LEDGER.fields) + [StructField("file_id", LongType()),

@@ -35,7 +35,8 @@ def test_report_matches_reference_sql(spark, con, name):
                                   "time_slot_patterns", "running_totals", "top_transactions",
                                   "spending_insights_report", "category_trend",
                                   "recurring_payments", "spend_forecast", "transaction_edits",
-                                  "monthly_totals_refresh", "unusual_transactions"])
+                                  "monthly_totals_refresh", "unusual_transactions",
+                                  "cash_flow_projection", "monthly_statements"])
 def test_odd_tables_match_reference_sql(spark, name):
     root = data_dir("odd")
     assert_same(_query(name)(spark, root), duck(root), SQL[name])

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import budgets, ingest, mutations, summaries
 from ledgerflow.plans import jobs as batch_jobs
+from ledgerflow.plans import reference_sql
 from ledgerflow.sources.tables import read_table
 from ledgerflow.streaming import jobs
-from tests.compare import _close, _norm
+from tests.compare import _close, _norm, assert_same, duck
 from tests.conftest import data_dir
 
 AS_OF = dt.date(2024, 8, 31)
@@ -88,6 +89,16 @@ def test_budget_status_stream(spark, root, workdir):
     assert alerts.count() >= want.count()
 
 
+def test_threshold_alert_stream(spark, root, workdir):
+    pieces = split_table(data_dir(), root, "ledger", "id")
+    out, ck = os.path.join(workdir, "out"), os.path.join(workdir, "ck")
+    thresholds = read_table(spark, data_dir(), "category_thresholds")
+    holder = {}
+    run_in_two_goes(pieces, lambda: holder.update(
+        a=jobs.run_threshold_alerts(spark, root, out, ck, thresholds)[1]))
+    assert_same(holder["a"].read().drop("batch"), duck(data_dir()), reference_sql()["threshold_alert_stream"])
+
+
 def test_csv_import_stream(spark, root, workdir):
     pieces = split_table(data_dir(), root, "csv_uploads", [("uploaded_at", "ascending"),
                                                            ("file_id", "ascending")])
