@@ -70,8 +70,9 @@ def run_import_impact(uploads: DataFrame, ledger: DataFrame, out_dir: str, as_of
     judged = _save(ingest.judge_csv_records(uploads, as_of), f"{out_dir}/records")
     files = _save(impacts.applied_files(judged, uploads), f"{out_dir}/files")
     rows = impacts.replaced_and_new_rows(ledger, judged, files)
-    return {"removed": _save(impacts.removed_transactions(rows), f"{out_dir}/removed"),
-            "impact": _save(impacts.import_impact(rows), f"{out_dir}/impact")}
+    counts = _save(impacts.transaction_counts(rows), f"{out_dir}/counts")
+    return {"removed": _save(impacts.removed_transactions(rows, counts), f"{out_dir}/removed"),
+            "impact": _save(impacts.import_impact(counts), f"{out_dir}/impact")}
 
 
 def import_impact(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:

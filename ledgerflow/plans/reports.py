@@ -218,10 +218,15 @@ def top_categories(spark, root, k: int = 3):
     return rankings.top_categories(_ledger(spark, root), k)
 
 
-def breakdown_with_top(spark, root, type=ALL, category=ALL, period=ALL, as_of=AS_OF):
+def breakdown_with_top(spark, root, type=ALL, category=ALL, period=ALL, as_of=AS_OF,
+                       top_of_filtered: bool = False):
+    """Totals per group of the filtered rows, with the group's largest rows.
+
+    These come from the whole ledger, or with ``top_of_filtered`` from the filtered rows.
+    """
     tx = _ledger(spark, root)
-    return rankings.breakdown_with_top(
-        filters.filter_transactions(tx, type, category, period, as_of), tx)
+    filtered = filters.filter_transactions(tx, type, category, period, as_of)
+    return rankings.breakdown_with_top(filtered, filtered if top_of_filtered else tx)
 
 
 def top_transaction_feed(spark, root, type=ALL, category=ALL, period=ALL, as_of=AS_OF,

@@ -59,7 +59,7 @@ def _run(query: DataFrame, sink, checkpoint: str, output_mode: str, trigger_once
 
 def _id_source(spark: SparkSession, out_dir: str, stored: DataFrame):
     """Where a batch's ids start, and how it notes the last one it gave out."""
-    log = BatchLog(spark, f"{out_dir}/last_id", LAST_ID, [])
+    log = BatchLog(spark, f"{out_dir}/last_id", LAST_ID, [], looked_up=True)
     stored_id = stored.agg(F.max("id")).first()[0] or 0
 
     def start(batch_id: int) -> int:
@@ -173,7 +173,7 @@ def run_threshold_alerts(spark: SparkSession, root: str, out_dir: str, checkpoin
     is summed over many tasks.
     """
     rows = stream_table(spark, root, "ledger", files_per_batch)
-    spent = BatchLog(spark, f"{out_dir}/spent", SPENT, MONTH_KEY)
+    spent = BatchLog(spark, f"{out_dir}/spent", SPENT, MONTH_KEY, looked_up=True)
     alerts = BatchLog(spark, f"{out_dir}/alerts", THRESHOLD_ALERTS)
     limits = spending_limits(thresholds)
 
@@ -209,7 +209,7 @@ APPLIED = _struct(("user_id", LongType()), ("uploaded_at", TimestampNTZType()),
 
 def _import_logs(spark: SparkSession, out_dir: str) -> tuple[BatchLog, BatchLog]:
     return (BatchLog(spark, f"{out_dir}/imported", IMPORTED),
-            BatchLog(spark, f"{out_dir}/applied", APPLIED, ["user_id"]))
+            BatchLog(spark, f"{out_dir}/applied", APPLIED, ["user_id"], looked_up=True))
 
 
 def run_csv_import(spark: SparkSession, root: str, out_dir: str, checkpoint: str, as_of,
@@ -286,7 +286,7 @@ def run_manual_entries(spark: SparkSession, root: str, out_dir: str, checkpoint:
     """
     entries = stream_table(spark, root, "manual_entries", files_per_batch)
     appended = BatchLog(spark, f"{out_dir}/appended", schema.LEDGER)
-    totals = BatchLog(spark, f"{out_dir}/user_totals", USER_TOTALS, ["user_id"])
+    totals = BatchLog(spark, f"{out_dir}/user_totals", USER_TOTALS, ["user_id"], looked_up=True)
     outcomes = BatchLog(spark, f"{out_dir}/outcomes", OUTCOMES)
     if not totals.holds(STORED):
         totals.write(user_totals(ledger), STORED)

@@ -4,9 +4,9 @@ A ``foreachBatch`` sink writes only the rows that its batch adds or changes,
 as one partition of a Parquet table named after the batch id.  Spark replays
 an unfinished batch with the same id after a restart, so the replay overwrites
 the same partition and every batch counts exactly once.  Readers take each
-key's newest row.  Every ``SNAPSHOT_EVERY`` batches these rows are written
-together, so that a batch that looks up earlier ones reads a snapshot and a few
-partitions, however long the stream has run.
+key's newest row.  A log whose batches look up earlier ones writes these rows
+together every ``SNAPSHOT_EVERY`` batches, so that a lookup reads a snapshot and
+a few partitions, however long the stream has run.
 """
 
 from __future__ import annotations
@@ -56,17 +56,18 @@ class BatchLog:
     """A Parquet table with one partition of added or changed rows per batch."""
 
     def __init__(self, spark: SparkSession, path: str, table_schema: StructType,
-                 keys: list[str] | None = None):
+                 keys: list[str] | None = None, looked_up: bool = False):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = table_schema
         self.keys = keys
+        self.looked_up = looked_up
         fs, p = _fs(spark, self.path)
         fs.mkdirs(p)
 
     def write(self, rows: DataFrame, batch: int) -> None:
         rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._folder(batch))
-        if self.keys is not None and (batch + 1) % SNAPSHOT_EVERY == 0 and batch > 0:
+        if self.looked_up and batch >= 0 and (batch + 1) % SNAPSHOT_EVERY == 0:
             self.latest(batch + 1).write.mode("overwrite").parquet(self._snapshot(batch + 1))
 
     def _folder(self, batch: int) -> str:

@@ -63,7 +63,7 @@ def test_groups_now_and_before_each_batch(spark, workdir):
 
 def test_a_lookup_reads_few_batches(spark, workdir, monkeypatch):
     monkeypatch.setattr(tables, "SNAPSHOT_EVERY", 4)
-    log = tables.BatchLog(spark, os.path.join(workdir, "log"), jobs.USER_TOTALS, ["user_id"])
+    log = tables.BatchLog(spark, os.path.join(workdir, "log"), jobs.USER_TOTALS, ["user_id"], looked_up=True)
     start = spark.range(3).select(F.col("id").alias("user_id"), F.lit(0).cast(schema.MONEY).alias("total_income"),
                                   F.lit(0).cast(schema.MONEY).alias("total_expenses"))
     log.write(start, -1)

@@ -7,11 +7,13 @@ from collections import Counter, defaultdict
 from statistics import fmean, pstdev
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow import schema
 from ledgerflow.operators import clustering, filters, insights, regression, summaries
-from ledgerflow.plans import jobs
+from ledgerflow.plans import jobs, reports
 from ledgerflow.sources.tables import read_table, scan_ledger
+from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
 AS_OF = dt.date(2024, 8, 31)
@@ -106,3 +108,13 @@ def test_kept_thresholds_keep_their_values(spark, ledger, workdir):
 def test_pooled_clusters_without_eligible_users(spark):
     days, centers = clustering.pooled_day_clusters(spark.createDataFrame([], schema.LEDGER))
     assert days.columns == ["user_id", "day", "cluster_id"] and days.isEmpty() and centers == []
+
+
+def test_largest_rows_of_the_filtered_ones(spark):
+    con = duck(data_dir())
+    got = reports.breakdown_with_top(spark, data_dir(), period="this_month", top_of_filtered=True).select(
+        "user_id", "type", "category", F.transform("top_transactions", lambda t: t["amount"]).alias("amounts"))
+    assert_same(got, con, """
+        SELECT user_id, type, category, list(amount ORDER BY amount DESC)[1:3] AS amounts
+        FROM ledger WHERE date >= DATE '2024-08-01'
+        GROUP BY user_id, type, category""")
