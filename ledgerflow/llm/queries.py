@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import (
@@ -54,8 +54,11 @@ def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in every document, and how many of them only few sources hold."""
     found = secret_scan.scan_secrets(read_table(spark, root, "documents"))
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{name}")
-              for kind, name in enumerate(secret_scan.KINDS[:3])]
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [count(kind).alias(f"n_{name}") for kind, name in enumerate(secret_scan.KINDS[:3])]
     base = F.filter("spans", lambda s: s["kind"] < 3)
     return found.select(
         "doc_id", *counts,
