@@ -1,21 +1,21 @@
-"""Near-duplicate embeddings by a pigeonhole join over subspaces.
-
-For unit vectors, a cosine of at least ``c`` means a squared distance of at most
-``2 - 2c``.  Vectors are rotated, so that their spread is even, and split into
-blocks of few dimensions.  If every block of two vectors were further apart than
-its proportional share of that distance, the whole would be too; so each linked
-pair is within budget in at least one block.
-
-Each block is range-joined on its own: vectors fall into strips as wide as the
-block's radius along its first coordinate, and a strip meets itself and the next.
-Large strips are compared tile by tile.  Pairs within a block's budget are
-candidates; their exact cosine decides.  A pair found in several blocks counts in
-the first one only, and tasks return counts and the links that join groups, never
-all pairs.
+"""Near-duplicate embeddings by comparing small codes of all vectors, then the close ones exactly.
+
+Embeddings spread over many dimensions leave no cut that parts most pairs, so
+all pairs are compared.  What travels is kept small instead:
+
+1. Every vector is rounded to one byte per component.  Rounding turns a vector
+   by a bounded angle, so each linked pair is still close by its codes.  Codes
+   meet tile by tile, and a task returns only which vectors it found close to
+   which others, never all pairs.
+2. Vectors that are close over any number of steps form a group.  A group's
+   original vectors are compared with each other, and their exact cosine decides.
+
+Most vectors have no close neighbour, so only codes are ever sent more than once for them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -26,21 +26,39 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.common import prepare_workers
 from ledgerflow.llm.components import connected_components, local_roots
 from ledgerflow.llm.tiles import pair_up_tiles
-from ledgerflow.llm.vectors import lengths, matrix, packed_rows, rotation, usable
+from ledgerflow.llm.vectors import lengths, matrix, packed_rows, usable
 from ledgerflow.session import materialize
 
-BLOCKS = 4
-TILE_ROWS = 16384
-#: Rows of a tile that are compared at once, which bounds a task's memory.
-STEP_ROWS = 512
-#: Rounding room of the filters; the exact cosine decides.
-SLACK = 1e-6
-SEED = 42
+#: Codes in a tile at most, and the number of tiles that a smaller table is cut into.
+CODE_TILE_ROWS = 1 << 18
+CODE_TILES = 8
+#: Original vectors in a tile at most.
+TILE_ROWS = 8192
+#: Rows compared at once, which bounds a task's memory.
+STEP_ROWS = 1024
+#: Pairs gathered before they are merged into groups.
+MERGE_PAIRS = 1 << 20
+LARGEST_CODE = 127
+#: Rounding room of single precision.
+SLACK = 1e-5
+
+
+def codes(vectors: np.ndarray) -> np.ndarray:
+    """Vectors scaled to their largest component and rounded to whole numbers of one byte."""
+    return np.rint(vectors / np.abs(vectors).max(axis=1)[:, None] * LARGEST_CODE).astype(np.int8)
+
+
+def least_code_cosine(least_cosine: float, width: int) -> float:
+    """A cosine that the codes of two vectors reach whenever the vectors reach ``least_cosine``.
+
+    Rounding moves a vector of length ``LARGEST_CODE`` or more by half a unit per component.
+    """
+    turn = np.arcsin(min(1.0, np.sqrt(width) / 2 / LARGEST_CODE))
+    return float(np.cos(min(np.pi, np.arccos(least_cosine) + 2 * turn)))
 
 
-def block_bounds(width: int) -> list[tuple[int, int]]:
-    edges = np.linspace(0, width, min(BLOCKS, width) + 1).astype(int)
-    return list(zip(edges[:-1].tolist(), edges[1:].tolist()))
+def _unit(rows: np.ndarray) -> np.ndarray:
+    return (rows / np.sqrt(np.einsum("ij,ij->i", rows, rows))[:, None]).astype(np.float32)
 
 
 def _exact_cosines(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -48,28 +66,68 @@ def _exact_cosines(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
 
 
-def _linked_pairs(left, right, same: bool, block: int, bounds, budget: float, least: float):
-    """Index pairs that this block is the first to find, in bounded steps."""
-    begin, end = bounds[block]
-    share = budget / len(bounds) + SLACK
-    (raw_a, a), (raw_b, b) = left, right
-    sub_b = b[:, begin:end].astype(np.float32)
-    norm_b = (sub_b * sub_b).sum(axis=1)
-    for start in range(0, len(a), STEP_ROWS):
-        sub_a = a[start:start + STEP_ROWS, begin:end].astype(np.float32)
-        apart = (sub_a * sub_a).sum(axis=1)[:, None] + norm_b - 2 * (sub_a @ sub_b.T)
-        i, j = np.nonzero(apart <= share + SLACK)
-        i += start
-        if same:
-            i, j = i[i < j], j[i < j]
-        for part in range(0, len(i), 65536):
-            p, q = i[part:part + 65536], j[part:part + 65536]
-            linked = _exact_cosines(raw_a[p], raw_b[q]) >= least
-            p, q = p[linked], q[linked]
-            squares = (a[p] - b[q]) ** 2
-            within = np.stack([squares[:, s:e].sum(axis=1) <= share for s, e in bounds])
-            first = within.argmax(axis=0) == block
-            yield p[first], q[first]
+def _close_pairs(unit: np.ndarray, rows: pd.DataFrame, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index pairs of unit vectors at a cosine of ``least`` or more, in bounded steps.
+
+    ``rows`` has their tiles; those of one tile are compared with each other, those of two only across them.
+    """
+    same, own = rows["first"].iloc[0] == rows["second"].iloc[0], rows["tile"] == rows["first"]
+    one, other = np.flatnonzero(own), np.flatnonzero(own if same else ~own)
+    left, right = unit[one], unit[other]
+    for i in range(0, len(left), STEP_ROWS):
+        for j in range(i if same else 0, len(right), STEP_ROWS):
+            near = left[i:i + STEP_ROWS] @ right[j:j + STEP_ROWS].T >= least - SLACK
+            if near.any():
+                p, q = np.nonzero(np.triu(near, 1) if same and i == j else near)
+                yield one[p + i], other[q + j]
+
+
+def _merged(root: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    left, right = (np.concatenate(side) for side in zip(*pairs))
+    rows = np.arange(len(root))
+    return local_roots(len(root), np.concatenate((rows, left)), np.concatenate((root, right)))
+
+
+def _grouped(size: int, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Smallest index that each row reaches over ``pairs``, which are never held all at once."""
+    root, waiting, count = np.arange(size), [], 0
+    for p, q in pairs:
+        apart = root[p] != root[q]
+        if apart.any():
+            waiting.append((p[apart], q[apart]))
+            count += len(waiting[-1][0])
+        if count > MERGE_PAIRS:
+            root, waiting, count = _merged(root, waiting), [], 0
+    return _merged(root, waiting) if waiting else root
+
+
+def close_groups(vectors: DataFrame, width: int, least_cosine: float) -> DataFrame:
+    """``node, component`` for vectors whose codes are close to those of another."""
+    least = least_code_cosine(least_cosine, width)
+
+    def encode(batches):
+        for part in batches:
+            if len(part):
+                rows = codes(np.stack(part["vector"].to_numpy()).astype(np.float64))
+                yield pd.DataFrame({"vec_id": part["vec_id"], "part": 0, "code": packed_rows(rows, "i1")})
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        names = rows["vec_id"].to_numpy()
+        unit = _unit(np.frombuffer(b"".join(rows["code"]), np.int8).reshape(-1, width).astype(np.float32))
+        root = _grouped(len(rows), _close_pairs(unit, rows, least))
+        joined = root != np.arange(len(rows))
+        return pd.DataFrame({"a": names[joined], "b": names[root[joined]]})
+
+    coded = materialize(vectors.mapInPandas(encode, "vec_id long, part int, code binary"), "vector-codes")
+    count = coded.count()
+    tile_rows = min(CODE_TILE_ROWS, max(STEP_ROWS, -(-count // CODE_TILES)))
+    tiles = -(-count // tile_rows)
+    # Comparing takes time by the pair, not by the byte, so the size of the data must not set the number of tasks.
+    meeting = pair_up_tiles(coded, ["part"], "vec_id", tile_rows).repartition(tiles * (tiles + 1), "first", "second")
+    close = materialize(meeting.groupBy("first", "second").applyInPandas(compare, "a long, b long"), "close-codes")
+    # An id that only its own repetition is close to has no group yet.
+    return (close.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+            .join(connected_components(close), "node", "left").select("node", F.coalesce("component", "node").alias("component")))
 
 
 def vector_links(vectors: DataFrame, width: int, least_cosine: float, kind: str) -> DataFrame:
@@ -77,50 +135,37 @@ def vector_links(vectors: DataFrame, width: int, least_cosine: float, kind: str)
 
     ``vectors`` has ``vec_id, vector``; ``kind`` is how components travel.
     """
-    bounds = block_bounds(width)
-    budget = 2 - 2 * least_cosine
-    radius = float(np.sqrt(budget / len(bounds) + 2 * SLACK))
-
-    def turn(batches):
-        turned = rotation(width, SEED)
+    def pack(batches):
         for part in batches:
-            if not len(part):
-                continue
-            x = np.stack(part["vector"].to_numpy()).astype(np.float64)
-            y = (x / np.abs(x).max(axis=1)[:, None])
-            y = (y / np.linalg.norm(y, axis=1)[:, None]) @ turned
-            for block, (begin, _) in enumerate(bounds):
-                yield pd.DataFrame({"vec_id": part["vec_id"], "block": block, "strip": np.floor(y[:, begin] / radius).astype(int),
-                                    "raw": packed_rows(x, kind), "turned": packed_rows(y, "f4")})
+            if len(part):
+                yield pd.DataFrame({"vec_id": part["vec_id"], "component": part["component"],
+                                    "raw": packed_rows(np.stack(part["vector"].to_numpy()), kind)})
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        block, same_tile = int(rows["block"].iloc[0]), rows["first"].iloc[0] == rows["second"].iloc[0]
-        names = rows["vec_id"].to_numpy()
-        raw, turned = matrix(rows["raw"], width, kind), matrix(rows["turned"], width, "f4")
-        tile, upper = rows["tile"].to_numpy(), rows["upper"].to_numpy()
-        links, root = np.zeros(len(rows), np.int64), np.arange(len(rows))
-        # A strip meets itself and the one above, which meets itself in its own turn.
-        own = tile == rows["first"].iloc[0]
-        meetings = [(~upper, ~upper, True), (~upper, upper, False)] if same_tile else [
-            (own & ~upper, ~own & ~upper, False), (own & ~upper, ~own & upper, False), (own & upper, ~own & ~upper, False)]
-        for one, other, same in meetings:
-            one, other = np.flatnonzero(one), np.flatnonzero(other)
-            for p, q in _linked_pairs((raw[one], turned[one]), (raw[other], turned[other]), same, block, bounds,
-                                      budget, least_cosine):
-                p, q = one[p], other[q]
-                links += np.bincount(p, minlength=len(rows)) + np.bincount(q, minlength=len(rows))
-                joins = root[p] != root[q]
-                if joins.any():
-                    root = local_roots(len(rows), np.concatenate((np.arange(len(rows)), p[joins])),
-                                       np.concatenate((root, q[joins])))
+        names, raw = rows["vec_id"].to_numpy(), matrix(rows["raw"], width, kind)
+        links = np.zeros(len(rows), np.int64)
+
+        def linked():
+            scaled = _unit(raw / np.abs(raw).max(axis=1)[:, None])
+            for i, j in _close_pairs(scaled, rows, least_cosine):
+                for part in range(0, len(i), 65536):
+                    p, q = i[part:part + 65536], j[part:part + 65536]
+                    exact = _exact_cosines(raw[p], raw[q]) >= least_cosine
+                    p, q = p[exact], q[exact]
+                    np.add(links, np.bincount(p, minlength=len(rows)) + np.bincount(q, minlength=len(rows)), out=links)
+                    yield p, q
+
+        root = _grouped(len(rows), linked())
         found = links > 0
         return pd.DataFrame({"vec_id": names[found], "links": links[found], "root": names[root[found]]})
 
-    strips = materialize(vectors.mapInPandas(turn, "vec_id long, block int, strip long, raw binary, turned binary"), "strips")
-    sides = strips.withColumn("side", F.explode(F.array(F.lit(0), F.lit(1)))).select(
-        "vec_id", "block", (F.col("strip") - F.col("side")).alias("strip"), (F.col("side") == 1).alias("upper"), "raw", "turned")
-    tiled = pair_up_tiles(sides, ["block", "strip"], "vec_id", TILE_ROWS)
-    return materialize(tiled.groupBy("block", "strip", "first", "second").applyInPandas(
+    groups = materialize(close_groups(vectors, width, least_cosine).withColumnRenamed("node", "vec_id"), "close-groups")
+    # Small groups share a bucket; a group too large for one is cut into tiles.
+    buckets = -(-groups.count() // (TILE_ROWS // 4)) or 1
+    packed = materialize(vectors.join(groups, "vec_id").mapInPandas(pack, "vec_id long, component long, raw binary")
+                         .withColumn("bucket", F.pmod(F.xxhash64("component"), F.lit(buckets))), "close-vectors")
+    tiled = pair_up_tiles(packed.drop("component"), ["bucket"], "vec_id", TILE_ROWS)
+    return materialize(tiled.groupBy("bucket", "first", "second").applyInPandas(
         compare, "vec_id long, links long, root long"), "vector-links")
 
 
@@ -137,7 +182,7 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float, id_col: str
     links' total.
     """
     prepare_workers(vectors.sparkSession)
-    # Single-precision columns travel as such; turned vectors always do, for the filters alone.
+    # Single-precision columns travel as such.
     kind = "f4" if vectors.schema[vector_col].dataType.simpleString() == "array<float>" else "f8"
     ids = vectors.select(F.col(id_col).cast("long").alias("vec_id"))
     able = vectors.where(usable(F.col(vector_col)) & F.col(id_col).isNotNull()).select(

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.llm import embedding_dedup
 
@@ -27,6 +28,7 @@ def valid(rows, width):
 @pytest.mark.parametrize("tile_rows", [4096, 7])
 def test_links_equal_all_pairs(spark, monkeypatch, tile_rows):
     monkeypatch.setattr(embedding_dedup, "TILE_ROWS", tile_rows)
+    monkeypatch.setattr(embedding_dedup, "STEP_ROWS", tile_rows)
     rows = dict(enumerate(made_vectors(), 10))
     vectors = spark.createDataFrame([(i, r, "clash") for i, r in rows.items()], SCHEMA)
     found = {r.vec_id: r for r in embedding_dedup.near_duplicate_vectors(vectors, 0.95).collect()}
@@ -67,3 +69,34 @@ def test_each_length_is_compared_within_itself(spark):
     together = embedding_dedup.near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA), 0.95).collect()
     assert {r.vec_id: r for r in together if r.vec_id is not None} == alone
     assert [tuple(r) for r in together if r.vec_id is None] == [(None, 0, None, True)]
+
+
+def test_spread_vectors_are_sent_as_few_bytes(spark, monkeypatch):
+    """What travels for made-up vectors without near copies is at most four times as large as they are."""
+    sent, pair_up = [], embedding_dedup.pair_up_tiles
+
+    def counted(rows, *args):
+        tiled = pair_up(rows, *args)
+        packed = [F.length(name) for name, kind in tiled.dtypes if kind == "binary"]
+        sent.append(tiled.agg(F.sum(sum(packed))).first()[0] or 0)
+        return tiled
+
+    monkeypatch.setattr(embedding_dedup, "pair_up_tiles", counted)
+    vectors = np.random.default_rng(3).normal(size=(3000, 64)).astype(np.float32)
+    rows = spark.createDataFrame([(i, v, "") for i, v in enumerate(vectors.tolist())], SCHEMA)
+    assert embedding_dedup.near_duplicate_vectors(rows, 0.95).where("n_links = 0").count() == 3000
+    assert 0 < sum(sent) <= 4 * vectors.nbytes
+
+
+@pytest.mark.parametrize("width", [2, 64, 700])
+def test_codes_of_linked_vectors_are_close(width):
+    """Made-up pairs at a cosine of just 0.95, some with one component far above the others."""
+    random = np.random.default_rng(width)
+    x, y = random.normal(size=(2, 2000, width))
+    x[::2, 0] *= 50
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    y -= (x * y).sum(axis=1)[:, None] * x
+    y = 0.95 * x + np.sqrt(1 - 0.95 ** 2) * y / np.linalg.norm(y, axis=1)[:, None]
+    a, b = (embedding_dedup.codes(v).astype(float) for v in (x, y))
+    cosines = (a * b).sum(axis=1) / np.linalg.norm(a, axis=1) / np.linalg.norm(b, axis=1)
+    assert cosines.min() >= embedding_dedup.least_code_cosine(0.95, width)
