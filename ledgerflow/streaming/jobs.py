@@ -3,7 +3,8 @@
 Each ``run_*`` function starts a query over a stream of stored rows, with
 its progress in ``checkpoint`` and its results in tables under ``out_dir``
 that grow by each batch's own rows.  Calling it again with the same folders resumes where the last
-run stopped; ``trigger_once`` processes what is available and returns.
+run stopped; ``trigger_once`` processes what is available and returns.  A batch
+takes files up to ``BATCH_BYTES``, or ``files_per_batch`` of them.
 
 Aggregations use Spark's streaming state (update mode): the state holds one
 row per user, with its monthly groups where a report needs them, not ledger
@@ -93,7 +94,7 @@ def run_running_totals(spark: SparkSession, root: str, out_dir: str, checkpoint:
 
 
 def run_month_to_date(spark: SparkSession, root: str, out_dir: str, checkpoint: str, as_of,
-                      trigger_once: bool = True, files_per_batch: int = 1):
+                      trigger_once: bool = True, files_per_batch: int | None = None):
     """This month's per-category spend, count, largest amount and income.
 
     Rows dated before the month are dropped before the aggregation, so they

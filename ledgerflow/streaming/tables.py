@@ -20,6 +20,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 from ledgerflow import schema
 
 SNAPSHOT_EVERY = 20
+#: Size of the files that a batch takes.  Every batch costs seconds, whatever it
+#: holds, so a backlog of many small files must not become as many batches.
+BATCH_BYTES = 256 << 20
 
 
 def _fs(spark: SparkSession, path: str):
@@ -33,12 +36,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
-def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int = 1
+def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None
                  ) -> DataFrame:
-    """Read ``root/name.parquet`` (a file or a folder of parts) as a stream."""
+    """Read ``root/name.parquet`` (a file or a folder of parts) as a stream.
+
+    A batch takes ``files_per_batch`` files, or without it files of ``BATCH_BYTES`` together.
+    """
     path = f"{root.rstrip('/')}/{name}.parquet"
-    reader = (spark.readStream.schema(schema.TABLES[name])
-              .option("maxFilesPerTrigger", files_per_batch))
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(schema.TABLES[name]).option(*limit)
     if is_file(spark, path):
         reader = reader.option("pathGlobFilter", f"{name}.parquet")
         return reader.parquet(root)

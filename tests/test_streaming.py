@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import budgets, ingest, mutations, summaries
 from ledgerflow.plans import jobs as batch_jobs
-from ledgerflow.plans import reference_sql
+from ledgerflow.plans import reference_sql, streams
 from ledgerflow.sources.tables import read_table
 from ledgerflow.streaming import jobs
 from tests.compare import _close, _norm, assert_same, duck
@@ -69,7 +69,7 @@ def test_month_to_date_stream(spark, root, workdir):
     out, ck = os.path.join(workdir, "out"), os.path.join(workdir, "ck")
     holder = {}
     run_in_two_goes(pieces, lambda: holder.update(
-        g=jobs.run_month_to_date(spark, root, out, ck, AS_OF)[1]))
+        g=jobs.run_month_to_date(spark, root, out, ck, AS_OF, files_per_batch=1)[1]))
     want = summaries.month_to_date_stats(read_table(spark, data_dir(), "ledger"), AS_OF)
     same_rows(holder["g"].latest(), want)
 
@@ -81,7 +81,7 @@ def test_budget_status_stream(spark, root, workdir):
     pol = (read_table(spark, src, "allocation_policy"), read_table(spark, src, "category_policy"))
     holder = {}
     run_in_two_goes(pieces, lambda: holder.update(
-        s=jobs.run_budget_status(spark, root, out, ck, AS_OF, *pol)[1]))
+        s=jobs.run_budget_status(spark, root, out, ck, AS_OF, *pol, files_per_batch=1)[1]))
     want = budgets.category_budget_status(read_table(spark, src, "ledger"), *pol, AS_OF).select(
         "user_id", "category", "current_spent", "monthly_budget", "pct_used", "status")
     same_rows(holder["s"].latest(), want)
@@ -95,7 +95,7 @@ def test_threshold_alert_stream(spark, root, workdir):
     thresholds = read_table(spark, data_dir(), "category_thresholds")
     holder = {}
     run_in_two_goes(pieces, lambda: holder.update(
-        a=jobs.run_threshold_alerts(spark, root, out, ck, thresholds)[1]))
+        a=jobs.run_threshold_alerts(spark, root, out, ck, thresholds, files_per_batch=1)[1]))
     assert_same(holder["a"].read().drop("batch"), duck(data_dir()), reference_sql()["threshold_alert_stream"])
 
 
@@ -105,7 +105,7 @@ def test_csv_import_stream(spark, root, workdir):
     out, ck = os.path.join(workdir, "out"), os.path.join(workdir, "ck")
     src = data_dir()
     ledger = read_table(spark, src, "ledger")
-    run_in_two_goes(pieces, lambda: jobs.run_csv_import(spark, root, out, ck, AS_OF, ledger))
+    run_in_two_goes(pieces, lambda: jobs.run_csv_import(spark, root, out, ck, AS_OF, ledger, files_per_batch=1))
     got = jobs.store_imported_ledger(spark, out, ledger, os.path.join(workdir, "updated"))
     want = batch_jobs.run_csv_import(read_table(spark, src, "csv_uploads"), ledger,
                                      os.path.join(workdir, "batch"), AS_OF)["ledger"]
@@ -122,7 +122,7 @@ def test_manual_entry_stream(spark, root, workdir):
     ledger = read_table(spark, src, "ledger")
     holder = {}
     run_in_two_goes(pieces, lambda: holder.update(
-        o=jobs.run_manual_entries(spark, root, out, ck, ledger)[1]))
+        o=jobs.run_manual_entries(spark, root, out, ck, ledger, files_per_batch=1)[1]))
     got = holder["o"].read()
     validated = ingest.validate_entries(read_table(spark, src, "manual_entries"))
     want, _ = mutations.append_entries(ledger, validated)
@@ -135,3 +135,17 @@ def test_manual_entry_stream(spark, root, workdir):
     # Batches hold the rows they add, never a copy of the ledger.
     appended = spark.read.parquet(os.path.join(out, "appended"))
     assert sorted(r.id for r in appended.select("id").collect()) == ids
+
+
+@pytest.mark.parametrize("name, table, key", [
+    ("month_to_date_stream", "ledger", "id")])
+def test_many_small_files_are_one_batch(spark, root, workdir, monkeypatch, name, table, key):
+    for piece in split_table(data_dir("sf0.001"), root, table, key):
+        pq.write_table(*piece)
+    for other in ("ledger", "category_thresholds"):
+        if other != table:
+            shutil.copy(os.path.join(data_dir("sf0.001"), f"{other}.parquet"), root)
+    monkeypatch.setattr(streams, "new_run_dir", lambda *_: os.path.join(workdir, "out"))
+    getattr(streams, name)(spark, root)
+    batches = [f for f in os.listdir(os.path.join(workdir, "out", "checkpoint", "commits")) if f.isdigit()]
+    assert batches == ["0"]
