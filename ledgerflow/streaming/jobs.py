@@ -278,7 +278,7 @@ USER_TOTALS = _struct(("user_id", LongType()), ("total_income", MONEY),
 
 
 def run_manual_entries(spark: SparkSession, root: str, out_dir: str, checkpoint: str,
-                       ledger: DataFrame, trigger_once: bool = True, files_per_batch: int = 1):
+                       ledger: DataFrame, trigger_once: bool = True, files_per_batch: int | None = None):
     """Validate and append submissions as they arrive, exactly once.
 
     Each batch writes its accepted rows (``appended``), the outcome of every

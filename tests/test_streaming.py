@@ -141,7 +141,8 @@ def test_manual_entry_stream(spark, root, workdir):
     ("month_to_date_stream", "ledger", "id"),
     ("running_totals_stream", "ledger", "id"),
     ("threshold_alert_stream", "ledger", "id"),
-    ("budget_status_stream", "ledger", "id")])
+    ("budget_status_stream", "ledger", "id"),
+    ("manual_entry_stream", "manual_entries", "seq")])
 def test_many_small_files_are_one_batch(spark, root, workdir, monkeypatch, name, table, key):
     for piece in split_table(data_dir("sf0.001"), root, table, key):
         pq.write_table(*piece)
