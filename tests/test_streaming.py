@@ -142,7 +142,8 @@ def test_manual_entry_stream(spark, root, workdir):
     ("running_totals_stream", "ledger", "id"),
     ("threshold_alert_stream", "ledger", "id"),
     ("budget_status_stream", "ledger", "id"),
-    ("manual_entry_stream", "manual_entries", "seq")])
+    ("manual_entry_stream", "manual_entries", "seq"),
+    ("csv_import_stream", "csv_uploads", "file_id")])
 def test_many_small_files_are_one_batch(spark, root, workdir, monkeypatch, name, table, key):
     for piece in split_table(data_dir("sf0.001"), root, table, key):
         pq.write_table(*piece)
