@@ -180,3 +180,25 @@ def test_zone_free_times_around_a_clock_change(spark):
         assert spark.range(1).select(whole_seconds(at).cast("string")).first()[0] == "2024-03-10 02:30:15"
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_finished_documents_are_not_joined(spark):
+    root = data_dir("sf0.001")
+    docs = jobs.dashboard_documents(read_table(spark, root, "ledger"), read_table(spark, root, "app_users"))
+    last_steps = docs._jdf.queryExecution().optimizedPlan().toString().split("Aggregate")[0]
+    assert "Join" not in last_steps
+
+
+def test_documents_list_all_months_newest_first(spark):
+    """Made-up rows: two months, undated rows and a user without any."""
+    day = lambda m, d: dt.datetime(2024, m, d)
+    tx = ledger_rows(spark, [(1, 1, "Expense", "Food", "1.00", None), (2, 1, "Income", "Pay", "9.00", day(1, 31)),
+                             (3, 1, "Expense", "Food", "2.00", day(2, 1)), (4, 1, "Expense", "Food", "3.00", day(2, 1)),
+                             (5, 1, "Expense", "Fun", "4.00", day(2, 2)), (6, 3, "Expense", "Fun", "5.00", day(2, 2))])
+    users = spark.createDataFrame([(1, "a", "a@x"), (2, "b", "b@x")], schema.APP_USERS)
+    got = {r.user_id: r for r in jobs.dashboard_documents(tx, users).collect()}
+    assert [t.id for t in got[1].transactions] == [5, 3, 4, 2, 1]
+    assert (got[1].total_income, got[1].total_expenses, got[1].net_savings) == (9, 10, -1)
+    assert [(b.type, b.category, b["count"]) for b in got[1].breakdown] == [
+        ("Expense", "Food", 3), ("Expense", "Fun", 1), ("Income", "Pay", 1)]
+    assert set(got) == {1, 2} and (got[2].transactions, got[2].breakdown, got[2].net_savings) == ([], [], 0)
