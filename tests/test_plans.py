@@ -69,3 +69,8 @@ def test_no_row_at_a_time_python(spark, name):
 def test_policy_tables_are_broadcast(spark):
     text = plan(reports.category_allocation(spark, data_dir()))
     assert "BroadcastHashJoin" in text
+
+
+def test_running_totals_read_the_ledger_twice(spark):
+    # Once for its rows, once for the sums of the buckets before them.
+    assert ledger_scans(plan(reports.running_totals(spark, data_dir()))) <= 2
