@@ -74,3 +74,8 @@ def test_policy_tables_are_broadcast(spark):
 def test_running_totals_read_the_ledger_twice(spark):
     # Once for its rows, once for the sums of the buckets before them.
     assert ledger_scans(plan(reports.running_totals(spark, data_dir()))) <= 2
+
+
+def test_listing_positions_come_from_days(spark):
+    text = plan(reports.transaction_listing(spark, data_dir()))
+    assert ledger_scans(text) <= 2 and "minute" not in text.lower()
