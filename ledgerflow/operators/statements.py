@@ -30,39 +30,39 @@ def monthly_statements(tx: DataFrame) -> DataFrame:
 
     It holds the month's rows in order of date and id, each with the balance
     right after it, and the month's groups with their three largest rows.  The
-    rows are shuffled once, by user and month: windows and groups within a
-    month reuse that partitioning.  A statement holds a whole month of a user
-    by definition, so no task holds more than the statement itself does.
+    rows are shuffled once, by user and month: balances, windows and groups
+    within a month reuse that partitioning, and nested rows are never shuffled.
+    A statement holds a whole month of a user by definition, so no task holds
+    more than the statement itself does.
     """
-    month, group = ["user_id", "year_month"], ["user_id", "year_month", "type", "category"]
-    rows = tx.where(F.col("date").isNotNull()).withColumn("year_month", F.date_format("date", "yyyy-MM"))
+    # Rows without a user have statements too; within a struct, NULL equals NULL.
+    month, balances = ["_user", "year_month"], ["opening_balance", "income", "expenses"]
+    group = [*month, *balances, "type", "category"]
+    user = F.struct("user_id")
+    rows = tx.where(F.col("date").isNotNull()).select(
+        user.alias("_user"), F.date_format("date", "yyyy-MM").alias("year_month"), "id", "type", "category", "note",
+        "amount", "date")
+    opening = _opening_balances(tx).select(user.alias("_user"), "year_month", *balances)
     change = F.coalesce(income_amount(), F.lit(0)) - F.coalesce(expense_amount(), F.lit(0))
     in_order = Window.partitionBy(*month).orderBy("date", "id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     by_size = Window.partitionBy(*group).orderBy(F.col("amount").desc_nulls_last(), "id")
-    rows = (rows.repartition(*month)
-            .withColumn("_moved", F.sum(change).over(in_order))
+    rows = (rows.repartition(*month).join(opening, month)
+            .withColumn("balance", money(F.col("opening_balance") + F.sum(change).over(in_order)))
             .withColumn("_place", F.count(F.lit(1)).over(in_order))
             .withColumn("_rank", F.row_number().over(by_size)))
-    line = F.struct("_place", "id", "type", "category", "note", "amount", "date", "_moved")
-    large = F.struct("_rank", "amount", "date", "note")
+    line = F.struct("_place", F.struct("id", "type", "category", "note", "amount", "date", "balance").alias("line"))
+    large = F.struct("_rank", F.struct("amount", "date", F.col("note").alias("description")).alias("top"))
     groups = rows.groupBy(*group).agg(
         F.count(F.lit(1)).alias("count"), sum_money("amount").alias("total"),
         F.collect_list(line).alias("_lines"),
         F.sort_array(F.collect_list(F.when(F.col("_rank") <= LARGEST, large))).alias("_largest"))
-    top = F.transform("_largest", lambda t: F.struct(t["amount"].alias("amount"), t["date"].alias("date"),
-                                                      t["note"].alias("description")))
-    part = F.struct("type", "category", "count", "total", top.alias("top_transactions"))
-    months = groups.groupBy(*month).agg(
+    part = F.struct("type", "category", "count", "total",
+                    F.transform("_largest", lambda t: t["top"]).alias("top_transactions"))
+    months = groups.groupBy(*month, *balances).agg(
         F.sort_array(F.flatten(F.collect_list("_lines"))).alias("_lines"),
         F.sort_array(F.collect_list(part)).alias("breakdown"))
-    header = _opening_balances(tx).select(F.col("user_id").alias("_user"), F.col("year_month").alias("_month"),
-                                          "opening_balance", "income", "expenses")
-    same = F.col("user_id").eqNullSafe(F.col("_user")) & (F.col("year_month") == F.col("_month"))
-    lines = F.transform("_lines", lambda t: F.struct(
-        *[t[c].alias(c) for c in ("id", "type", "category", "note", "amount", "date")],
-        money(F.col("opening_balance") + t["_moved"]).alias("balance")))
     closing = money(F.col("opening_balance") + F.col("income") - F.col("expenses"))
-    return months.join(header, same).select(
-        *month, "opening_balance", "income", "expenses", closing.alias("closing_balance"),
-        lines.alias("transactions"), "breakdown")
+    return months.select(
+        "_user.user_id", "year_month", *balances, closing.alias("closing_balance"),
+        F.transform("_lines", lambda t: t["line"]).alias("transactions"), "breakdown")

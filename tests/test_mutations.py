@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 from collections import defaultdict
 from decimal import Decimal
 
@@ -9,10 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerflow import schema
-from ledgerflow.operators import ingest, mutations
+from ledgerflow.operators import ingest, mutations, statements
 from ledgerflow.plans import jobs
 from ledgerflow.sources.tables import read_table
 from tests.conftest import data_dir
+from tests.test_plans import plan
 
 
 def ledger_rows(spark, rows):
@@ -202,3 +204,12 @@ def test_documents_list_all_months_newest_first(spark):
     assert [(b.type, b.category, b["count"]) for b in got[1].breakdown] == [
         ("Expense", "Food", 3), ("Expense", "Fun", 1), ("Income", "Pay", 1)]
     assert set(got) == {1, 2} and (got[2].transactions, got[2].breakdown, got[2].net_savings) == ([], [], 0)
+
+
+def test_statements_are_compressed_and_never_shuffled(spark, workdir):
+    ledger = read_table(spark, data_dir("sf0.001"), "ledger")
+    assert not re.search(r"Exchange\nInput[^\n]*_lines", plan(statements.monthly_statements(ledger)))
+    docs = jobs.run_monthly_statements(ledger, workdir)
+    parts = [f for f in os.listdir(os.path.join(workdir, "statements")) if f.startswith("part-")]
+    assert parts and all(f.endswith(".json.gz") for f in parts)
+    assert spark.read.json(os.path.join(workdir, "statements")).count() == docs.count()
