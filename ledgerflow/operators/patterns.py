@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.calendar import month_start, ts
+from ledgerflow.functions.calendar import microsecond_of_day, month_start, ts
 from ledgerflow.functions.money import money
 from ledgerflow.operators.common import expense_amount, income_amount, is_expense, is_income
 from ledgerflow.operators.sequencing import Level, running_sums
@@ -142,24 +142,21 @@ def category_variants(tx: DataFrame) -> DataFrame:
 def unusual_transactions(tx: DataFrame, least_earlier: int = 10) -> DataFrame:
     """Dated expenses above mean + 1.5 deviations of what the user had spent before in the category.
 
-    Rows of one moment don't judge each other, so sums run over moments, in
-    buckets of months and days.  Amounts are compared as whole cents, because a
-    deviation that only rounding makes must not decide.
+    Rows of one moment don't judge each other.  Sums run within days, and one row
+    per day adds what came before it.  Amounts are compared as whole cents,
+    because a deviation that only rounding makes must not decide.
     """
-    key, whole = ["user_id", "category", "date"], "decimal(38,0)"
-    rows = tx.where(is_expense() & F.col("date").isNotNull()).withColumn("_cents", (F.col("amount") * 100).cast("decimal(18,0)"))
-    moments = rows.groupBy(*key).agg(
-        F.count(F.lit(1)).cast(whole).alias("_n"), F.sum("_cents").cast(whole).alias("_sum"),
-        F.sum(F.col("_cents") * F.col("_cents")).cast(whole).alias("_squares"))
-    levels = [Level(F.trunc("date", "month")), Level(F.to_date("date"))]
-    upto = running_sums(moments, key[:2], [F.col("date").asc()], levels,
-                        {"n": F.col("_n"), "sum": F.col("_sum"), "squares": F.col("_squares")})
-    before = upto.select(*key, *((F.col(c) - F.col(f"_{c}")).cast(whole).alias(c) for c in ("n", "sum", "squares")))
-    before = before.where(F.col("n") >= least_earlier)
+    key, whole = ["user_id", "category"], "decimal(38,0)"
+    cents = (F.col("amount") * 100).cast("decimal(18,0)")
+    rows = tx.where(is_expense() & F.col("date").isNotNull()).select("id", *key, "date", "amount", cents.alias("_cents"))
+    sums = {"n": F.lit(1), "sum": F.col("_cents"), "squares": F.col("_cents") * F.col("_cents")}
+    rows = running_sums(rows, key, [microsecond_of_day(F.col("date")).asc()], [Level(F.to_date("date"))], sums,
+                        earlier_only=True)
+    rows = rows.withColumns({c: F.col(c).cast(whole) for c in sums}).where(F.col("n") >= least_earlier)
     # Both sides times the number of rows: n x amount - sum > 1.5 x sqrt(n x squares - sum^2).
     above = (F.col("n") * F.col("_cents") - F.col("sum")).cast(whole)
     spread = (F.col("n") * F.col("squares") - F.col("sum") * F.col("sum")).cast(whole)
     mean = F.col("sum").cast("double") / F.col("n").cast("double") / 100
-    return rows.join(before, key).where((above > 0) & (above * above * 4 > spread * 9)).select(
-        "id", *key, "amount", F.col("n").cast("long").alias("earlier_count"), mean.alias("avg_amount"),
+    return rows.where((above > 0) & (above * above * 4 > spread * 9)).select(
+        "id", *key, "date", "amount", F.col("n").cast("long").alias("earlier_count"), mean.alias("avg_amount"),
         (mean + F.sqrt(spread.cast("double")) * 1.5 / F.col("n").cast("double") / 100).alias("limit_amount"))

@@ -139,3 +139,12 @@ def test_equal_amounts_are_never_unusual(spark):
     rows += [(50 + i, 2, "Expense", "Food", None, None, Decimal(10**i), None, day(0)) for i in range(12)]
     got = patterns.unusual_transactions(spark.createDataFrame(rows, schema.LEDGER)).collect()
     assert [(r.id, r.earlier_count) for r in got] == [(12, 12)]
+
+
+def test_one_moment_does_not_judge_itself(spark):
+    """Made-up expenses, with fractions of a second: only earlier moments count, on that day and before."""
+    noon = dt.datetime(2024, 5, 5, 12)
+    at = [noon - dt.timedelta(days=3)] * 4 + [noon + dt.timedelta(microseconds=i // 2) for i in range(14)]
+    rows = [(i, 1, "Expense", "Food", None, None, Decimal(i + 1) ** 3, None, d) for i, d in enumerate(at)]
+    got = {r.id: r.earlier_count for r in patterns.unusual_transactions(spark.createDataFrame(rows, schema.LEDGER)).collect()}
+    assert got == {i: 4 + (i - 4) // 2 * 2 for i in range(10, 18)}

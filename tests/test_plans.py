@@ -79,3 +79,8 @@ def test_running_totals_read_the_ledger_twice(spark):
 def test_listing_positions_come_from_days(spark):
     text = plan(reports.transaction_listing(spark, data_dir()))
     assert ledger_scans(text) <= 2 and "minute" not in text.lower()
+
+
+def test_unusual_transactions_shuffle_their_rows_once(spark):
+    text = plan(reports.unusual_transactions(spark, data_dir()))
+    assert len(re.findall(r"\) Exchange\nInput[^\n]*: \[id#", text)) == 1 and ledger_scans(text) <= 2
