@@ -73,9 +73,14 @@ def merchant_patterns(tx: DataFrame) -> DataFrame:
     return _merchant_groups(tx, F.size(F.collect_set(F.to_date("date"))))
 
 
-def approx_merchant_patterns(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """As :func:`merchant_patterns` with a HyperLogLog++ estimate of distinct days."""
-    return _merchant_groups(tx, F.approx_count_distinct(F.to_date("date"), rsd))
+def approx_merchant_patterns(tx: DataFrame, log2_registers: int = 14) -> DataFrame:
+    """As :func:`merchant_patterns` with a HyperLogLog estimate of distinct days.
+
+    The sketches grow with the days they hold, so that the many users with few
+    days take little memory.  2**14 registers err by 0.8% (one deviation).
+    """
+    days = F.hll_sketch_agg(F.unix_date(F.to_date("date")), F.lit(log2_registers))
+    return _merchant_groups(tx, F.hll_sketch_estimate(days))
 
 
 def time_slot(hour: Column) -> Column:

@@ -118,3 +118,12 @@ def test_largest_rows_of_the_filtered_ones(spark):
         SELECT user_id, type, category, list(amount ORDER BY amount DESC)[1:3] AS amounts
         FROM ledger WHERE date >= DATE '2024-08-01'
         GROUP BY user_id, type, category""")
+
+
+def test_few_days_are_counted_exactly(spark):
+    first = dt.datetime(2020, 1, 1)
+    made_up = [(i, 1 + i % 3, "Expense", "Food", None, "", 1, None, first + dt.timedelta(days=i)) for i in range(3000)]
+    tx = spark.createDataFrame(made_up, "id long, user_id long, type string, category string, subcategory string, "
+                                        "note string, amount int, mode string, date timestamp_ntz") \
+        .withColumn("amount", F.col("amount").cast("decimal(18,2)"))
+    assert [r.unique_days for r in insights.approx_merchant_patterns(tx).collect()] == [1000] * 3
