@@ -9,11 +9,13 @@ assignment is a fixed point; only the k centroids reach the driver.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.summaries import daily_spend_features
@@ -99,20 +101,39 @@ def lloyd(points: np.ndarray, k: int = K, seed: int = SEED, n_init: int = 1) ->
     return np.argsort(order)[best]
 
 
-def _cluster_user_days(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("day").reset_index(drop=True)
-    labels = lloyd(pdf[Z].to_numpy(dtype=float))
-    return pd.DataFrame({"user_id": pdf["user_id"], "day": pdf["day"],
-                         "cluster_id": labels.astype("int32")})
+def _cluster_days(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Cluster numbers for rows in order of user and day; a user may go on in the next batch."""
+    def clustered(days: pd.DataFrame) -> pd.DataFrame:
+        users = np.flatnonzero(np.diff(days["user_id"].to_numpy())) + 1
+        labels = [lloyd(points) for points in np.split(days[Z].to_numpy(dtype=float), users)]
+        return days[["user_id", "day"]].assign(cluster_id=np.concatenate(labels).astype("int32"))
+
+    rest = None
+    for days in batches:
+        if rest is not None:
+            days = pd.concat([rest, days], ignore_index=True)
+        if len(days):
+            last = days["user_id"].searchsorted(days["user_id"].iloc[-1])
+            rest = days[last:]
+            if last:
+                yield clustered(days[:last])
+    if rest is not None:
+        yield clustered(rest)
 
 
 def assign_user_clusters(z: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
-    """(user_id, day, cluster_id) for users with at least ``min_days`` days."""
-    days = z.groupBy("user_id").agg(F.count(F.lit(1)).alias("_days"))
-    eligible = z.join(days.where(F.col("_days") >= min_days).select("user_id"), "user_id")
+    """(user_id, day, cluster_id) for users with at least ``min_days`` days.
+
+    Python gets many users at a time, because handing them over one by one
+    takes longer than clustering them.
+    """
+    days = F.count(F.lit(1)).over(Window.partitionBy("user_id"))
+    eligible = (z.where(F.col("user_id").isNotNull()).repartition("user_id").withColumn("_days", days)
+                .where(F.col("_days") >= min_days)
+                .select("user_id", F.unix_date("day").alias("day"), *Z).sortWithinPartitions("user_id", "day"))
     ship_package(z.sparkSession)
-    return eligible.groupBy("user_id").applyInPandas(
-        _cluster_user_days, "user_id long, day date, cluster_id int")
+    return (eligible.mapInPandas(_cluster_days, "user_id long, day int, cluster_id int")
+            .withColumn("day", F.date_from_unix_date("day")))
 
 
 def cluster_profiles(assigned: DataFrame, daily: DataFrame) -> DataFrame:

@@ -127,3 +127,17 @@ def test_few_days_are_counted_exactly(spark):
                                         "note string, amount int, mode string, date timestamp_ntz") \
         .withColumn("amount", F.col("amount").cast("decimal(18,2)"))
     assert [r.unique_days for r in insights.approx_merchant_patterns(tx).collect()] == [1000] * 3
+
+
+def test_user_clusters_do_not_depend_on_batches(spark):
+    daily = clustering.daily_feature_zscores(summaries.daily_spend_features(read_table(spark, data_dir("sf0.001"), "ledger")))
+    assigned = clustering.assign_user_clusters(daily)
+    assert "FlatMapGroupsInPandas" not in assigned._jdf.queryExecution().toString()
+    want = sorted(map(tuple, assigned.collect()))
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, "3")
+        assert sorted(map(tuple, clustering.assign_user_clusters(daily).collect())) == want
+    finally:
+        spark.conf.set(setting, before)
