Read and build whole frames per user in month_to_date_stream

Symptom: month_to_date_stream spends most of its CPU time in Python, though most users have few rows in a batch.
Evidence: merging 21 rows of one user took about 5 ms; nearly all of it went into pandas calls that cost the same for any number of rows (picking columns, building ten columns, converting types).
Fix: turn each frame into plain rows in one call, and build the result from one array of objects. The streaming state keeps its format, so running streams go on.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1512 -> 1091 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 8588 -> 4969 s, shuffle 1.27 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 3.84 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 1645 -> 1067 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -13,6 +13,7 @@ import json
 from collections.abc import Iterator
 from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,7 +24,6 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from ledgerflow.schema import MONEY
 from ledgerflow.session import ship_package
 
-GROUP = ["type", "category", "month"]
 VALUES = ["amount", "count", "highest_amount"]
 
 
@@ -55,10 +55,6 @@ def _batch_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from sums.set_column(len(keys), "amount", amount).to_batches()
 
 
-def _plain(value):
-    return None if pd.isna(value) else value
-
-
 def _added(old: tuple, new: tuple) -> tuple:
     """Two groups' values as one; a NULL amount counts as a row only."""
     amounts = [a for a in (old[0], new[0]) if a is not None]
@@ -74,19 +70,23 @@ def _load(text: str) -> dict[tuple, tuple]:
 
 
 def _merge(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a batch's sums to the user's groups and return all of them."""
+    """Add a batch's sums to the user's groups and return all of them.
+
+    Most users have few rows, so each pandas call costs more than the rows it
+    handles: frames are read and made whole, as plain objects.
+    """
     before = _load(state.get[0]) if state.exists else {}
     groups = dict(before)
     for chunk in chunks:
-        for row in chunk[GROUP + VALUES].itertuples(index=False):
-            values = [_plain(v) for v in row]
-            group, new = tuple(values[:3]), (values[3], int(values[4]), values[5])
+        for _, type_, category, month, *new in chunk.to_numpy(dtype=object, na_value=None).tolist():
+            group = (type_, category, month)
             groups[group] = _added(groups[group], new) if group in groups else new
     state.update((json.dumps(list(groups.items()), default=str),))
-    rows = [(_plain(key[0]), *group, *now, *before.get(group, (None, None, None)))
+    user = None if pd.isna(key[0]) else key[0]
+    rows = [(user, *group, *now, *before.get(group, (None, None, None)))
             for group, now in groups.items()]
-    out = pd.DataFrame(rows, columns=_OUT.fieldNames(), dtype=object)
-    yield out.astype({"count": "Int64", "count_before": "Int64"})
+    # Within an array of objects, counts stay whole numbers beside NULLs.
+    yield pd.DataFrame(np.array(rows, dtype=object), columns=_OUT.fieldNames())
 
 
 def remember_months(rows: DataFrame) -> DataFrame:

@@ -17,12 +17,14 @@ def row(i, user, kind, category, amount, date):
     return (i, user, kind, category, None, None, None if amount is None else Decimal(amount), None, date)
 
 
-#: Made up for the test: late, undated and amountless rows, and one without a user.
+#: Made up for the test: late, undated, repeated and amountless rows, empty texts, and rows without a user or type.
 BATCHES = [
     [row(1, 2**60 + 1, "Expense", "Food", "10.10", JULY), row(2, 2**60 + 1, "Expense", "Food", "0.20", JULY),
      row(3, None, "Expense", None, None, None), row(4, 5, "Income", "Pay", "9.00", AUGUST)],
     [row(5, 2**60 + 1, "Expense", "Food", "5.00", AUGUST), row(6, None, "Expense", None, "1.00", None)],
     [row(7, 2**60 + 1, "Expense", "Food", "7.00", JULY)],
+    [row(8, 5, None, "", None, AUGUST), row(8, 5, None, "", None, AUGUST), row(9, 5, "Income", "Pay", None, AUGUST),
+     row(10, 6, "Expense", "nan", "-3.00", None)],
 ]
 
 
