@@ -213,3 +213,33 @@ def test_statements_are_compressed_and_never_shuffled(spark, workdir):
     parts = [f for f in os.listdir(os.path.join(workdir, "statements")) if f.startswith("part-")]
     assert parts and all(f.endswith(".json.gz") for f in parts)
     assert spark.read.json(os.path.join(workdir, "statements")).count() == docs.count()
+
+
+def test_rows_of_statements_are_sorted_and_collected_once_per_order(spark):
+    steps = plan(statements.monthly_statements(read_table(spark, data_dir("sf0.001"), "ledger")))
+    assert len(re.findall(r"^\(\d+\) ObjectHashAggregate", steps, re.M)) == 2  # before and after merging, one collection
+    # Of the ledger's rows, one sort by date and one by size; the join adds none.
+    sorts = re.findall(r"^\(\d+\) Sort[^\n]*\nInput[^\n]*\bnote#", steps, re.M)
+    assert len(sorts) == 2
+
+
+def test_statements_of_odd_rows(spark):
+    """Made-up rows: no user, no type, no amount, a repeated row and an undated one."""
+    jan, feb = dt.datetime(2024, 1, 5), dt.datetime(2024, 2, 1)
+    rows = [(1, None, "Income", "Pay", "9.00", None), (2, None, "Expense", "Food", None, jan),
+            (3, None, "Expense", "Food", "2.00", jan), (3, None, "Expense", "Food", "2.00", jan),
+            (4, None, "Expense", "Food", "0.50", jan), (5, None, None, None, "7.00", feb)]
+    tx = spark.createDataFrame([(i, u, t, c, None, None, a and Decimal(a), None, d) for i, u, t, c, a, d in rows],
+                               schema.LEDGER)
+    first, second = sorted(statements.monthly_statements(tx).collect(), key=lambda r: r.year_month)
+    assert (first.user_id, first.year_month, second.year_month) == (None, "2024-01", "2024-02")
+    assert (first.opening_balance, first.income, first.expenses, first.closing_balance) == (
+        9, 0, Decimal("4.50"), Decimal("4.50"))
+    assert [(t.id, t.balance) for t in first.transactions] == [
+        (2, 9), (3, 7), (3, 5), (4, Decimal("4.50"))]
+    (food,) = first.breakdown
+    assert (food["count"], food.total) == (4, Decimal("4.50"))
+    assert [t.amount for t in food.top_transactions] == [2, 2, Decimal("0.50")]
+    (other,) = second.breakdown
+    assert (second.opening_balance, second.closing_balance) == (Decimal("4.50"), Decimal("4.50"))
+    assert (other.type, other.category, other["count"], [t.amount for t in other.top_transactions]) == (None, None, 1, [7])
