Pass one row per user from the state of budget_status_stream

Symptom: budget_status_stream spends most of its CPU time in Python, in the step that merges a batch into the users' monthly groups.
Evidence: for each user Python wrote the groups twice, as text for the state and as a ten-column frame that had to be converted back row by row.
Fix: pass on the state's text before and after the batch, one row per user, and let Spark split it into groups. The state keeps its format, so running streams go on.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3655 -> 2318 s, shuffle 1.92 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 23622 -> 11389 s, shuffle 12.01 -> 12.01 GB, spill 0.00 -> 0.00 GB, read 5.84 -> 5.85 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 2564 -> 1997 s, shuffle 1.43 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -40,8 +40,9 @@ CHANGES = _fields(_KEYS | _VALUES | _BEFORE)
 # Keys travel as text, because pandas turns whole numbers into floats beside a NULL.
 _TEXT_KEYS = {name: StringType() for name in _KEYS}
 _SUMS = _fields(_TEXT_KEYS | _VALUES)
-_OUT = _fields(_TEXT_KEYS | _VALUES | _BEFORE)
+#: All groups of a user as JSON: for each its type, category and month, then its values.
 _STATE = _fields({"groups": StringType()})
+_OUT = _fields({"user_id": StringType(), "groups": StringType(), "groups_before": StringType()})
 
 
 def _batch_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,30 +71,28 @@ def _load(text: str) -> dict[tuple, tuple]:
 
 
 def _merge(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a batch's sums to the user's groups and return all of them.
+    """Add a batch's sums to the user's groups and return the state before and after.
 
     Most users have few rows, so each pandas call costs more than the rows it
-    handles: frames are read and made whole, as plain objects.
+    handles: frames are read whole, and the result is one row per user.
     """
-    before = _load(state.get[0]) if state.exists else {}
-    groups = dict(before)
+    before = state.get[0] if state.exists else "[]"
+    groups = _load(before)
     for chunk in chunks:
         for _, type_, category, month, *new in chunk.to_numpy(dtype=object, na_value=None).tolist():
             group = (type_, category, month)
             groups[group] = _added(groups[group], new) if group in groups else new
-    state.update((json.dumps(list(groups.items()), default=str),))
+    now = json.dumps(list(groups.items()), default=str)
+    state.update((now,))
     user = None if pd.isna(key[0]) else key[0]
-    rows = [(user, *group, *now, *before.get(group, (None, None, None)))
-            for group, now in groups.items()]
-    # Within an array of objects, counts stay whole numbers beside NULLs.
-    yield pd.DataFrame(np.array(rows, dtype=object), columns=_OUT.fieldNames())
+    yield pd.DataFrame(np.array([[user, now, before]], dtype=object), columns=_OUT.fieldNames())
 
 
 def remember_months(rows: DataFrame) -> DataFrame:
     """All monthly groups of the users that a batch of ledger rows touches.
 
-    ``rows`` is a stream of the ledger.  The result's columns are those of
-    ``CHANGES`` with text keys; :func:`typed_changes` turns them back.  Undated
+    ``rows`` is a stream of the ledger.  The result has a row per user, with its
+    groups as text; :func:`typed_changes` turns them into ``CHANGES``.  Undated
     rows form groups with a NULL month, and rows without a user a user of
     their own.
     """
@@ -106,7 +105,14 @@ def remember_months(rows: DataFrame) -> DataFrame:
 
 
 def typed_changes(batch: DataFrame) -> DataFrame:
-    return batch.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in CHANGES])
+    """One row per group.  New groups come last in the text, so those before line up with those now."""
+    now, before = (F.from_json(name, "array<array<array<string>>>", {"mode": "FAILFAST"})
+                   for name in ("groups", "groups_before"))
+    pair = F.zip_with(now, before, lambda n, b: F.struct(n.alias("now"), b.alias("before")))
+    groups = batch.select("user_id", F.explode(pair).alias("_group"))
+    group, values, old = F.col("_group.now")[0], F.col("_group.now")[1], F.col("_group.before")[1]
+    columns = [F.col("user_id"), *[part[i] for part in (group, values, old) for i in range(3)]]
+    return groups.select(*[c.cast(f.dataType).alias(f.name) for c, f in zip(columns, CHANGES)])
 
 
 def groups_now(changes: DataFrame) -> DataFrame:

@@ -3,11 +3,13 @@
 import datetime as dt
 import os
 from decimal import Decimal
+from types import SimpleNamespace
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from ledgerflow import schema
-from ledgerflow.streaming import jobs, tables
+from ledgerflow.streaming import jobs, tables, user_months
 from ledgerflow.streaming.user_months import CHANGES, groups_before, groups_now, remember_months, typed_changes
 
 JULY, AUGUST = dt.datetime(2024, 7, 3), dt.datetime(2024, 8, 9, 12)
@@ -63,6 +65,19 @@ def test_groups_now_and_before_each_batch(spark, workdir):
         assert before == {k: v for k, v in sums(earlier).items() if k[0] in users}
 
 
+def test_a_user_is_passed_on_as_one_row():
+    """Made-up sums of a user, and the state that an earlier batch left."""
+    sums = pd.DataFrame([("1", "Expense", "Food", "2024-07-01", Decimal("1.50"), 2, Decimal("1.00")),
+                         ("1", None, None, None, None, 1, None)],
+                        columns=["user_id", "type", "category", "month", "amount", "count", "highest_amount"])
+    earlier, kept = '[[["Expense", "Food", "2024-07-01"], ["2.00", 1, "2.00"]]]', []
+    state = SimpleNamespace(exists=True, get=(earlier,), update=kept.append)
+    (out,) = user_months._merge(("1",), iter([sums]), state)
+    now = '[[["Expense", "Food", "2024-07-01"], ["3.50", 3, "2.00"]], [[null, null, null], [null, 1, null]]]'
+    assert kept == [(now,)]
+    assert out.values.tolist() == [["1", now, earlier]]
+
+
 def test_a_lookup_reads_few_batches(spark, workdir, monkeypatch):
     monkeypatch.setattr(tables, "SNAPSHOT_EVERY", 4)
     log = tables.BatchLog(spark, os.path.join(workdir, "log"), jobs.USER_TOTALS, ["user_id"], looked_up=True)
